@@ -19,3 +19,26 @@ def extract_questions(spark: SparkSession, root: str) -> DataFrame:
     """Each Markdown document split into numbered questions with stem, options and figures."""
     docs = readable_documents(read_table(spark, root, "exam_files"))
     return extract.question_blocks(docs)
+
+
+def _key_files(spark: SparkSession, root: str) -> DataFrame:
+    from examforge.sources.documents import answer_key_files
+    return answer_key_files(read_table(spark, root, "exam_files"))
+
+
+def load_answer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every answer-key file read into one (academic_year, code, question_number) -> answer table."""
+    from examforge.operators import answer_keys
+    return answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(_key_files(spark, root)))
+
+
+def answer_key_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Key lines and files that cannot be loaded, with the reason."""
+    from examforge.operators import answer_keys
+    return answer_keys.answer_key_rejects(_key_files(spark, root))
+
+
+def answer_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys given more than once with different answers, and the answer the load keeps."""
+    from examforge.operators import answer_keys
+    return answer_keys.answer_key_conflicts(answer_keys.answer_key_rows(_key_files(spark, root)))
