@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from examforge.schemas import TABLES
@@ -16,6 +17,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table if it exists, else an empty table with its schema (a table created if absent)."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        return spark.createDataFrame([], TABLES[name])
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).questions``."""
 
