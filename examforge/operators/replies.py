@@ -107,61 +107,61 @@ def with_usability(parsed: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataF
     return df.withColumn("usable", usable)
 
 
+def _route_reason() -> Column:
+    return (F.when(F.col("error").isNotNull(), F.lit("call_error"))
+            .when(~F.col("has_reply") | (F.col("outcome") == "error"), F.lit("parse_error"))
+            .when(F.col("has_error_key"), F.lit("error_key")))
+
+
+def parsed_log(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+    """The reply log with every parse, routing and usability column, materialised once.
+
+    Filters on derived columns (usable, route, reason) would otherwise be pushed
+    below the parse and inline its regular expressions and JSON parses many
+    times over; a reliable checkpoint (in the session's checkpoint folder) fixes
+    the parse as a table and cuts the lineage. The raw reply text is not kept.
+    """
+    df = with_usability(parse_all(replies).withColumn("has_reply", F.col("reply").isNotNull()), fmt)
+    df = df.withColumns({
+        "stored_category": canonical_category(F.col("new_category"), fmt),
+        "reason": _route_reason(),
+    }).withColumn("route", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed")))
+    return df.drop("reply").checkpoint(eager=True)
+
+
 def route_solver_results(replies: DataFrame) -> DataFrame:
     """Each attempt routed ok or failed with the first reason that applies."""
-    df = parse_all(replies)
-    reason = (F.when(F.col("error").isNotNull(), F.lit("call_error"))
-              .when(F.col("reply").isNull() | (F.col("outcome") == "error"), F.lit("parse_error"))
-              .when(F.col("has_error_key"), F.lit("error_key")))
-    return df.select("reply_id", "question_id",
-                     F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("route"),
-                     reason.alias("reason"))
-
-
-def route_solver_results_all(replies: DataFrame) -> DataFrame:
-    """Every reply column plus its route, in one pass over the log."""
-    df = parse_all(replies)
-    reason = (F.when(F.col("error").isNotNull(), F.lit("call_error"))
-              .when(F.col("reply").isNull() | (F.col("outcome") == "error"), F.lit("parse_error"))
-              .when(F.col("has_error_key"), F.lit("error_key")))
-    return df.withColumn("route", F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("failed")))
-
-
-def project_answer_updates(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """The bank update each ok-routed reply implies, with the column rules it breaks."""
-    parsed = with_usability(parse_all(replies), fmt)
-    ok = F.col("error").isNull() & (F.col("outcome") != "error") & ~F.col("has_error_key")
-    return parsed.filter(ok).select("reply_id", "question_id", F.col("correct_answer").alias("ai_answer"),
-                         "answer_explanation", "difficulty_level", F.col("new_category").alias("category"),
-                         "violations")
-
-
-def usable_replies(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Parsed replies that may be written to the bank, with the stored category spelling."""
-    parsed = with_usability(parse_replies(replies), fmt).filter("usable")
-    return parsed.withColumn("stored_category", canonical_category(F.col("new_category"), fmt))
-
-
-def unusable_replies(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Replies that are not applied, with the reason (call error, parse, error key or rule)."""
-    df = with_usability(parse_all(replies), fmt)
+    return parse_all(replies).withColumn("has_reply", F.col("reply").isNotNull()).select(
+        "reply_id", "question_id",
+        F.when(_route_reason().isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("route"),
+        _route_reason().alias("reason"))
+
+
+def project_answer_updates(log: DataFrame) -> DataFrame:
+    """The bank update each ok-routed reply implies, with the column rules it breaks (on ``parsed_log``)."""
+    return log.filter(F.col("route") == "ok").select(
+        "reply_id", "question_id", F.col("correct_answer").alias("ai_answer"),
+        "answer_explanation", "difficulty_level", F.col("new_category").alias("category"), "violations")
+
+
+def unusable_replies(log: DataFrame) -> DataFrame:
+    """Replies that are not applied, with the reason (on ``parsed_log``)."""
     reason = (F.when(F.col("outcome") == "error",
                      F.when(F.col("error").isNotNull(), F.lit("call_error")).otherwise(F.lit("parse_error")))
               .when(F.col("has_error_key"), F.lit("error_key"))
               .when(F.size("violations") > 0, F.concat(F.lit("rule:"), F.array_join("violations", ","))))
-    return df.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "reply_id", "question_id", "model_id", "reason")
+    return log.filter(~F.col("usable")).select("reply_id", "question_id", "model_id", reason.alias("reason"))
 
 
 def _latest(cols: list[str]) -> Column:
     return F.max_by(F.struct(*cols), F.struct("received_at", "reply_id"))
 
 
-def latest_usable_per(replies: DataFrame, keys: list[str], fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Per key, the usable reply with the greatest (received_at, reply_id) and its fields."""
+def latest_usable_per(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the usable reply with the greatest (received_at, reply_id) and its fields (on ``parsed_log``)."""
     cols = ["reply_id", "received_at", "model_id", "correct_answer", "answer_explanation",
             "difficulty_level", "stored_category"]
-    latest = usable_replies(replies, fmt).groupBy(*keys).agg(_latest(cols).alias("_l"))
+    latest = log.filter("usable").groupBy(*keys).agg(_latest(cols).alias("_l"))
     return latest.select(*keys, *[F.col("_l")[c].alias(c) for c in cols if c not in keys])
 
 
@@ -203,9 +203,9 @@ def classify_solver_errors(replies: DataFrame) -> DataFrame:
                          retry_wait(F.col("error"), F.col("attempt")).alias("wait_s"))
 
 
-def solver_retry_accounting(replies: DataFrame) -> DataFrame:
+def solver_retry_accounting(log: DataFrame) -> DataFrame:
     """Per (question_id, model_id): attempts, retryable and fatal errors, ok replies, seconds waited."""
-    df = route_solver_results_all(replies).withColumns({
+    df = log.withColumns({
         "_retry": is_retryable(F.col("error")),
         "_wait": retry_wait(F.col("error"), F.col("attempt")),
     })
@@ -238,12 +238,10 @@ def solver_latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataF
                       F.col("_q")[2].alias("p99_s"), "max_s")
 
 
-def solver_dead_letters(replies: DataFrame, questions: DataFrame, max_attempts: int = 3,
-                        fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Bank questions with at least ``max_attempts`` replies and none usable."""
-    usable = usable_replies(replies, fmt).select("reply_id", F.lit(1).alias("_usable"))
-    df = (replies.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-          .join(usable, "reply_id", "left"))
+def solver_dead_letters(log: DataFrame, questions: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Bank questions with at least ``max_attempts`` replies and none usable (on ``parsed_log``)."""
+    df = (log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
+          .withColumn("_usable", F.col("usable").cast("int")))
     agg = df.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.count("error").alias("n_errors"),
@@ -255,15 +253,16 @@ def solver_dead_letters(replies: DataFrame, questions: DataFrame, max_attempts:
             .drop("_any_usable"))
 
 
-def model_answers(replies: DataFrame, questions: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+def model_answers(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Per (question_id, model_id) the latest usable answer, for bank questions only."""
-    known = replies.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-    return latest_usable_per(known, ["question_id", "model_id"], fmt).select(
+    known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
+    return latest_usable_per(known, ["question_id", "model_id"]).select(
         "question_id", "model_id", F.col("correct_answer").alias("answer"))
 
 
-def accuracy_by_model(replies: DataFrame, questions: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    answers = model_answers(replies, questions, fmt)
+def accuracy_by_model(log: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per model: questions answered by a latest usable reply, how many match the key, accuracy."""
+    answers = model_answers(log, questions)
     keys = questions.select(F.col("id").alias("question_id"), "correct_answer")
     df = answers.join(keys, "question_id")
     out = df.groupBy("model_id").agg(
@@ -272,13 +271,13 @@ def accuracy_by_model(replies: DataFrame, questions: DataFrame, fmt: ExamFormat
     return out.withColumn("accuracy_pct", F.col("n_correct").cast("double") * 100.0 / F.col("n_answered"))
 
 
-def model_agreement(replies: DataFrame, questions: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+def model_agreement(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Per question and pair of models that both answered it: both answers and whether they agree.
 
     Each side holds one row per (question, model), so a question pairs at most
     its models with each other.
     """
-    answers = model_answers(replies, questions, fmt)
+    answers = model_answers(log, questions)
     a = answers.select("question_id", F.col("model_id").alias("model_a"), F.col("answer").alias("answer_a"))
     b = answers.select("question_id", F.col("model_id").alias("model_b"), F.col("answer").alias("answer_b"))
     keys = questions.select(F.col("id").alias("question_id"), "correct_answer")
@@ -288,9 +287,9 @@ def model_agreement(replies: DataFrame, questions: DataFrame, fmt: ExamFormat =
         F.coalesce(F.col("answer_a") == F.col("answer_b"), F.lit(False)).alias("agree"), "correct_answer")
 
 
-def label_drift(replies: DataFrame, questions: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Answered questions whose stored labels differ from the latest usable reply's."""
-    latest = latest_usable_per(replies, ["question_id"], fmt)
+def label_drift(log: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answered questions whose stored labels differ from the latest usable reply's (on ``parsed_log``)."""
+    latest = latest_usable_per(log, ["question_id"])
     solved = questions.filter(F.col("ai_answer").isNotNull()).select(
         "id", F.col("difficulty_level").alias("old_difficulty"), F.col("category").alias("old_category"))
     df = solved.join(latest.select(F.col("question_id").alias("id"),

@@ -17,6 +17,10 @@ def _replies(spark: SparkSession, root: str) -> DataFrame:
     return replies.distinct_replies(read_table(spark, root, "solver_replies"))
 
 
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return replies.parsed_log(_replies(spark, root))
+
+
 def parse_solver_replies(spark: SparkSession, root: str) -> DataFrame:
     """Each stored reply parsed into answer, explanation, difficulty and category."""
     return replies.parse_replies(_replies(spark, root)).select(
@@ -36,7 +40,7 @@ def route_solver_results(spark: SparkSession, root: str) -> DataFrame:
 
 def project_answer_updates(spark: SparkSession, root: str) -> DataFrame:
     """The bank update each usable reply implies, with the column rules it breaks."""
-    return replies.project_answer_updates(_replies(spark, root))
+    return replies.project_answer_updates(_parsed(spark, root))
 
 
 def classify_solver_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +50,7 @@ def classify_solver_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def solver_retry_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, errors, usable replies and seconds waited per question and model."""
-    return replies.solver_retry_accounting(_replies(spark, root))
+    return replies.solver_retry_accounting(_parsed(spark, root))
 
 
 def latest_reply_per_question(spark: SparkSession, root: str) -> DataFrame:
@@ -66,24 +70,24 @@ def solver_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Models compared by how often their latest usable answer matches the key."""
-    return replies.accuracy_by_model(_replies(spark, root), read_table(spark, root, "questions"))
+    return replies.accuracy_by_model(_parsed(spark, root), read_table(spark, root, "questions"))
 
 
 def model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Whether two models' latest usable answers to a question agree."""
-    return replies.model_agreement(_replies(spark, root), read_table(spark, root, "questions"))
+    return replies.model_agreement(_parsed(spark, root), read_table(spark, root, "questions"))
 
 
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored labels against the latest usable reply's labels."""
-    return replies.label_drift(_replies(spark, root), read_table(spark, root, "questions"))
+    return replies.label_drift(_parsed(spark, root), read_table(spark, root, "questions"))
 
 
 def solver_dead_letters(spark: SparkSession, root: str, out: str | None = None,
                         max_attempts: int = 3) -> DataFrame:
     """Questions the solver keeps failing on, written apart from the bank to ``<out>/dead_letters``."""
     out = out or new_output_folder(spark, "solver_dead_letters")
-    dead = replies.solver_dead_letters(_replies(spark, root), read_table(spark, root, "questions"), max_attempts)
+    dead = replies.solver_dead_letters(_parsed(spark, root), read_table(spark, root, "questions"), max_attempts)
     return write_new(dead, f"{out}/dead_letters")
 
 
@@ -95,7 +99,7 @@ def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None)
     (replies not applied, with the reason); returns the new table.
     """
     out = out or new_output_folder(spark, "apply_solver_replies")
-    log = _replies(spark, root)
+    log = _parsed(spark, root)
     questions = read_table(spark, root, "questions")
     known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
     latest = replies.latest_usable_per(known, ["question_id"])
