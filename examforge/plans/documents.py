@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examforge.operators import extract
-from examforge.sources.documents import readable_documents
+from examforge.operators import answer_keys, extract
+from examforge.operators import documents as ops
+from examforge.session import new_output_folder
+from examforge.sources.documents import answer_key_files, readable_documents
+from examforge.sources.sinks import write_new
 from examforge.sources.tables import read_table
 
 
@@ -22,23 +25,44 @@ def extract_questions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _key_files(spark: SparkSession, root: str) -> DataFrame:
-    from examforge.sources.documents import answer_key_files
     return answer_key_files(read_table(spark, root, "exam_files"))
 
 
 def load_answer_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every answer-key file read into one (academic_year, code, question_number) -> answer table."""
-    from examforge.operators import answer_keys
     return answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(_key_files(spark, root)))
 
 
 def answer_key_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Key lines and files that cannot be loaded, with the reason."""
-    from examforge.operators import answer_keys
     return answer_keys.answer_key_rejects(_key_files(spark, root))
 
 
 def answer_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys given more than once with different answers, and the answer the load keeps."""
-    from examforge.operators import answer_keys
     return answer_keys.answer_key_conflicts(answer_keys.answer_key_rows(_key_files(spark, root)))
+
+
+def slice_source_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cut compiled sources into one document per slice by the manifest's inclusive page ranges.
+
+    Writes ``<out>/slices`` partitioned by slice_id (one folder per output
+    document) and ``<out>/rejected_slices``; returns the sliced pages.
+    """
+    out = out or new_output_folder(spark, "slice_source_documents")
+    pages = read_table(spark, root, "source_pages")
+    manifest = read_table(spark, root, "slice_manifest")
+    sliced = ops.slice_pages(pages, manifest)
+    write_new(ops.rejected_slices(manifest), f"{out}/rejected_slices")
+    write_new(sliced.sortWithinPartitions("slice_id", "slice_page"), f"{out}/slices", partition_by=["slice_id"])
+    return sliced
+
+
+def slice_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the slice manifest against the source pages."""
+    return ops.slice_coverage(read_table(spark, root, "source_pages"), read_table(spark, root, "slice_manifest"))
+
+
+def upload_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each upload is accepted for conversion, and the name of its Markdown output."""
+    return ops.upload_admission(read_table(spark, root, "uploads"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from examforge.operators import answer_keys, audits, loading
+from examforge.operators import answer_keys, audits, integrity, loading
 from examforge.session import new_output_folder
 from examforge.sources.documents import answer_key_files
 from examforge.sources.sinks import committed_or_build, write_new
@@ -126,8 +127,6 @@ def retire_missing_papers(spark: SparkSession, root: str, out: str | None = None
     Writes the new ``<out>/exam_papers`` and ``<out>/questions`` tables and
     returns one row per retired paper with the number of questions deleted.
     """
-    from pyspark.sql import functions as F
-    from examforge.operators import integrity
     out = out or new_output_folder(spark, "retire_missing_papers")
     papers = read_table(spark, root, "exam_papers")
     questions = read_table(spark, root, "questions")
