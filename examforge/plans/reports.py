@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from examforge.operators import bank, report
+from examforge.session import new_output_folder
+from examforge.sources.sinks import write_new
 from examforge.sources.tables import read_table
 
 
@@ -107,3 +109,16 @@ def option_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def copied_options(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of questions of one paper with identical option sets."""
     return bank.copied_options(read_table(spark, root, "questions"))
+
+
+def export_bank_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the bank joined to its papers, with typed options and figure lists, by academic year.
+
+    Writes Parquet partitioned by academic_year under ``<out>/bank`` (a NULL year
+    gets its own partition) and returns the published rows.
+    """
+    out = out or new_output_folder(spark, "export_bank_by_year")
+    published = bank.published_bank(read_table(spark, root, "questions"), read_table(spark, root, "exam_papers"))
+    # Every task writes its own rows of each year: no year is funnelled through one task.
+    write_new(published.sortWithinPartitions("academic_year"), f"{out}/bank", partition_by=["academic_year"])
+    return published
