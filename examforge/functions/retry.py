@@ -32,3 +32,16 @@ def retry_wait(error: Column, attempt: Column, policy: RetryPolicy = DEFAULT_RET
                          F.lit(policy.unavailable_wait_s) * (attempt + 1).cast("double"))
     wait = F.coalesce(hint, unavailable, F.lit(policy.default_wait_s))
     return F.when(is_retryable(error, policy), wait)
+
+
+def wait_seconds(error: str, attempt: int, policy: RetryPolicy = DEFAULT_RETRY_POLICY) -> float | None:
+    """The same rule as ``retry_wait`` for one error inside a solver task."""
+    import re
+    if not any(m in error for m in policy.retryable_markers):
+        return None
+    hint = re.search(policy.hint_pattern, error)
+    if hint:
+        return float(hint.group(1)) + policy.hint_margin_s
+    if any(m in error for m in policy.unavailable_markers):
+        return policy.unavailable_wait_s * (attempt + 1)
+    return policy.default_wait_s

@@ -169,12 +169,14 @@ def apply_updates(questions: DataFrame, latest: DataFrame, prompt: Column | None
     """Overwrite answer, explanation, difficulty and category of questions with an update.
 
     ``latest`` is keyed by question_id. Rows without an update, and all other
-    columns, are unchanged; no row is added or removed. ``prompt``, when given,
-    is the prompt recorded for updated rows.
+    columns, are unchanged; no row is added or removed. The prompt of updated
+    rows becomes ``latest.prompt_sent`` when present, else ``prompt`` (an
+    expression over the question row) when given.
     """
+    extra = [F.col("prompt_sent").alias("_prompt")] if "prompt_sent" in latest.columns else []
     upd = latest.select(F.col("question_id").alias("id"), F.lit(True).alias("_hit"),
                         F.col("correct_answer").alias("_ai"), F.col("answer_explanation").alias("_expl"),
-                        F.col("difficulty_level").alias("_diff"), F.col("stored_category").alias("_cat"))
+                        F.col("difficulty_level").alias("_diff"), F.col("stored_category").alias("_cat"), *extra)
     df = questions.join(upd, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     new = {
@@ -183,7 +185,9 @@ def apply_updates(questions: DataFrame, latest: DataFrame, prompt: Column | None
         "difficulty_level": F.when(hit, F.col("_diff")).otherwise(F.col("difficulty_level")),
         "category": F.when(hit, F.col("_cat")).otherwise(F.col("category")),
     }
-    if prompt is not None:
+    if extra:
+        new["prompt"] = F.when(hit, F.col("_prompt")).otherwise(F.col("prompt"))
+    elif prompt is not None:
         new["prompt"] = F.when(hit, prompt).otherwise(F.col("prompt"))
     return df.withColumns(new).select(*questions.columns)
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examforge.functions.prompt import build_prompt
-from examforge.operators import assets, replies
+from examforge.operators import assets, replies, solve
+from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
 from examforge.sources.sinks import write_new
 from examforge.sources.tables import read_table
@@ -133,3 +134,69 @@ def resolve_asset_paths(spark: SparkSession, root: str, data_root: str = "/data/
     """Normalised figure paths under ``data_root`` and whether each stays inside it."""
     return assets.resolve_asset_paths(read_table(spark, root, "questions"),
                                       read_table(spark, root, "exam_papers"), data_root)
+
+
+def solve_pending_questions(spark: SparkSession, root: str, make_client, settings, out: str | None = None,
+                            sleep=None) -> DataFrame:
+    """Send each pending question with its figures to the model; log the raw reply or error per attempt.
+
+    ``make_client`` builds a client (prompt, figure bytes) -> reply text once per
+    task. The raw log is written once to ``<out>/replies`` and returned as
+    written; everything downstream parses that log.
+    """
+    import time as _time
+    out = out or new_output_folder(spark, "solve_pending_questions")
+    questions, papers, files = pending_figure_inputs(spark, root)
+    work = solve.solver_work(assets.build_prompts(questions, papers, files),
+                             assets.attach_images(questions, papers, files))
+    attempts = solve.solve_questions(work, make_client, settings, sleep or _time.sleep)
+    return write_new(attempts, f"{out}/replies")
+
+
+def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: str | None = None,
+                  max_rounds: int = 3, max_attempts: int = 3, sleep=None) -> DataFrame:
+    """Fetch, solve and apply in rounds until nothing is pending or ``max_rounds`` is reached.
+
+    Each round solves every pending question (the whole queue, not a fixed-size
+    batch), appends its raw attempts to ``<out>/replies/round=<n>`` and writes
+    the bank with the latest usable replies applied to ``<out>/questions/round=<n>``.
+    Questions with ``max_attempts`` replies in this run and none usable become
+    dead letters: they leave the queue and are written to ``<out>/dead_letters``.
+    Returns the final question table.
+    """
+    import time as _time
+    from dataclasses import replace
+    out = out or new_output_folder(spark, "drain_backlog")
+    start, papers, files = pending_figure_inputs(spark, root)
+    bank = start
+    dead = spark.createDataFrame([], "question_id long")
+    for n in range(max_rounds):
+        pending_bank = bank.join(dead.select(F.col("question_id").alias("id")), "id", "left_anti")
+        queue = bank_ops.pending_questions(pending_bank, papers)
+        if queue.isEmpty():
+            break
+        work = solve.solver_work(assets.build_prompts(pending_bank, papers, files),
+                                 assets.attach_images(pending_bank, papers, files))
+        attempts = solve.solve_questions(work, make_client, replace(settings, run_tag=f"{settings.run_tag}/{n}"),
+                                         sleep or _time.sleep)
+        write_new(attempts, f"{out}/replies/round={n}")
+        log = replies.parsed_log(spark.read.parquet(f"{out}/replies").drop("round"))
+        latest = replies.latest_usable_per(log, ["question_id"])
+        sent = log.select("reply_id", F.col("prompt").alias("prompt_sent"))
+        applied = replies.apply_updates(start, latest.join(sent, "reply_id", "left"))
+        bank = write_new(applied, f"{out}/questions/round={n}")
+        dead = replies.solver_dead_letters(log, start, max_attempts).select("question_id")
+    dead_rows = (replies.solver_dead_letters(replies.parsed_log(spark.read.parquet(f"{out}/replies").drop("round")),
+                                             start, max_attempts)
+                 if _written(spark, f"{out}/replies") else spark.createDataFrame([], "question_id long"))
+    write_new(dead_rows, f"{out}/dead_letters")
+    return bank
+
+
+def _written(spark: SparkSession, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
