@@ -61,3 +61,33 @@ def test_stream_apply_equals_batch_apply(spark, folder):
     assert spark_rows(streamed.select(*cols), cols) == spark_rows(batch.select(*cols), cols)
     unchanged = streamed.join(questions.select("id", F.col("prompt").alias("old")), "id")
     assert unchanged.filter(~F.col("prompt").eqNullSafe(F.col("old"))).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_in_two_arrivals_matches_one_load(spark, folder):
+    from examforge.operators import loading
+    from examforge.streaming import documents as stream_documents
+    root = tables(folder)
+    scratch = tempfile.mkdtemp(prefix="ingest-")
+    files = read_table(spark, root, "exam_files")
+    papers = read_table(spark, root, "exam_papers")
+    questions = read_table(spark, root, "questions")
+    target = os.path.join(scratch, "tables", "exam_files.parquet")
+    keys_first = files.filter(F.col("path").rlike("result\\.c[sd]v$") | (F.length("path") % 2 == 0))
+    rest = files.join(keys_first.select("path"), "path", "left_anti")
+    out = os.path.join(scratch, "out")
+    keys_first.coalesce(1).write.parquet(os.path.join(target, "part=1"))
+    stream_documents.run_ingest(spark, os.path.join(scratch, "tables"), papers, questions, out)
+    rest.coalesce(1).write.parquet(os.path.join(target, "part=2"))
+    _, streamed = stream_documents.run_ingest(spark, os.path.join(scratch, "tables"), papers, questions, out)
+    one = loading.load_questions(files, loading.register_papers(files, papers).papers, questions)
+
+    def described(qs, ps):
+        named = qs.join(ps.select(F.col("id").alias("paper_id"), "academic_year", "code"), "paper_id", "left")
+        cols = ["academic_year", "code", "question_number", "question_content", "options", "correct_answer"]
+        return spark_rows(named.select(*cols), cols)
+
+    streamed_papers, _ = stream_documents.current_tables(spark, out, papers, questions)
+    batch_papers = loading.register_papers(files, papers).papers
+    assert described(streamed, streamed_papers) == described(one.questions, batch_papers)
+    assert streamed.select("id").distinct().count() == streamed.count()
