@@ -150,28 +150,31 @@ def question_column_violations(files: DataFrame, papers: DataFrame,
             .select("path", "block_index", "question_number", "violations"))
 
 
-def load_summary(files: DataFrame, papers: DataFrame, questions: DataFrame,
+def load_summary(files: DataFrame, papers: DataFrame, added: DataFrame,
                  fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Per Markdown document: readability, paper, block count, load status and rows added."""
+    """Per Markdown document: readability, paper, block count, load status and rows added.
+
+    ``added`` holds the question rows a load appended (``QuestionLoad.added``).
+    A registered first document with questions that added no row was rejected,
+    since an accepted paper adds every one of its blocks.
+    """
     docs = markdown_documents(files)
     with_paper = docs.join(paper_keys(papers), ["academic_year", "code"], "left")
     counts = (extract.question_blocks(docs.filter("readable"), fmt).groupBy("path")
               .agg(F.count(F.lit(1)).cast("int").alias("_blocks")))
     first = (with_paper.filter(F.col("readable") & F.col("paper_id").isNotNull())
              .groupBy("paper_id").agg(F.min("path").alias("_first")))
-    result = load_questions(files, papers, questions, fmt)
-    rejected = result.rejects.filter(F.col("paper_id").isNotNull()).select("paper_id", F.lit(1).alias("_rejected"))
-    loaded = result.added.groupBy("paper_id").agg(F.count(F.lit(1)).cast("int").alias("_loaded"))
-    df = (with_paper.join(counts, "path", "left").join(first, "paper_id", "left")
-          .join(rejected.distinct(), "paper_id", "left").join(loaded, "paper_id", "left"))
+    loaded = added.groupBy("paper_id").agg(F.count(F.lit(1)).cast("int").alias("_loaded"))
+    df = with_paper.join(counts, "path", "left").join(first, "paper_id", "left").join(loaded, "paper_id", "left")
     n_questions = F.coalesce("_blocks", F.lit(0)).cast("int")
+    n_loaded = F.coalesce("_loaded", F.lit(0))
     status = (F.when(~F.col("readable"), F.lit("unreadable"))
               .when(F.col("paper_id").isNull(), F.lit("unregistered"))
               .when(F.col("path") != F.col("_first"), F.lit("duplicate_file"))
               .when(n_questions == 0, F.lit("no_questions"))
-              .when(F.col("_rejected") == 1, F.lit("rejected"))
+              .when(n_loaded == 0, F.lit("rejected"))
               .otherwise(F.lit("loaded")))
     return df.select(
         "path", "readable", "academic_year", "code", "paper_id", n_questions.alias("n_questions"),
         status.alias("status"),
-        F.when(status == "loaded", F.coalesce("_loaded", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("n_loaded"))
+        F.when(status == "loaded", n_loaded).otherwise(F.lit(0)).cast("int").alias("n_loaded"))

@@ -56,16 +56,17 @@ def load_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> Da
                                 lambda: loading.register_papers(files, papers_in).papers)
     questions = committed_or_build(spark, out, "questions",
                                    lambda: loading.load_questions(files, papers, questions_in).questions)
-    committed_or_build(spark, out, "load_summary",
-                       lambda: loading.load_summary(files, papers, questions_in))
+    added = questions.join(questions_in.select("id"), "id", "left_anti")
+    committed_or_build(spark, out, "load_summary", lambda: loading.load_summary(files, papers, added))
     return questions
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
-    return loading.load_summary(read_table(spark, root, "exam_files"),
-                                read_table(spark, root, "exam_papers"),
-                                read_table(spark, root, "questions"))
+    files = read_table(spark, root, "exam_files")
+    papers = read_table(spark, root, "exam_papers")
+    result = loading.load_questions(files, papers, read_table(spark, root, "questions"))
+    return loading.load_summary(files, papers, result.added)
 
 
 def question_column_violations(spark: SparkSession, root: str) -> DataFrame:

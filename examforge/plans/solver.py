@@ -22,6 +22,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return replies.parsed_log(_replies(spark, root))
 
 
+def _parsed_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    # Identical copies of a reply cannot change "the latest usable reply", so jobs
+    # that only use it skip the de-duplication shuffle of the whole log.
+    return replies.parsed_log(read_table(spark, root, "solver_replies"))
+
+
 def parse_solver_replies(spark: SparkSession, root: str) -> DataFrame:
     """Each stored reply parsed into answer, explanation, difficulty and category."""
     return replies.parse_replies(_replies(spark, root)).select(
@@ -71,17 +77,17 @@ def solver_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Models compared by how often their latest usable answer matches the key."""
-    return replies.accuracy_by_model(_parsed(spark, root), read_table(spark, root, "questions"))
+    return replies.accuracy_by_model(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
 
 
 def model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Whether two models' latest usable answers to a question agree."""
-    return replies.model_agreement(_parsed(spark, root), read_table(spark, root, "questions"))
+    return replies.model_agreement(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
 
 
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored labels against the latest usable reply's labels."""
-    return replies.label_drift(_parsed(spark, root), read_table(spark, root, "questions"))
+    return replies.label_drift(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
 
 
 def solver_dead_letters(spark: SparkSession, root: str, out: str | None = None,
@@ -100,13 +106,13 @@ def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None)
     (replies not applied, with the reason); returns the new table.
     """
     out = out or new_output_folder(spark, "apply_solver_replies")
-    log = _parsed(spark, root)
+    log = _parsed_with_copies(spark, root)
     questions = read_table(spark, root, "questions")
     known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
     latest = replies.latest_usable_per(known, ["question_id"])
     prompt = build_prompt(F.col("question_content"), F.col("options"), F.col("image_urls").isNotNull())
     new_questions = replies.apply_updates(questions, latest, prompt)
-    write_new(replies.unusable_replies(log), f"{out}/unusable_replies")
+    write_new(replies.unusable_replies(log).dropDuplicates(["reply_id"]), f"{out}/unusable_replies")
     return write_new(new_questions, f"{out}/questions")
 
 
