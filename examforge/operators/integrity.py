@@ -68,3 +68,63 @@ def delete_cascade(papers: DataFrame, questions: DataFrame, doomed_ids: DataFram
     new_papers = papers.join(ids.withColumnRenamed("paper_id", "id"), "id", "left_anti")
     new_questions = questions.join(ids, "paper_id", "left_anti")
     return new_papers.select(*papers.columns), new_questions.select(*questions.columns)
+
+
+# Declared defaults of omitted columns: year, declared question count and category.
+PAPER_DEFAULTS = {"academic_year": "2025", "total_questions": 50}
+QUESTION_DEFAULTS = {"category": "Đại số"}
+
+
+def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each omitted column with its default; an explicit NULL in a present column stays NULL."""
+    missing = {name: F.lit(value) for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def check_unique(new: DataFrame, existing: DataFrame | None, keys: list[str],
+                 collation: str | None = None) -> DataFrame:
+    """Rows of ``new`` whose key repeats within ``new`` or exists in ``existing``.
+
+    Keys with a NULL part never collide. With ``collation`` (for example
+    ``UNICODE_CI_AI``) string keys compare under it. Adds ``reason``:
+    ``duplicate_in_batch`` or ``exists``.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        cols = {f"_k{i}": (F.collate(F.col(k), collation) if collation else F.col(k)) for i, k in enumerate(keys)}
+        return df.withColumns(cols)
+
+    knames = [f"_k{i}" for i in range(len(keys))]
+    not_null = F.lit(True)
+    for k in knames:
+        not_null = not_null & F.col(k).isNotNull()
+    batch = keyed(new).filter(not_null)
+    counts = batch.groupBy(*knames).agg(F.count(F.lit(1)).alias("_n"))
+    out = batch.join(counts, knames)
+    if existing is not None:
+        present = keyed(existing).filter(not_null).select(*knames).distinct().withColumn("_exists", F.lit(True))
+        out = out.join(present, knames, "left")
+    else:
+        out = out.withColumn("_exists", F.lit(None).cast("boolean"))
+    reason = (F.when(F.col("_exists"), F.lit("exists"))
+              .when(F.col("_n") > 1, F.lit("duplicate_in_batch")))
+    return out.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop(*knames, "_n", "_exists")
+
+
+def paper_rules(df: DataFrame) -> Column:
+    """Column rules of a paper row: code present and at most 50 characters, year at most 20."""
+    return rule_names({
+        "code_length": F.coalesce(F.length("code") > 50, F.lit(False)),
+        "code_null": F.col("code").isNull(),
+        "year_length": F.coalesce(F.length("academic_year") > 20, F.lit(False)),
+    })
+
+
+def paper_column_violations(papers: DataFrame) -> DataFrame:
+    """Paper rows breaking a column rule or sharing a (code, year) ignoring case and accents."""
+    rules = papers.select("id", "code", "academic_year", paper_rules(papers).alias("violations"))
+    dup = (check_unique(papers, None, ["code", "academic_year"], "UNICODE_CI_AI")
+           .select("id", F.lit(True).alias("_dup")))
+    out = rules.join(dup, "id", "left").withColumn(
+        "violations", F.array_sort(F.array_union(
+            "violations", F.when(F.col("_dup"), F.array(F.lit("key_duplicate"))).otherwise(F.array().cast("array<string>")))))
+    return out.filter(F.size("violations") > 0).select("id", "code", "academic_year", "violations")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examforge.operators import bank, report
+from examforge.operators import bank, integrity, report
 from examforge.session import new_output_folder
 from examforge.sources.sinks import write_new
 from examforge.sources.tables import read_table
@@ -122,3 +122,8 @@ def export_bank_by_year(spark: SparkSession, root: str, out: str | None = None)
     # Every task writes its own rows of each year: no year is funnelled through one task.
     write_new(published.sortWithinPartitions("academic_year"), f"{out}/bank", partition_by=["academic_year"])
     return published
+
+
+def paper_column_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Registered papers that break the paper table's column or key rules."""
+    return integrity.paper_column_violations(read_table(spark, root, "exam_papers"))
