@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examforge.sources.sinks import materialize
+
 
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Largest id of a table, 0 when empty (a scalar, the only value taken to the driver)."""
@@ -21,16 +23,15 @@ def assign_dense_ids(df: DataFrame, order: list[str], first_id: int, id_col: str
                      partitions: int | None = None) -> DataFrame:
     """Number rows ``first_id, first_id + 1, ...`` in ``order`` (which must be unique).
 
-    Rows are range-partitioned by ``order`` and checkpointed so partition
-    membership is fixed; a per-partition count (one row per partition) gives each
-    partition its offset, and ``row_number`` numbers rows inside it. No step
-    gathers all rows into one task.
+    Rows are range-partitioned by ``order`` and written once with their range
+    number, so range membership is fixed; a per-range count (one row per range)
+    gives each range its offset, and ``row_number`` numbers rows inside it. No
+    step gathers all rows into one task.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()),
+                         "dense-ids")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -16,6 +16,7 @@ from examforge.formats import DEFAULT_FORMAT, DEFAULT_REPLY_FORMAT, DEFAULT_RETR
 from examforge.functions import replies as r
 from examforge.functions.retry import is_retryable, retry_wait
 from examforge.operators.integrity import rule_names
+from examforge.sources.sinks import materialize
 
 
 def distinct_replies(log: DataFrame) -> DataFrame:
@@ -118,15 +119,15 @@ def parsed_log(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFram
 
     Filters on derived columns (usable, route, reason) would otherwise be pushed
     below the parse and inline its regular expressions and JSON parses many
-    times over; a reliable checkpoint (in the session's checkpoint folder) fixes
-    the parse as a table and cuts the lineage. The raw reply text is not kept.
+    times over; writing the parse once as a table (in the session's shared
+    folder) fixes it and cuts the lineage. The raw reply text is not kept.
     """
     df = with_usability(parse_all(replies).withColumn("has_reply", F.col("reply").isNotNull()), fmt)
     df = df.withColumns({
         "stored_category": canonical_category(F.col("new_category"), fmt),
         "reason": _route_reason(),
     }).withColumn("route", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed")))
-    return df.drop("reply").checkpoint(eager=True)
+    return materialize(df.drop("reply"), "parsed-replies")
 
 
 def route_solver_results(replies: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examforge.session import new_output_folder
+
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a path that must not exist yet; return the written table."""
@@ -53,3 +55,14 @@ def committed_or_build(spark: SparkSession, folder: str, name: str, build) -> Da
     if existing is not None:
         return existing
     return commit_table(build(), folder, name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint but computes ``df`` only once
+    (an eager checkpoint computes it for the count and again for the write).
+    """
+    path = new_output_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
