@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examforge.operators import answer_keys, audits, integrity, loading
 from examforge.session import new_output_folder
-from examforge.sources.documents import answer_key_files
+from examforge.sources.documents import LOAD_GLOB, answer_key_files, scan_tree
 from examforge.sources.sinks import committed_or_build, write_new
 from examforge.sources.tables import read_or_empty, read_table
 
@@ -61,6 +61,25 @@ def load_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> Da
     return questions
 
 
+def load_tree(spark: SparkSession, tree: str, root: str, out: str | None = None) -> DataFrame:
+    """``load_exam_bank`` reading documents and answer keys straight from a live file tree.
+
+    ``tree`` is scanned recursively for Markdown and key files only; the bank
+    tables come from ``root`` (absent tables start empty).
+    """
+    out = out or new_output_folder(spark, "load_tree")
+    files = scan_tree(spark, tree, LOAD_GLOB)
+    papers_in = read_or_empty(spark, root, "exam_papers")
+    questions_in = read_or_empty(spark, root, "questions")
+    papers = committed_or_build(spark, out, "exam_papers",
+                                lambda: loading.register_papers(files, papers_in).papers)
+    questions = committed_or_build(spark, out, "questions",
+                                   lambda: loading.load_questions(files, papers, questions_in).questions)
+    added = questions.join(questions_in.select("id"), "id", "left_anti")
+    committed_or_build(spark, out, "load_summary", lambda: loading.load_summary(files, papers, added))
+    return questions
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
     files = read_table(spark, root, "exam_files")

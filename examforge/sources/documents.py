@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from examforge.functions.text import is_valid_utf8, normalize_newlines, path_segment
 
 
-def scan_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List a live document tree recursively as ``(path, modification_time, length, content)``."""
-    return (spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select("path", "modification_time", "length", "content"))
+# Files a bank load reads: documents and answer keys; figures are skipped by name.
+LOAD_GLOB = "*.{md,csv,cdv}"
+
+
+def scan_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """List a live document tree recursively as ``(path, modification_time, length, content)``.
+
+    ``glob`` filters file names before any byte is read (``LOAD_GLOB`` keeps
+    what a load needs, so figure bytes, most of a tree, are never read). Files
+    whose names start with '_' or '.' are hidden from Spark's file sources.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root).select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def markdown_documents(files: DataFrame) -> DataFrame:

@@ -151,3 +151,27 @@ def test_load_summary_consistent(spark, folder):
 def test_matches_sql(spark, folder, name):
     root = tables(folder)
     assert_same_rows(getattr(jobs, name)(spark, root), checks.statement(name), root)
+
+
+def test_load_from_a_live_tree_matches_the_listing(spark):
+    root = tables("sf0.01")
+    tree = tempfile.mkdtemp(prefix="tree-")
+    listing = read_table(spark, root, "exam_files").collect()
+    prefix = "/srv/exams/intake/"
+    for r in listing:
+        target = os.path.join(tree, r.path[len(prefix):] if r.path.startswith(prefix) else r.path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(bytes(r.content))
+    from examforge.sources.documents import LOAD_GLOB, scan_tree
+    scanned = scan_tree(spark, tree, LOAD_GLOB)
+    assert scanned.filter("path like '%.png'").count() == 0
+    out = tempfile.mkdtemp(prefix="tree-out-")
+    from_tree = jobs.load_tree(spark, tree, root, os.path.join(out, "a"))
+    # File sources hide names starting with '_': compare with a load of the visible files.
+    from pyspark.sql import functions as F
+    visible = read_table(spark, root, "exam_files").filter(~F.regexp_extract("path", "([^/]*)$", 1).startswith("_"))
+    papers = loading.register_papers(visible, read_table(spark, root, "exam_papers")).papers
+    expected = loading.load_questions(visible, papers, read_table(spark, root, "questions")).questions
+    cols = from_tree.columns
+    assert sorted(map(tuple, from_tree.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
