@@ -139,3 +139,14 @@ def convert_uploads(uploads: DataFrame, make_converter: Callable[[], Callable[[b
                                 "location": batch["location"], "markdown": texts, "error": errors})
 
     return work.mapInPandas(convert, CONVERSION_SCHEMA)
+
+
+def conversion_manifest(converted: DataFrame) -> DataFrame:
+    """What the client is told per upload: success with file and location, or the error text."""
+    ok = F.col("error").isNull()
+    return converted.select(
+        "upload_id",
+        F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
+        F.when(ok, F.col("output_file")).alias("file"),
+        F.when(ok, F.col("location")).alias("location"),
+        F.when(~ok, F.col("error")).alias("message"))

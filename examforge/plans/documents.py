@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examforge.operators import answer_keys, extract
 from examforge.operators import documents as ops
@@ -66,3 +67,19 @@ def slice_coverage(spark: SparkSession, root: str) -> DataFrame:
 def upload_admission(spark: SparkSession, root: str) -> DataFrame:
     """Whether each upload is accepted for conversion, and the name of its Markdown output."""
     return ops.upload_admission(read_table(spark, root, "uploads"))
+
+
+def convert_uploads(spark: SparkSession, root: str, make_converter, out: str | None = None) -> DataFrame:
+    """Convert admitted uploads with ``make_converter`` and save one Markdown output per document.
+
+    Writes ``<out>/conversions`` (one row per admitted upload, error rows
+    included) once, so the converter runs once per upload, and
+    ``<out>/documents/location=<stem>/<stem>.md``-style text folders named by
+    each output's location; returns the conversion manifest.
+    """
+    out = out or new_output_folder(spark, "convert_uploads")
+    converted = write_new(ops.convert_uploads(read_table(spark, root, "uploads"), make_converter),
+                          f"{out}/conversions")
+    (converted.filter(F.col("error").isNull()).select("location", "markdown")
+     .write.mode("errorifexists").partitionBy("location").text(f"{out}/documents"))
+    return ops.conversion_manifest(converted)

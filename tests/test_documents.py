@@ -109,3 +109,28 @@ def test_convert_uploads_records_errors(spark):
 
     got = {r.upload_id: r.error for r in ops.convert_uploads(df, broken).collect()}
     assert all(e.startswith("converter failed to load") for e in got.values()) and len(got) == 3
+
+
+def test_convert_job_writes_documents_and_manifest(spark):
+    root = tables("sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="convert-"), "run")
+
+    def make():
+        # Made-up converter: a heading per file; bodies that are not PDF fail.
+        def convert(data: bytes, name: str) -> str:
+            if not data.startswith(b"%PDF"):
+                raise ValueError("not a PDF")
+            return f"# {name}"
+        return convert
+
+    manifest = {r.upload_id: r for r in documents.convert_uploads(spark, root, make, out).collect()}
+    admitted = {r.upload_id: r for r in documents.upload_admission(spark, root).collect() if r.status_code == 200}
+    assert set(manifest) == set(admitted)
+    for uid, r in manifest.items():
+        if r.status == "success":
+            assert (r.file, r.location, r.message) == (admitted[uid].output_file, admitted[uid].location, None)
+        else:
+            assert r.file is None and r.message
+    folders = os.listdir(os.path.join(out, "documents"))
+    assert sum(1 for d in folders if d.startswith("location=")) == len(
+        {r.location for r in manifest.values() if r.status == "success"})
