@@ -28,15 +28,15 @@ def key_file_headers(key_files: DataFrame) -> DataFrame:
     absent).
     """
     readable = key_files.filter(is_valid_utf8(F.col("content")))
-    lines = F.filter(F.split(F.regexp_replace(F.col("content").cast("string"), "\r", ""), "\n"),
-                     lambda s: s != "")
+    # Non-empty lines without CR; removing '' skips empty lines without a lambda.
+    lines = F.array_remove(F.split(F.regexp_replace(F.col("content").cast("string"), "\r", ""), "\n"), "")
     with_lines = readable.select(
         "path",
         F.when(F.col("path").endswith(".cdv"), 1).otherwise(0).alias("ext_rank"),
         lines.alias("lines"))
-    names = F.coalesce(
-        F.transform(F.split(F.try_element_at("lines", F.lit(1)), ","), lambda n: F.lower(strip(n))),
-        F.array().cast("array<string>"))
+    # Header names lower-cased and trimmed: trim the line, then split on commas with their white space.
+    header = F.try_element_at("lines", F.lit(1))
+    names = F.coalesce(F.split(strip(F.lower(header)), r"(?U)\s*,\s*"), F.array().cast("array<string>"))
     with_names = with_lines.withColumn("names", names)
     return with_names.select(
         "path", "ext_rank", "lines", F.size("names").alias("n_header"),

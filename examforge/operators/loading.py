@@ -18,6 +18,7 @@ from examforge.functions.json_columns import names_to_json, options_to_json
 from examforge.operators import answer_keys, extract, integrity
 from examforge.schemas import PAPER_COLUMNS, QUESTION_COLUMNS
 from examforge.sources.documents import answer_key_files, markdown_documents
+from examforge.sources.sinks import materialize
 
 
 @dataclass
@@ -94,7 +95,9 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
     registered = registered_documents(docs, papers)
     chosen = first_document_per_paper(registered)
     keys = answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(answer_key_files(files)))
-    cands = candidate_questions(chosen, keys, fmt)
+    # Candidates feed four branches (numbers, rules, empty papers, accepted rows):
+    # write them once so the text extraction runs once.
+    cands = materialize(candidate_questions(chosen, keys, fmt), "question-candidates")
 
     in_bank = (questions.filter(F.col("paper_id").isNotNull())
                .select("paper_id", "question_number").distinct().withColumn("_in_bank", F.lit(1)))
