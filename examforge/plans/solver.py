@@ -3,6 +3,9 @@ and the call statistics used to tune pacing and retries."""
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,12 +153,11 @@ def solve_pending_questions(spark: SparkSession, root: str, make_client, setting
     task. The raw log is written once to ``<out>/replies`` and returned as
     written; everything downstream parses that log.
     """
-    import time as _time
     out = out or new_output_folder(spark, "solve_pending_questions")
     questions, papers, files = pending_figure_inputs(spark, root)
     work = solve.solver_work(assets.build_prompts(questions, papers, files),
                              assets.attach_images(questions, papers, files))
-    attempts = solve.solve_questions(work, make_client, settings, sleep or _time.sleep)
+    attempts = solve.solve_questions(work, make_client, settings, sleep or time.sleep)
     return write_new(attempts, f"{out}/replies")
 
 
@@ -170,39 +172,26 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
     dead letters: they leave the queue and are written to ``<out>/dead_letters``.
     Returns the final question table.
     """
-    import time as _time
-    from dataclasses import replace
     out = out or new_output_folder(spark, "drain_backlog")
     start, papers, files = pending_figure_inputs(spark, root)
     bank = start
-    dead = spark.createDataFrame([], "question_id long")
+    dead = None
     for n in range(max_rounds):
-        pending_bank = bank.join(dead.select(F.col("question_id").alias("id")), "id", "left_anti")
-        queue = bank_ops.pending_questions(pending_bank, papers)
-        if queue.isEmpty():
+        pending_bank = bank if dead is None else bank.join(
+            dead.select(F.col("question_id").alias("id")), "id", "left_anti")
+        if bank_ops.pending_questions(pending_bank, papers).isEmpty():
             break
         work = solve.solver_work(assets.build_prompts(pending_bank, papers, files),
                                  assets.attach_images(pending_bank, papers, files))
         attempts = solve.solve_questions(work, make_client, replace(settings, run_tag=f"{settings.run_tag}/{n}"),
-                                         sleep or _time.sleep)
+                                         sleep or time.sleep)
         write_new(attempts, f"{out}/replies/round={n}")
         log = replies.parsed_log(spark.read.parquet(f"{out}/replies").drop("round"))
         latest = replies.latest_usable_per(log, ["question_id"])
         sent = log.select("reply_id", F.col("prompt").alias("prompt_sent"))
-        applied = replies.apply_updates(start, latest.join(sent, "reply_id", "left"))
-        bank = write_new(applied, f"{out}/questions/round={n}")
-        dead = replies.solver_dead_letters(log, start, max_attempts).select("question_id")
-    dead_rows = (replies.solver_dead_letters(replies.parsed_log(spark.read.parquet(f"{out}/replies").drop("round")),
-                                             start, max_attempts)
-                 if _written(spark, f"{out}/replies") else spark.createDataFrame([], "question_id long"))
-    write_new(dead_rows, f"{out}/dead_letters")
+        bank = write_new(replies.apply_updates(start, latest.join(sent, "reply_id", "left")),
+                         f"{out}/questions/round={n}")
+        dead = replies.solver_dead_letters(log, start, max_attempts)
+    if dead is not None:
+        write_new(dead, f"{out}/dead_letters")
     return bank
-
-
-def _written(spark: SparkSession, path: str) -> bool:
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
