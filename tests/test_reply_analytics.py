@@ -143,3 +143,18 @@ def test_project_answer_updates(spark, folder):
         if fields["answer_explanation"] is not None and len(fields["answer_explanation"].encode()) > 65535:
             rules.append("explanation_bytes")
         assert (u.ai_answer, u.category, list(u.violations)) == (fields["correct_answer"], cat, rules)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_reply_parse_outcomes(spark, folder):
+    root = tables(folder)
+    log, _ = _state(spark, root)
+    want = {}
+    for r in log.values():
+        if r.reply is None:
+            continue
+        outcome, _, _, _, flagged = plain.parse(r.reply)
+        n, f = want.get((r.model_id, outcome), (0, 0))
+        want[(r.model_id, outcome)] = (n + 1, f + int(flagged))
+    got = {(r.model_id, r.outcome): (r.n, r.n_flagged) for r in solver.reply_parse_outcomes(spark, root).collect()}
+    assert got == want
