@@ -111,6 +111,11 @@ def copied_options(spark: SparkSession, root: str) -> DataFrame:
     return bank.copied_options(read_table(spark, root, "questions"))
 
 
+def option_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Questions sharing their option set with another question of the paper, with the group's first id."""
+    return bank.option_copy_groups(read_table(spark, root, "questions"))
+
+
 def export_bank_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the bank joined to its papers, with typed options and figure lists, by academic year.
 

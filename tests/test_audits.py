@@ -246,3 +246,17 @@ def test_path_normalisation_cases(spark):
     assert got == [("/data/processed/2019/101/a.png", True), ("/data/processed/2019/x.png", True),
                    ("/data/etc/p", False), ("/data/processed/2019/101/b/c.png", True), ("/data/processed", False)]
     assert posixpath.normpath("/data/processed/2019/101/../../../etc/p") == "/data/etc/p"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_option_copy_groups_agree_with_pairs(spark, folder):
+    root = tables(folder)
+    pairs = [tuple(r) for r in reports.copied_options(spark, root).collect()]
+    groups = {r.id: (r.first_id, r.n_in_group) for r in reports.option_copy_groups(spark, root).collect()}
+    members = {}
+    for pid, a, b, _, _ in pairs:
+        members.setdefault(a, set()).update({a, b})
+        members.setdefault(b, set()).update({a, b})
+    assert set(groups) == set(members)
+    for qid, (first, n) in groups.items():
+        assert first == min(members[qid]) and n == len(members[qid])
