@@ -13,6 +13,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Target size of shuffle partitions after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Batch jobs serve no web page.
+    "spark.ui.enabled": "false",
 }
 
 
