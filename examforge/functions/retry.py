@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,6 @@ def retry_wait(error: Column, attempt: Column, policy: RetryPolicy = DEFAULT_RET
 
 def wait_seconds(error: str, attempt: int, policy: RetryPolicy = DEFAULT_RETRY_POLICY) -> float | None:
     """The same rule as ``retry_wait`` for one error inside a solver task."""
-    import re
     if not any(m in error for m in policy.retryable_markers):
         return None
     hint = re.search(policy.hint_pattern, error)
