@@ -1,8 +1,9 @@
 """The reply log: parse, route and apply model replies, and analyse the solver's calls.
 
-The log is delivered at least once, so every job first keeps one row per
-``reply_id`` (a shuffle on the id; copies are identical, any one will do).
-"Latest" always means the greatest (received_at, reply_id), computed with
+The log is delivered at least once. Jobs that count or list replies first keep
+one row per ``reply_id`` (a shuffle on the id; copies are identical, any one
+will do); jobs that only take the latest usable reply skip that shuffle, since
+identical copies cannot change it. "Latest" always means the greatest (received_at, reply_id), computed with
 ``max_by`` so partial aggregation combines rows map-side, which keeps a
 question that fills a large share of the log from landing whole in one task.
 """
@@ -76,7 +77,7 @@ def parse_all(replies: DataFrame) -> DataFrame:
     return df.drop("_method", "_cand", "_p1", "_bs", "_p2", "_qt", "_p3", "_obj", "_keys")
 
 
-def update_category(parsed: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> Column:
+def update_category(fmt: ExamFormat = DEFAULT_FORMAT) -> Column:
     """Category an update stores: the parsed one if the key is present, else the default."""
     return F.when(F.col("has_category"), F.col("category")).otherwise(F.lit(fmt.algebra))
 
@@ -102,7 +103,7 @@ def update_violations(fmt: ExamFormat = DEFAULT_FORMAT) -> Column:
 
 def with_usability(parsed: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
     """Add new_category, violations and usable (parses, no error key, no rule broken)."""
-    df = parsed.withColumn("new_category", update_category(parsed, fmt))
+    df = parsed.withColumn("new_category", update_category(fmt))
     df = df.withColumn("violations", update_violations(fmt))
     usable = (F.col("outcome") != "error") & ~F.col("has_error_key") & (F.size("violations") == 0)
     return df.withColumn("usable", usable)
