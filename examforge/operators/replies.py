@@ -304,3 +304,20 @@ def label_drift(log: DataFrame, questions: DataFrame) -> DataFrame:
     drift = (~F.col("old_difficulty").eqNullSafe(F.col("new_difficulty"))
              | ~F.col("old_category").eqNullSafe(F.col("new_category")))
     return df.filter(drift).select("id", "old_difficulty", "new_difficulty", "old_category", "new_category")
+
+
+def solver_daily_usage(replies: DataFrame) -> DataFrame:
+    """Per model and UTC day of request: calls, errors, retryable errors, seconds waited and questions."""
+    last_attempt = DEFAULT_RETRY_POLICY.max_attempts - 1
+    df = replies.withColumns({
+        "day": F.to_date("requested_at"),
+        "_retry": F.col("error").isNotNull() & is_retryable(F.col("error")),
+        "_wait": retry_wait(F.col("error"), F.col("attempt")),
+    })
+    return df.groupBy("model_id", "day").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count("error").alias("n_errors"),
+        F.count_if("_retry").alias("n_retryable"),
+        F.coalesce(F.sum(F.when(F.col("_retry") & (F.col("attempt") < last_attempt), F.col("_wait"))),
+                   F.lit(0.0)).alias("waited_s"),
+        F.countDistinct("question_id").alias("n_questions"))

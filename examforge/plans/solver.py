@@ -195,3 +195,8 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
     if dead is not None:
         write_new(dead, f"{out}/dead_letters")
     return bank
+
+
+def solver_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, errors, retry waits and questions per model and day, to budget the model quota."""
+    return replies.solver_daily_usage(_replies(spark, root))

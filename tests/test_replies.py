@@ -107,7 +107,7 @@ def test_apply_matches_plain(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["latest_reply_per_question", "classify_solver_errors"])
+@pytest.mark.parametrize("name", ["latest_reply_per_question", "classify_solver_errors", "solver_daily_usage"])
 def test_matches_sql(spark, folder, name):
     root = tables(folder)
     assert_same_rows(getattr(solver, name)(spark, root), checks.statement(name), root)
