@@ -48,3 +48,21 @@ def test_report_scan_reads_only_needed_columns(spark):
     scans = [line for line in plan.splitlines() if "FileScan" in line and "questions.parquet" in line]
     assert scans and all("question_content" not in s and "prompt" not in s for s in scans)
     assert any("isnotnull(ai_answer" in s for s in scans)
+
+
+# Only global aggregates over partial results or per-category rows may meet in one partition.
+ONE_PARTITION_ALLOWED = {"accuracy_report", "category_share"}
+
+
+@pytest.mark.parametrize("name", sorted(set(JVM_ONLY) - ONE_PARTITION_ALLOWED))
+def test_row_level_jobs_never_meet_in_one_partition(spark, name):
+    plan = JVM_ONLY[name](spark, tables("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+
+
+def test_latest_reply_is_combined_before_the_shuffle(spark):
+    from examforge.operators import replies
+    from examforge.sources.tables import read_table
+    log = replies.parsed_log(read_table(spark, tables("sf0.01"), "solver_replies"))
+    plan = replies.latest_usable_per(log, ["question_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
