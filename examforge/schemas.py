@@ -1,7 +1,7 @@
 """Explicit schemas of the bank's tables, so no job depends on inference."""
 
 from pyspark.sql.types import (
-    BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -82,3 +82,20 @@ TABLES = {
 
 QUESTION_COLUMNS = [f.name for f in QUESTIONS.fields]
 PAPER_COLUMNS = [f.name for f in EXAM_PAPERS.fields]
+
+# The bank as published by year: question columns with typed options and figure lists.
+PUBLISHED_BANK = _schema(
+    ("id", LongType(), False),
+    ("paper_id", LongType(), True),
+    ("academic_year", StringType(), True),
+    ("code", StringType(), True),
+    ("question_number", IntegerType(), True),
+    ("question_content", StringType(), False),
+    ("options", MapType(StringType(), StringType()), True),
+    ("correct_answer", StringType(), True),
+    ("ai_answer", StringType(), True),
+    ("answer_explanation", StringType(), True),
+    ("difficulty_level", StringType(), True),
+    ("category", StringType(), False),
+    ("image_urls", ArrayType(StringType()), True),
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from examforge.schemas import TABLES
+from examforge.schemas import PUBLISHED_BANK, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,6 +25,11 @@ def read_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.createDataFrame([], TABLES[name])
 
 
+def read_published_bank(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bank published by year; the schema keeps years as text (no partition type inference)."""
+    return spark.read.schema(PUBLISHED_BANK).parquet(path)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).questions``."""
 

@@ -18,8 +18,8 @@ def test_export_matches_sql_and_files(spark, folder):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "run")
     published = reports.export_bank_by_year(spark, root, out)
     assert_same_rows(published, checks.statement("export_bank_by_year"), root)
-    # Years are text: read with the schema so partition values are not inferred as numbers.
-    written = spark.read.schema(published.schema).parquet(os.path.join(out, "bank"))
+    from examforge.sources.tables import read_published_bank
+    written = read_published_bank(spark, os.path.join(out, "bank"))
     cols = published.columns
     assert spark_rows(written.select(*cols), cols) == spark_rows(published, cols)
     assert all(d.startswith("academic_year=") for d in os.listdir(os.path.join(out, "bank")) if not d.startswith(("_", ".")))
