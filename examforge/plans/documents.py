@@ -1,4 +1,4 @@
-"""Jobs that read the document tree: headers, questions and figure audits."""
+"""Jobs over documents: paper headers, questions, answer keys, source page slicing and uploads."""
 
 from __future__ import annotations
 
