@@ -175,3 +175,56 @@ def test_load_from_a_live_tree_matches_the_listing(spark):
     expected = loading.load_questions(visible, papers, read_table(spark, root, "questions")).questions
     cols = from_tree.columns
     assert sorted(map(tuple, from_tree.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_load_summary_statuses(spark, folder):
+    root = tables(folder)
+    files, papers, questions = _inputs(spark, root)
+    docs = _docs(files)
+    by_key = {(p["academic_year"], p["code"]): p["id"] for p in papers}
+    added = plain_new_questions(files, papers, questions)
+    loaded = {}
+    for row in added:
+        loaded[row[1]] = loaded.get(row[1], 0) + 1
+    first = {}
+    for path in sorted(docs):
+        s = path.split("/")
+        pid = by_key.get((s[-3], s[-2]))
+        if pid is not None:
+            first.setdefault(pid, path)
+    want = {}
+    for path, _ in files:
+        if not path.endswith(".md"):
+            continue
+        s = path.split("/")
+        pid = by_key.get((s[-3], s[-2]))
+        n = len(plain.blocks(docs[path])) if path in docs else 0
+        if path not in docs:
+            status = "unreadable"
+        elif pid is None:
+            status = "unregistered"
+        elif first[pid] != path:
+            status = "duplicate_file"
+        elif n == 0:
+            status = "no_questions"
+        elif not loaded.get(pid):
+            status = "rejected"
+        else:
+            status = "loaded"
+        want[path] = (pid, n, status, loaded.get(pid, 0) if status == "loaded" else 0)
+    got = {r.path: (r.paper_id, r.n_questions, r.status, r.n_loaded) for r in jobs.load_summary(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retire_writes_tables_without_missing_papers(spark, folder):
+    root = tables(folder)
+    out = os.path.join(tempfile.mkdtemp(prefix="retire-"), "run")
+    retired = {r.paper_id for r in jobs.retire_missing_papers(spark, root, out).collect()}
+    papers = read_table(spark, root, "exam_papers")
+    questions = read_table(spark, root, "questions")
+    new_papers = spark.read.parquet(os.path.join(out, "exam_papers"))
+    new_questions = spark.read.parquet(os.path.join(out, "questions"))
+    assert {r.id for r in new_papers.collect()} == {r.id for r in papers.collect()} - retired
+    assert {r.id for r in new_questions.collect()} == {r.id for r in questions.collect() if r.paper_id not in retired}
