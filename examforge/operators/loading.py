@@ -116,12 +116,14 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
     empty = (chosen.select("paper_id", "path")
              .join(cands.select("paper_id").distinct(), "paper_id", "left_anti")
              .withColumn("reason", F.lit("no_questions")))
-    unregistered = (docs.join(paper_keys(papers), ["academic_year", "code"], "left_anti")
-                    .select(F.lit(None).cast("long").alias("paper_id"), "path",
-                            F.when(F.col("readable"), F.lit("unregistered")).otherwise(F.lit("unreadable")).alias("reason")))
+    unreadable = docs.filter(~F.col("readable")).select(
+        F.lit(None).cast("long").alias("paper_id"), "path", F.lit("unreadable").alias("reason"))
+    unregistered = (docs.filter("readable").join(paper_keys(papers), ["academic_year", "code"], "left_anti")
+                    .select(F.lit(None).cast("long").alias("paper_id"), "path", F.lit("unregistered").alias("reason")))
     rejects = (rejected.join(chosen.select("paper_id", "path"), "paper_id", "inner")
                .select("paper_id", "path", "reason")
                .unionByName(empty.select("paper_id", "path", "reason"))
+               .unionByName(unreadable)
                .unionByName(unregistered))
 
     accepted = cands.join(rejected.select("paper_id"), "paper_id", "left_anti")

@@ -228,3 +228,24 @@ def test_retire_writes_tables_without_missing_papers(spark, folder):
     new_questions = spark.read.parquet(os.path.join(out, "questions"))
     assert {r.id for r in new_papers.collect()} == {r.id for r in papers.collect()} - retired
     assert {r.id for r in new_questions.collect()} == {r.id for r in questions.collect() if r.paper_id not in retired}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_question_load_rejects(spark, folder):
+    root = tables(folder)
+    files, papers, questions = _inputs(spark, root)
+    docs = _docs(files)
+    by_key = {(p["academic_year"], p["code"]) for p in papers}
+    result = loading.load_questions(read_table(spark, root, "exam_files"), read_table(spark, root, "exam_papers"),
+                                    read_table(spark, root, "questions"))
+    rejects = {(r.path, r.reason) for r in result.rejects.collect()}
+    for path, _ in files:
+        if not path.endswith(".md"):
+            continue
+        s = path.split("/")
+        if path not in docs:
+            assert (path, "unreadable") in rejects
+        elif (s[-3], s[-2]) not in by_key:
+            assert (path, "unregistered") in rejects
+    loaded_papers = {r.paper_id for r in result.added.select("paper_id").distinct().collect()}
+    assert not loaded_papers & {r[0] for r in result.rejects.select("paper_id").collect() if r[0] is not None}
