@@ -99,8 +99,11 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
     # write them once so the text extraction runs once.
     cands = materialize(candidate_questions(chosen, keys, fmt), "question-candidates")
 
-    in_bank = (questions.filter(F.col("paper_id").isNotNull())
-               .select("paper_id", "question_number").distinct().withColumn("_in_bank", F.lit(1)))
+    # Only the bank rows of papers being loaded matter; an incremental load never shuffles the whole bank.
+    loading_papers = cands.select("paper_id").distinct()
+    in_bank = (questions.filter(F.col("paper_id").isNotNull()).select("paper_id", "question_number")
+               .join(loading_papers, "paper_id", "left_semi")
+               .distinct().withColumn("_in_bank", F.lit(1)))
     per_number = (cands.groupBy("paper_id", "question_number").agg(F.count(F.lit(1)).alias("_n"))
                   .join(in_bank, ["paper_id", "question_number"], "left"))
     flags = (per_number.groupBy("paper_id").agg(
