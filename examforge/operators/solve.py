@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from examforge.formats import DEFAULT_RETRY_POLICY, RetryPolicy
 from examforge.functions.retry import wait_seconds
@@ -102,9 +101,3 @@ def solve_questions(work: DataFrame, make_client: Callable[[], Client], settings
             yield frame
 
     return work.select("id", "prompt", "images").mapInPandas(run, ATTEMPT_SCHEMA)
-
-
-def solver_work(prompts: DataFrame, images: DataFrame) -> DataFrame:
-    """Prompt and figure bytes per pending question."""
-    return prompts.select("id", "prompt").join(images, "id", "left").withColumn(
-        "images", F.coalesce("images", F.array().cast(images.schema["images"].dataType)))

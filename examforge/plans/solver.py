@@ -13,7 +13,7 @@ from examforge.functions.prompt import build_prompt
 from examforge.operators import assets, replies, solve
 from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
-from examforge.sources.sinks import write_new
+from examforge.sources.sinks import materialize, write_new
 from examforge.sources.tables import read_table
 
 
@@ -154,9 +154,7 @@ def solve_pending_questions(spark: SparkSession, root: str, make_client, setting
     written; everything downstream parses that log.
     """
     out = out or new_output_folder(spark, "solve_pending_questions")
-    questions, papers, files = pending_figure_inputs(spark, root)
-    work = solve.solver_work(assets.build_prompts(questions, papers, files),
-                             assets.attach_images(questions, papers, files))
+    work = assets.solver_inputs(*pending_figure_inputs(spark, root))
     attempts = solve.solve_questions(work, make_client, settings, sleep or time.sleep)
     return write_new(attempts, f"{out}/replies")
 
@@ -174,6 +172,8 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
     """
     out = out or new_output_folder(spark, "drain_backlog")
     start, papers, files = pending_figure_inputs(spark, root)
+    # The figure index depends on the file listing only: build it once for all rounds.
+    index = materialize(assets.figure_index(files), "figure-index")
     bank = start
     dead = None
     for n in range(max_rounds):
@@ -181,8 +181,7 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
             dead.select(F.col("question_id").alias("id")), "id", "left_anti")
         if bank_ops.pending_questions(pending_bank, papers).isEmpty():
             break
-        work = solve.solver_work(assets.build_prompts(pending_bank, papers, files),
-                                 assets.attach_images(pending_bank, papers, files))
+        work = assets.solver_inputs(pending_bank, papers, files, index)
         attempts = solve.solve_questions(work, make_client, replace(settings, run_tag=f"{settings.run_tag}/{n}"),
                                          sleep or time.sleep)
         write_new(attempts, f"{out}/replies/round={n}")

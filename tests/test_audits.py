@@ -260,3 +260,17 @@ def test_option_copy_groups_agree_with_pairs(spark, folder):
     assert set(groups) == set(members)
     for qid, (first, n) in groups.items():
         assert first == min(members[qid]) and n == len(members[qid])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_solver_inputs_agree_with_prompts_and_images(spark, folder):
+    from examforge.operators import assets
+    root = tables(folder)
+    inputs = (read_table(spark, root, "questions"), read_table(spark, root, "exam_papers"),
+              read_table(spark, root, "exam_files"))
+    index = assets.figure_index(inputs[2])
+    work = {r.id: (r.prompt, [(i.pos, i.path) for i in r.images])
+            for r in assets.solver_inputs(*inputs, index).collect()}
+    prompts = {r.id: r.prompt for r in solver.build_prompts(spark, root).collect()}
+    images = {r.id: [(i.pos, i.path) for i in r.images] for r in solver.attach_images(spark, root).collect()}
+    assert work == {k: (prompts[k], images[k]) for k in prompts}
