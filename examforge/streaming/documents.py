@@ -41,6 +41,16 @@ def run_ingest(spark: SparkSession, root: str, papers: DataFrame, questions: Dat
     files = stream_table(spark, root, "exam_files", max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        # Documents and key files only (figure bytes are dropped), kept for the
+        # batch's several uses; a lost cached block is recomputed from the source.
+        relevant = batch.filter(F.col("path").endswith(".md") | F.col("path").endswith("/result.csv")
+                                | F.col("path").endswith("/result.cdv")).persist()
+        try:
+            _ingest(relevant)
+        finally:
+            relevant.unpersist()
+
+    def _ingest(batch: DataFrame) -> None:
         answer_key_files(batch).write.mode("append").parquet(f"{out}/key_files")
         keys_seen = (_appended(spark, f"{out}/key_files", "path string, content binary")
                      .dropDuplicates(["path"]))
