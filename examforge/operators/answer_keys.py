@@ -18,6 +18,14 @@ from examforge.functions.text import is_valid_utf8, path_segment, strip
 
 REQUIRED_COLUMNS = ("ma_de", "cau_hoi", "dap_an")   # paper code, question number, answer
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A comma outside double quotes: an even number of quotes follows it to the end of the line.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def csv_fields(line):
+    """CSV fields of a line: commas inside double quotes do not split; quotes are removed, "" unescaped."""
+    return F.transform(F.split(line, FIELD_SEPARATOR),
+                       lambda f: F.regexp_replace(F.regexp_replace(f, r'(?s)^\s*"(.*)"\s*$', "$1"), '""', '"'))
 
 
 def key_file_headers(key_files: DataFrame) -> DataFrame:
@@ -34,9 +42,10 @@ def key_file_headers(key_files: DataFrame) -> DataFrame:
         "path",
         F.when(F.col("path").endswith(".cdv"), 1).otherwise(0).alias("ext_rank"),
         lines.alias("lines"))
-    # Header names lower-cased and trimmed: trim the line, then split on commas with their white space.
+    # Header names: CSV fields, lower-cased and trimmed.
     header = F.try_element_at("lines", F.lit(1))
-    names = F.coalesce(F.split(strip(F.lower(header)), r"(?U)\s*,\s*"), F.array().cast("array<string>"))
+    names = F.coalesce(F.transform(csv_fields(header), lambda n: F.lower(strip(n))),
+                       F.array().cast("array<string>"))
     with_names = with_lines.withColumn("names", names)
     return with_names.select(
         "path", "ext_rank", "lines", F.size("names").alias("n_header"),
@@ -55,7 +64,7 @@ def key_file_lines(key_files: DataFrame) -> DataFrame:
         F.posexplode("lines").alias("_pos", "line"))
     return (exploded.filter(F.col("_pos") > 0)
             .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
-            .withColumn("fields", F.split("line", ","))
+            .withColumn("fields", csv_fields(F.col("line")))
             .withColumn("n_fields", F.size("fields"))
             .drop("_pos"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import re
 
 REQUIRED = ("ma_de", "cau_hoi", "dap_an")
@@ -23,13 +24,13 @@ def read_keys(files):
             rejects.append((path, None, "not_utf8", None))
             continue
         lines = [x for x in text.replace("\r", "").split("\n") if x != ""]
-        names = [strip(n).lower() for n in lines[0].split(",")] if lines else []
+        names = [strip(n).lower() for n in split(lines[0])] if lines else []
         if any(c not in names for c in REQUIRED):
             rejects.append((path, None, "missing_column", None))
             continue
         pos = {c: names.index(c) for c in REQUIRED}
         for line_no, line in enumerate(lines[1:], start=2):
-            fields = line.split(",")
+            fields = split(line)
             if len(fields) < len(names):
                 rejects.append((path, line_no, "short_line", line))
                 continue
@@ -44,6 +45,10 @@ def read_keys(files):
     return rows, rejects
 
 
+def split(line: str) -> list[str]:
+    return next(csv.reader([line], skipinitialspace=False))
+
+
 def dedupe(rows):
     kept = {}
     for year, code, number, answer, order in sorted(rows, key=lambda r: r[4]):
