@@ -47,8 +47,11 @@ def answer_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def slice_source_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cut compiled sources into one document per slice by the manifest's inclusive page ranges.
 
-    Writes ``<out>/slices`` partitioned by slice_id (one folder per output
-    document) and ``<out>/rejected_slices``; returns the sliced pages.
+    Writes ``<out>/slices`` (Parquet, partitioned by slice_id),
+    ``<out>/documents/slice_id=<id>/`` (one text folder per output document:
+    page contents in page order, one page per line block, split over part
+    files whose name order is page order) and ``<out>/rejected_slices``;
+    returns the sliced pages.
     """
     out = out or new_output_folder(spark, "slice_source_documents")
     pages = read_table(spark, root, "source_pages")
@@ -56,6 +59,10 @@ def slice_source_documents(spark: SparkSession, root: str, out: str | None = Non
     sliced = ops.slice_pages(pages, manifest)
     write_new(ops.rejected_slices(manifest), f"{out}/rejected_slices")
     write_new(sliced.sortWithinPartitions("slice_id", "slice_page"), f"{out}/slices", partition_by=["slice_id"])
+    # Range partitioning keeps (slice, page) order across tasks, so no slice must fit in one task.
+    (sliced.repartitionByRange("slice_id", "slice_page").sortWithinPartitions("slice_id", "slice_page")
+     .select("slice_id", F.coalesce("content", F.lit("")).alias("value"))
+     .write.mode("errorifexists").partitionBy("slice_id").text(f"{out}/documents"))
     return sliced
 
 

@@ -134,3 +134,23 @@ def test_convert_job_writes_documents_and_manifest(spark):
     folders = os.listdir(os.path.join(out, "documents"))
     assert sum(1 for d in folders if d.startswith("location=")) == len(
         {r.location for r in manifest.values() if r.status == "success"})
+
+
+def test_slice_documents_read_in_page_order(spark):
+    root = tables("sf0.1")
+    out = os.path.join(tempfile.mkdtemp(prefix="slice-docs-"), "run")
+    sliced = documents.slice_source_documents(spark, root, out)
+    want = {}
+    for r in sorted(sliced.collect(), key=lambda r: (r.slice_id, r.slice_page)):
+        want.setdefault(r.slice_id, []).append(r.content or "")
+    base = os.path.join(out, "documents")
+    import urllib.parse
+    for folder in os.listdir(base):
+        if not folder.startswith("slice_id="):
+            continue
+        slice_id = urllib.parse.unquote(folder[len("slice_id="):])
+        lines = []
+        for name in sorted(n for n in os.listdir(os.path.join(base, folder)) if n.startswith("part-")):
+            with open(os.path.join(base, folder, name), encoding="utf-8") as fh:
+                lines.append(fh.read())
+        assert "".join(lines) == "".join(page + "\n" for page in want[slice_id]), slice_id
