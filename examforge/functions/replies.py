@@ -1,7 +1,8 @@
 """Parse raw model replies into answer fields, repairing common JSON mistakes.
 
 All steps are JVM expressions: a ``when`` chain locates the JSON candidate,
-``from_json`` with a corrupt-record field parses it strictly, and the repairs
+``from_json`` into a ``map<string,string>`` parses it strictly (one parse gives
+both the values, as text, and which keys are present), and the repairs
 (unescaped LaTeX backslashes, single quotes) are regular-expression rewrites
 tried only when the previous parse failed.
 """
@@ -14,17 +15,12 @@ from pyspark.sql import functions as F
 from examforge.formats import DEFAULT_REPLY_FORMAT, ReplyFormat
 from examforge.functions.text import strip
 
-CORRUPT = "_corrupt_record"
-# Strict JSON: no single quotes; the corrupt-record field flags a failed parse.
-PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+# Strict JSON: no single quotes. A failed parse, or JSON that is not an object, gives NULL.
+PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 # The anchored rule applies as soon as the object start is seen, even without a closing brace.
 ANCHOR_START = r"(?U)\{\s*[\"']correct_answer[\"']"
 
 
-def reply_schema(fmt: ReplyFormat = DEFAULT_REPLY_FORMAT) -> str:
-    return ", ".join(f"{f} string" for f in fmt.fields) + f", {CORRUPT} string"
-
-
 def locate_method(reply: Column, fmt: ReplyFormat = DEFAULT_REPLY_FORMAT) -> Column:
     """Which rule finds the JSON candidate: fence, anchored, braces or none."""
     return (F.when(reply.rlike(fmt.fence_pattern), F.lit("fence"))
@@ -51,13 +47,13 @@ def repair_quotes(text: Column, fmt: ReplyFormat = DEFAULT_REPLY_FORMAT) -> Colu
     return F.regexp_replace(keys, fmt.quoted_value_pattern, ': "$1"')
 
 
-def parse_object(text: Column, fmt: ReplyFormat = DEFAULT_REPLY_FORMAT) -> Column:
-    """Strict parse of one JSON object (text after it is ignored)."""
-    return F.from_json(text, reply_schema(fmt), PARSE_OPTIONS)
+def parse_object(text: Column) -> Column:
+    """Strict parse of one JSON object into key -> value text (text after it is ignored)."""
+    return F.from_json(text, "map<string,string>", PARSE_OPTIONS)
 
 
-def parsed_ok(struct: Column) -> Column:
-    return struct.isNotNull() & struct[CORRUPT].isNull()
+def parsed_ok(parsed: Column) -> Column:
+    return parsed.isNotNull()
 
 
 def has_control_char(text: Column) -> Column:

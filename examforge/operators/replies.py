@@ -61,20 +61,17 @@ def parse_all(replies: DataFrame) -> DataFrame:
     chosen = (F.when(F.col("outcome") == "strict", F.col("_p1"))
               .when(F.col("outcome") == "backslashes", F.col("_p2"))
               .when(F.col("outcome") == "quotes", F.col("_p3")))
-    text = (F.when(F.col("outcome") == "strict", F.col("_cand"))
-            .when(F.col("outcome") == "backslashes", F.col("_bs"))
-            .when(F.col("outcome") == "quotes", F.col("_qt")))
-    df = df.withColumn("_obj", chosen).withColumn("_keys", F.json_object_keys(text))
+    df = df.withColumn("_obj", chosen)
     df = df.withColumns({f: F.col("_obj")[f] for f in fields})
     flagged = F.lit(False)
     for f in fields:
         flagged = flagged | r.has_control_char(F.col(f))
     df = df.withColumns({
-        "has_category": F.coalesce(F.array_contains("_keys", "category"), F.lit(False)),
-        "has_error_key": F.coalesce(F.array_contains("_keys", "error"), F.lit(False)),
+        "has_category": F.coalesce(F.map_contains_key("_obj", "category"), F.lit(False)),
+        "has_error_key": F.coalesce(F.map_contains_key("_obj", "error"), F.lit(False)),
         "flagged": flagged,
     })
-    return df.drop("_method", "_cand", "_p1", "_bs", "_p2", "_qt", "_p3", "_obj", "_keys")
+    return df.drop("_method", "_cand", "_p1", "_bs", "_p2", "_qt", "_p3", "_obj")
 
 
 def update_category(fmt: ExamFormat = DEFAULT_FORMAT) -> Column:
