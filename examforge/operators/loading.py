@@ -82,14 +82,13 @@ def candidate_questions(docs: DataFrame, keys: DataFrame, fmt: ExamFormat = DEFA
     return with_key.withColumn("violations", integrity.question_rules(with_key))
 
 
-def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
-                   fmt: ExamFormat = DEFAULT_FORMAT) -> QuestionLoad:
-    """Append whole valid papers' questions to the bank.
+def screen_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
+                     fmt: ExamFormat = DEFAULT_FORMAT) -> tuple[DataFrame, DataFrame]:
+    """(accepted candidate rows, rejects) of a question load, before ids are assigned.
 
     A paper is rejected whole when its document yields no question, repeats a
     number, reuses a number already in the bank, or has a row that breaks a
-    column rule. New ids continue from the largest id in (paper_id,
-    question_number) order.
+    column rule.
     """
     docs = markdown_documents(files)
     registered = registered_documents(docs, papers)
@@ -129,7 +128,16 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
                .unionByName(unreadable)
                .unionByName(unregistered))
 
-    accepted = cands.join(rejected.select("paper_id"), "paper_id", "left_anti")
+    return cands.join(rejected.select("paper_id"), "paper_id", "left_anti"), rejects
+
+
+def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
+                   fmt: ExamFormat = DEFAULT_FORMAT) -> QuestionLoad:
+    """Append whole valid papers' questions to the bank (see ``screen_questions``).
+
+    New ids continue from the largest id in (paper_id, question_number) order.
+    """
+    accepted, rejects = screen_questions(files, papers, questions, fmt)
     numbered = integrity.assign_dense_ids(
         accepted.select("paper_id", "question_number", "question_content", "options",
                         "image_urls", "correct_answer"),
@@ -162,7 +170,8 @@ def load_summary(files: DataFrame, papers: DataFrame, added: DataFrame,
                  fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per Markdown document: readability, paper, block count, load status and rows added.
 
-    ``added`` holds the question rows a load appended (``QuestionLoad.added``).
+    ``added`` holds the question rows a load appends (``QuestionLoad.added``, or
+    the accepted rows of ``screen_questions``; only their paper_id is used).
     A registered first document with questions that added no row was rejected,
     since an accepted paper adds every one of its blocks.
     """

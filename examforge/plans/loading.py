@@ -84,8 +84,8 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
     files = read_table(spark, root, "exam_files")
     papers = read_table(spark, root, "exam_papers")
-    result = loading.load_questions(files, papers, read_table(spark, root, "questions"))
-    return loading.load_summary(files, papers, result.added)
+    accepted, _ = loading.screen_questions(files, papers, read_table(spark, root, "questions"))
+    return loading.load_summary(files, papers, accepted)
 
 
 def question_column_violations(spark: SparkSession, root: str) -> DataFrame:
