@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from examforge.functions.prompt import build_prompt
 from examforge.operators import assets, replies, solve
 from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
-from examforge.sources.sinks import materialize, write_new
+from examforge.sources.sinks import committed_or_build, committed_table, materialize, write_new
 from examforge.sources.tables import read_table
 
 
@@ -164,38 +165,39 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
     """Fetch, solve and apply in rounds until nothing is pending or ``max_rounds`` is reached.
 
     Each round solves every pending question (the whole queue, not a fixed-size
-    batch), appends its raw attempts to ``<out>/replies/round=<n>`` and writes
-    the bank with the latest usable replies applied to ``<out>/questions/round=<n>``.
+    batch), commits its raw attempts as ``<out>/round-<n>/replies`` and the bank
+    with the latest usable replies applied as ``<out>/round-<n>/questions``.
     Questions with ``max_attempts`` replies in this run and none usable become
-    dead letters: they leave the queue and are written to ``<out>/dead_letters``.
-    Returns the final question table.
+    dead letters: they leave the queue and are committed as ``<out>/dead_letters``.
+    Rerunning with the same ``out`` after a stop reuses every committed round,
+    so the model is never asked again for a finished round. Returns the final
+    question table.
     """
     out = out or new_output_folder(spark, "drain_backlog")
     start, papers, files = pending_figure_inputs(spark, root)
-    # The figure index depends on the file listing only: build it once for all rounds.
-    index = materialize(assets.figure_index(files), "figure-index")
+    index = None
     bank = start
     dead = None
+    logs = []
     for n in range(max_rounds):
         pending_bank = bank if dead is None else bank.join(
             dead.select(F.col("question_id").alias("id")), "id", "left_anti")
-        if bank_ops.pending_questions(pending_bank, papers).isEmpty():
-            break
-        work = assets.solver_inputs(pending_bank, papers, files, index)
-        attempts = solve.solve_questions(work, make_client, replace(settings, run_tag=f"{settings.run_tag}/{n}"),
-                                         sleep or time.sleep)
-        write_new(attempts, f"{out}/replies/round={n}")
-        log = replies.parsed_log(spark.read.parquet(f"{out}/replies").drop("round"))
+        if committed_table(spark, out, f"round-{n}/replies") is None:
+            if bank_ops.pending_questions(pending_bank, papers).isEmpty():
+                break
+            # The figure index depends on the file listing only: built once for all rounds.
+            index = index if index is not None else materialize(assets.figure_index(files), "figure-index")
+        round_settings = replace(settings, run_tag=f"{settings.run_tag}/{n}")
+        logs.append(committed_or_build(
+            spark, out, f"round-{n}/replies",
+            lambda: solve.solve_questions(assets.solver_inputs(pending_bank, papers, files, index),
+                                          make_client, round_settings, sleep or time.sleep)))
+        log = replies.parsed_log(reduce(DataFrame.unionByName, logs))
         latest = replies.latest_usable_per(log, ["question_id"])
         sent = log.select("reply_id", F.col("prompt").alias("prompt_sent"))
-        bank = write_new(replies.apply_updates(start, latest.join(sent, "reply_id", "left")),
-                         f"{out}/questions/round={n}")
+        bank = committed_or_build(spark, out, f"round-{n}/questions",
+                                  lambda: replies.apply_updates(start, latest.join(sent, "reply_id", "left")))
         dead = replies.solver_dead_letters(log, start, max_attempts)
     if dead is not None:
-        write_new(dead, f"{out}/dead_letters")
+        committed_or_build(spark, out, "dead_letters", lambda: dead)
     return bank
-
-
-def solver_daily_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Calls, errors, retry waits and questions per model and day, to budget the model quota."""
-    return replies.solver_daily_usage(_replies(spark, root))

@@ -81,5 +81,33 @@ def test_drain_backlog_applies_and_dead_letters(spark):
             assert got[qid].ai_answer is None
         else:
             assert got[qid] == q
-    dead = {r.question_id for r in spark.read.parquet(os.path.join(out, "dead_letters")).collect()}
+    from examforge.sources.sinks import committed_table
+    dead = {r.question_id for r in committed_table(spark, out, "dead_letters").collect()}
     assert dead == busy_ids
+
+
+def test_drain_resumes_without_calling_the_model_again(spark):
+    root = tables("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="drain-resume-")
+    out = os.path.join(scratch, "run")
+    calls = os.path.join(scratch, "calls.txt")
+
+    def make():
+        inner = scripted_client()
+
+        def client(prompt, images):
+            # Python workers are separate processes: record each call in a file.
+            with open(calls, "a", encoding="utf-8") as fh:
+                fh.write("x\n")
+            return inner(prompt, images)
+        return client
+
+    settings = solve.SolverSettings(model_id="m", run_tag="resume", interval_s=0.0)
+    first = sorted(map(tuple, solver.drain_backlog(spark, root, make, settings, out, sleep=lambda s: None).collect()))
+    with open(calls, encoding="utf-8") as fh:
+        n_calls = len(fh.readlines())
+    assert n_calls > 0
+    again = sorted(map(tuple, solver.drain_backlog(spark, root, make, settings, out, sleep=lambda s: None).collect()))
+    with open(calls, encoding="utf-8") as fh:
+        assert len(fh.readlines()) == n_calls
+    assert again == first
