@@ -151,13 +151,15 @@ def solve_pending_questions(spark: SparkSession, root: str, make_client, setting
     """Send each pending question with its figures to the model; log the raw reply or error per attempt.
 
     ``make_client`` builds a client (prompt, figure bytes) -> reply text once per
-    task. The raw log is written once to ``<out>/replies`` and returned as
-    written; everything downstream parses that log.
+    task. The raw log is committed once as ``<out>/replies`` and returned as
+    written; everything downstream parses that log. Rerunning with the same
+    ``out`` returns the committed log without calling the model.
     """
     out = out or new_output_folder(spark, "solve_pending_questions")
-    work = assets.solver_inputs(*pending_figure_inputs(spark, root))
-    attempts = solve.solve_questions(work, make_client, settings, sleep or time.sleep)
-    return write_new(attempts, f"{out}/replies")
+    return committed_or_build(
+        spark, out, "replies",
+        lambda: solve.solve_questions(assets.solver_inputs(*pending_figure_inputs(spark, root)),
+                                      make_client, settings, sleep or time.sleep))
 
 
 def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: str | None = None,
