@@ -14,7 +14,7 @@ from examforge.functions.prompt import build_prompt
 from examforge.operators import assets, replies, solve
 from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
-from examforge.sources.sinks import committed_or_build, committed_table, materialize, write_new
+from examforge.sources.sinks import committed_or_build, committed_table, materialize
 from examforge.sources.tables import read_table
 
 
@@ -96,28 +96,41 @@ def label_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def solver_dead_letters(spark: SparkSession, root: str, out: str | None = None,
                         max_attempts: int = 3) -> DataFrame:
-    """Questions the solver keeps failing on, written apart from the bank to ``<out>/dead_letters``."""
+    """Questions the solver keeps failing on, committed apart from the bank as ``<out>/dead_letters``."""
     out = out or new_output_folder(spark, "solver_dead_letters")
-    dead = replies.solver_dead_letters(_parsed(spark, root), read_table(spark, root, "questions"), max_attempts)
-    return write_new(dead, f"{out}/dead_letters")
+    return committed_or_build(spark, out, "dead_letters", lambda: replies.solver_dead_letters(
+        _parsed(spark, root), read_table(spark, root, "questions"), max_attempts))
 
 
 def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the latest usable reply of each question into a new question table.
 
-    Parses the stored raw replies (no model is called). Writes
-    ``<out>/questions`` (the full new table) and ``<out>/unusable_replies``
-    (replies not applied, with the reason); returns the new table.
+    Parses the stored raw replies (no model is called). Commits
+    ``<out>/unusable_replies`` (replies not applied, with the reason) and
+    ``<out>/questions`` (the full new table); returns the new table. Rerunning
+    with the same ``out`` reuses what a previous run committed.
     """
     out = out or new_output_folder(spark, "apply_solver_replies")
-    log = _parsed_with_copies(spark, root)
     questions = read_table(spark, root, "questions")
-    known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-    latest = replies.latest_usable_per(known, ["question_id"])
-    prompt = build_prompt(F.col("question_content"), F.col("options"), F.col("image_urls").isNotNull())
-    new_questions = replies.apply_updates(questions, latest, prompt)
-    write_new(replies.unusable_replies(log).dropDuplicates(["reply_id"]), f"{out}/unusable_replies")
-    return write_new(new_questions, f"{out}/questions")
+
+    parsed_once: dict[str, DataFrame] = {}
+
+    def parsed() -> DataFrame:
+        # Parsed (and written) at most once, and only if an output still has to be built.
+        if "log" not in parsed_once:
+            parsed_once["log"] = _parsed_with_copies(spark, root)
+        return parsed_once["log"]
+
+    def new_table() -> DataFrame:
+        log = parsed()
+        known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
+        latest = replies.latest_usable_per(known, ["question_id"])
+        prompt = build_prompt(F.col("question_content"), F.col("options"), F.col("image_urls").isNotNull())
+        return replies.apply_updates(questions, latest, prompt)
+
+    committed_or_build(spark, out, "unusable_replies",
+                       lambda: replies.unusable_replies(parsed()).dropDuplicates(["reply_id"]))
+    return committed_or_build(spark, out, "questions", new_table)
 
 
 def pending_figure_inputs(spark: SparkSession, root: str):

@@ -126,3 +126,15 @@ def test_latency_quantiles_within_tolerance(spark, folder):
         for q, v in ((0.5, row.p50_s), (0.95, row.p95_s), (0.99, row.p99_s)):
             share = sum(1 for x in values if x <= v + 1e-9) / len(values)
             assert abs(share - q) <= 0.01 + 1.0 / len(values)
+
+
+def test_apply_rerun_in_the_same_folder_reuses_the_result(spark):
+    import os
+    import tempfile
+    root = tables("sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="apply-"), "run")
+    first = sorted(map(tuple, solver.apply_solver_replies(spark, root, out).collect()))
+    again = sorted(map(tuple, solver.apply_solver_replies(spark, root, out).collect()))
+    assert first == again
+    dead = sorted(map(tuple, solver.solver_dead_letters(spark, root, out).collect()))
+    assert sorted(map(tuple, solver.solver_dead_letters(spark, root, out).collect())) == dead
