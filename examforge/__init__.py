@@ -11,6 +11,8 @@ Layout:
     operators/  DataFrame transformations (extract, keys, integrity, solver, report)
     plans/      jobs over a folder of tables: the named queries and writers
     streaming/  Structured Streaming jobs over arriving replies and files
+
+Run one job from the command line with ``python -m examforge JOB ROOT``.
 """
 
 __version__ = "0.1.0"
