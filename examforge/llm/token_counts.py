@@ -17,6 +17,7 @@ from examforge.llm.words import bounded
 
 _AGREE = 8
 _MOST_KNOWN = 400_000
+_AT_ONCE = 20_000
 
 
 def _boundary(text: str, left: list[tuple], right: list[tuple]) -> tuple[int, int] | None:
@@ -72,8 +73,10 @@ def _count(shared, chunk: int, overlap: int, apart: bool) -> Callable[[Iterator[
                 if len(known) + len(new) > _MOST_KNOWN:
                     known.clear()
                     new = list(set().union(*words.values()))
-                encodings = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update(zip(new, map(len, encodings)))
+                for start in range(0, len(new), _AT_ONCE):
+                    part = new[start:start + _AT_ONCE]
+                    encodings = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+                    known.update(zip(part, map(len, encodings)))
                 for i, own in words.items():
                     totals[i] = sum(map(known.__getitem__, own))
             else:
