@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examforge.sources.sinks import materialize
+
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _MOST_HEADER = 1 << 20
 RECORDS = ("path string, start long, end long, damage string, record_type string, record_id string, target_uri string, "
@@ -26,17 +28,21 @@ _ARROW = pa.schema([("path", pa.string()), ("start", pa.int64()), ("end", pa.int
                     ("payload", pa.binary())])
 
 
-def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
+def with_revisits(pages: DataFrame, least_bytes: int = 100, most_broadcast: int = 500_000) -> DataFrame:
     """``page_id``, ``url`` and ``html`` with the payload's length and SHA-256, and the page that a repeat refers to.
 
     Of equal payloads of at least ``least_bytes`` bytes, the page with the smallest id is the response; ``refers_to``
-    is null for it and for shorter payloads. A null html is an empty payload.
+    is null for it and for shorter payloads. A null html is an empty payload. Up to ``most_broadcast`` repeated payloads
+    are looked up by digest in every task, which spares moving the pages; more are joined.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html")).withColumns(
         {"payload_bytes": F.octet_length("html").cast("long"), "payload_digest": F.sha2(F.col("html").cast("binary"), 256)})
     first = (pages.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies")).where("copies > 1"))
+    first = materialize(first, "repeated-payloads")
+    if first.count() <= most_broadcast:
+        first = F.broadcast(first)
     return (pages.join(first, "payload_digest", "left")
             .withColumn("refers_to", F.when(F.col("page_id") != F.col("first_page"), F.col("first_page")))
             .drop("first_page", "copies"))
