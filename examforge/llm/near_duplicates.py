@@ -25,6 +25,7 @@ from examforge.sources.sinks import materialize
 _WIDTH = 64
 _FIRST_LEVELS, _LEVELS, _MOST_LEVELS = 2, 2, 10
 _SMALL = 48
+_MOST_BROADCAST = 4_000_000
 _SLACK = 0.2
 """Sketches may underrate a similarity by this much: 4.5 standard deviations at 0.85."""
 
@@ -166,7 +167,9 @@ class _Join:
     def confirmed(self, candidates: DataFrame) -> DataFrame:
         """Those candidate pairs whose full sets are similar enough."""
         pairs = materialize(candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids")
+        if wanted.count() <= _MOST_BROADCAST:  # else the texts of all documents move to join them
+            wanted = F.broadcast(wanted)
         sets = materialize(self.documents.join(wanted, "doc_id", "left_semi").mapInArrow(
             _sets(self.size), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
         a, b = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
