@@ -19,6 +19,7 @@ from examforge.llm.words import bounded, utf8
 
 _ORDER = 3
 _END = 255
+_PART = 512
 
 
 def predictions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,28 +73,31 @@ class ByteTrie:
             if not len(contexts):
                 contexts, row = (np.zeros(1, np.int64), row) if order == 0 else (contexts, row)
             lower, seen_above = above if above else (None, None)
-            rest = np.empty((len(contexts), 256), np.float32)
-            own = np.zeros((len(contexts), 256), np.float32)
-            own[row, codes & 0xFF] = counts
             if order:
                 parent = np.searchsorted(known, contexts & ((1 << 8 * (order - 1)) - 1))
-            log = np.empty_like(own)
-            for start in range(0, len(contexts), 2048):
-                n = own[start:start + 2048]
+            deepest = order == _ORDER  # no context builds on these, so their counts go part by part
+            own, rest = (None, None) if deepest else (np.zeros((len(contexts), 256), np.float32) for _ in range(2))
+            log = np.empty((len(contexts), 256), np.float32)
+            edges = np.searchsorted(row, np.arange(0, len(contexts) + _PART, _PART))
+            for part, start in enumerate(range(0, len(contexts), _PART)):
+                n = np.zeros((min(_PART, len(contexts) - start), 256), np.float32)
+                within = slice(edges[part], edges[part + 1])
+                n[row[within] - start, codes[within] & 0xFF] = counts[within]
                 seen = n > 0
                 if order == 0:
                     unseen = np.full_like(n, 1 / np.maximum(256 - seen.sum(), 1))
                 else:
-                    up = parent[start:start + 2048]
+                    up = parent[start:start + _PART]
                     left = np.where(seen, 0, seen_above[up])  # what the shorter context has seen besides
                     mass = left.sum(axis=1, keepdims=True) + (left > 0).sum(axis=1, keepdims=True)
                     escape = np.where(mass > 0, (left > 0).sum(axis=1, keepdims=True) / np.maximum(mass, 1), 1)
                     unseen = np.where(left > 0, left / np.maximum(mass, 1), escape * lower[up])
-                rest[start:start + 2048] = unseen
+                if not deepest:
+                    own[start:start + _PART], rest[start:start + _PART] = n, unseen
                 different = seen.sum(axis=1, keepdims=True)
                 total = n.sum(axis=1, keepdims=True) + different
                 share = np.where(total > 0, different / np.maximum(total, 1), 1)
-                log[start:start + 2048] = np.log10(np.maximum(np.where(seen, n / np.maximum(total, 1), share * unseen), 1e-30))
+                log[start:start + _PART] = np.log10(np.maximum(np.where(seen, n / np.maximum(total, 1), share * unseen), 1e-30))
             base = sum(map(len, logs))
             if order == _ORDER:
                 number[contexts] = base + np.arange(len(contexts))
