@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
+def _whole(text: Column, kind: str) -> Column:
+    """Parse JSON text that must end with its value: as a field of an object, text behind it spoils the next field."""
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), f"value {kind}, end int", STRICT_JSON)
+    return F.when(wrapped["end"] == 1, wrapped["value"])
+
+
 def parse_options(options: Column) -> Column:
     """``options`` JSON text as map<string,string>; NULL when NULL or not an object."""
-    return F.from_json(options, "map<string,string>", STRICT_JSON)
+    return _whole(options, "map<string,string>")
 
 
 def parse_names(image_urls: Column) -> Column:
     """``image_urls`` JSON text as array<string>; NULL when NULL or not an array."""
-    return F.from_json(image_urls, "array<string>", STRICT_JSON)
+    return _whole(image_urls, "array<string>")
 
 
 def options_to_json(options: Column) -> Column:

@@ -18,13 +18,14 @@ from examforge.functions.text import is_valid_utf8, path_segment, strip
 
 REQUIRED_COLUMNS = ("ma_de", "cau_hoi", "dap_an")   # paper code, question number, answer
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field behind its comma; commas within double quotes belong to it, and an open quote runs to the end of the line.
+# Possessive quantifiers keep long lines from backtracking or deep recursion.
+FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^"]*+)?+)'
 
 
 def csv_fields(line):
     """CSV fields of a line: commas inside double quotes do not split; quotes are removed, "" unescaped."""
-    return F.transform(F.split(line, FIELD_SEPARATOR),
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1),
                        lambda f: F.regexp_replace(F.regexp_replace(f, r'(?s)^\s*"(.*)"\s*$', "$1"), '""', '"'))
 
 
@@ -36,8 +37,8 @@ def key_file_headers(key_files: DataFrame) -> DataFrame:
     absent).
     """
     readable = key_files.filter(is_valid_utf8(F.col("content")))
-    # Non-empty lines without CR; removing '' skips empty lines without a lambda.
-    lines = F.array_remove(F.split(F.regexp_replace(F.col("content").cast("string"), "\r", ""), "\n"), "")
+    # Non-empty lines without CR or a byte-order mark; removing '' skips empty lines without a lambda.
+    lines = F.array_remove(F.split(F.regexp_replace(F.col("content").cast("string"), "^\ufeff|\r", ""), "\n"), "")
     with_lines = readable.select(
         "path",
         F.when(F.col("path").endswith(".cdv"), 1).otherwise(0).alias("ext_rank"),

@@ -47,6 +47,15 @@ def slice_pages(pages: DataFrame, manifest: DataFrame) -> DataFrame:
         "content")
 
 
+def slice_texts(pages: DataFrame, manifest: DataFrame) -> DataFrame:
+    """One document per slice with pages: their texts in page order, a line feed between two; pages without text add none."""
+    own = slice_pages(pages, manifest).groupBy("slice_id", "source_id").agg(
+        F.array_sort(F.collect_list(F.struct("page_no", "content"))).alias("pages"))  # as long as one document
+    texts = F.filter(F.transform("pages", lambda page: page["content"]), lambda text: text != "")
+    return own.select("slice_id", "source_id", F.array_join(texts, "\n").alias("content"),
+                      F.size("pages").cast("long").alias("n_pages"), F.size(texts).cast("long").alias("n_text_pages"))
+
+
 def rejected_slices(manifest: DataFrame) -> DataFrame:
     """Manifest rows that yield nothing, with the reason."""
     reason = (F.when(F.col("start_page") < 1, F.lit("start_below_1"))

@@ -243,9 +243,7 @@ def solver_latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataF
 
 def solver_dead_letters(log: DataFrame, questions: DataFrame, max_attempts: int = 3) -> DataFrame:
     """Bank questions with at least ``max_attempts`` replies and none usable (on ``parsed_log``)."""
-    df = (log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-          .withColumn("_usable", F.col("usable").cast("int")))
-    agg = df.groupBy("question_id").agg(
+    agg = log.withColumn("_usable", F.col("usable").cast("int")).groupBy("question_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.count("error").alias("n_errors"),
         F.min("requested_at").alias("first_requested_at"),
@@ -253,7 +251,8 @@ def solver_dead_letters(log: DataFrame, questions: DataFrame, max_attempts: int
         F.max_by("error", F.struct("received_at", "reply_id")).alias("last_error"),
         F.max(F.coalesce("_usable", F.lit(0))).alias("_any_usable"))
     return (agg.filter((F.col("n_attempts") >= max_attempts) & (F.col("_any_usable") == 0))
-            .drop("_any_usable"))
+            .drop("_any_usable")
+            .join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi"))
 
 
 def model_answers(log: DataFrame, questions: DataFrame) -> DataFrame:
@@ -307,7 +306,7 @@ def solver_daily_usage(replies: DataFrame) -> DataFrame:
     """Per model and UTC day of request: calls, errors, retryable errors, seconds waited and questions."""
     last_attempt = DEFAULT_RETRY_POLICY.max_attempts - 1
     df = replies.withColumns({
-        "day": F.to_date("requested_at"),
+        "day": F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86_400).cast("int")),
         "_retry": F.col("error").isNotNull() & is_retryable(F.col("error")),
         "_wait": retry_wait(F.col("error"), F.col("attempt")),
     })

@@ -66,6 +66,11 @@ def slice_source_documents(spark: SparkSession, root: str, out: str | None = Non
     return sliced
 
 
+def source_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The page texts of each slice joined into one Markdown document."""
+    return ops.slice_texts(read_table(spark, root, "source_pages"), read_table(spark, root, "slice_manifest"))
+
+
 def slice_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Audit of the slice manifest against the source pages."""
     return ops.slice_coverage(read_table(spark, root, "source_pages"), read_table(spark, root, "slice_manifest"))
@@ -81,12 +86,12 @@ def convert_uploads(spark: SparkSession, root: str, make_converter, out: str | N
 
     Writes ``<out>/conversions`` (one row per admitted upload, error rows
     included) once, so the converter runs once per upload, and
-    ``<out>/documents/location=<stem>/<stem>.md``-style text folders named by
-    each output's location; returns the conversion manifest.
+    one text folder per upload, ``<out>/documents/upload_id=<id>``, since uploads
+    can share a location; returns the conversion manifest.
     """
     out = out or new_output_folder(spark, "convert_uploads")
     converted = write_new(ops.convert_uploads(read_table(spark, root, "uploads"), make_converter),
                           f"{out}/conversions")
-    (converted.filter(F.col("error").isNull()).select("location", "markdown")
-     .write.mode("errorifexists").partitionBy("location").text(f"{out}/documents"))
+    (converted.filter(F.col("error").isNull()).select("upload_id", "markdown")
+     .write.mode("errorifexists").partitionBy("upload_id").text(f"{out}/documents"))
     return ops.conversion_manifest(converted)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examforge.functions.prompt import build_prompt
+from examforge.functions.retry import is_retryable
 from examforge.operators import assets, replies, solve
 from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
@@ -182,8 +183,10 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
     Each round solves every pending question (the whole queue, not a fixed-size
     batch), commits its raw attempts as ``<out>/round-<n>/replies`` and the bank
     with the latest usable replies applied as ``<out>/round-<n>/questions``.
-    Questions with ``max_attempts`` replies in this run and none usable become
-    dead letters: they leave the queue and are committed as ``<out>/dead_letters``.
+    A question whose last error is fatal leaves the queue at once; one that failed
+    for an outage stays until the last round. Those without a usable reply in the
+    end, after a fatal error or ``max_attempts`` replies, are committed as
+    ``<out>/dead_letters``.
     Rerunning with the same ``out`` after a stop reuses every committed round,
     so the model is never asked again for a finished round. Returns the final
     question table.
@@ -212,9 +215,11 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
         sent = log.select("reply_id", F.col("prompt").alias("prompt_sent"))
         bank = committed_or_build(spark, out, f"round-{n}/questions",
                                   lambda: replies.apply_updates(start, latest.join(sent, "reply_id", "left")))
-        dead = replies.solver_dead_letters(log, start, max_attempts)
+        failed = replies.solver_dead_letters(log, start, 1)
+        fatal = F.col("last_error").isNotNull() & ~is_retryable(F.col("last_error"))
+        dead = failed.filter(fatal)
     if dead is not None:
-        committed_or_build(spark, out, "dead_letters", lambda: dead)
+        committed_or_build(spark, out, "dead_letters", lambda: failed.filter(fatal | (F.col("n_attempts") >= max_attempts)))
     return bank
 
 

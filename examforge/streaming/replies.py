@@ -2,8 +2,7 @@
 
 Both de-duplicate by ``reply_id`` in the stream's state, so a copy delivered
 later, even days later, is never counted or applied twice, and no row is
-dropped for being late (no watermark by default: every reply counts; see
-``unique_replies`` for a bounded-state option). Progress
+dropped for being late (there is no watermark: every reply counts). Progress
 and state live in the checkpoint folder; rerunning with the same folder
 resumes where the last run stopped. The state store provider is the
 session's; on a cluster RocksDB keeps the id set out of the JVM heap.
@@ -22,23 +21,14 @@ from examforge.sources.sinks import commit_table
 from examforge.streaming.sources import stream_table
 
 
-def unique_replies(replies: DataFrame, copy_delay: str | None = None) -> DataFrame:
-    """One row per reply_id across the whole stream.
-
-    By default every id stays in state, so a copy is recognised however late it
-    comes. With ``copy_delay`` (for example ``"2 days"``), ids are kept only
-    that long past the newest ``received_at`` seen: copies are identical rows,
-    so this is exact when every copy arrives within the delay, and keeps state
-    bounded. Use it only when the log is appended in ``received_at`` order.
-    """
-    if copy_delay is None:
-        return replies.dropDuplicates(["reply_id"])
-    return replies.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["reply_id"])
+def unique_replies(replies: DataFrame) -> DataFrame:
+    """One row per reply_id across the whole stream: every id stays in state, however late a copy comes."""
+    return replies.dropDuplicates(["reply_id"])
 
 
-def hourly_error_counts(replies: DataFrame, copy_delay: str | None = None) -> DataFrame:
+def hourly_error_counts(replies: DataFrame) -> DataFrame:
     """Calls, errors and retryable errors per model and UTC hour of request (a streaming aggregate)."""
-    unique = unique_replies(replies, copy_delay)
+    unique = unique_replies(replies)
     return (unique.groupBy("model_id", F.window("requested_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_calls"),
                  F.count("error").alias("n_errors"),
@@ -46,15 +36,14 @@ def hourly_error_counts(replies: DataFrame, copy_delay: str | None = None) -> Da
             .select("model_id", F.col("w.start").alias("window_start"), "n_calls", "n_errors", "n_retryable"))
 
 
-def run_error_rates(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None,
-                    copy_delay: str | None = None) -> DataFrame:
+def run_error_rates(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the hourly counts over every reply available now; return the latest complete result.
 
     Each micro-batch appends the complete table tagged with its batch id to
     ``<out>/counts``; a replayed batch appends identical rows, so the result is
     the distinct rows of the greatest batch id.
     """
-    counts = hourly_error_counts(stream_table(spark, root, "solver_replies", max_files_per_trigger), copy_delay)
+    counts = hourly_error_counts(stream_table(spark, root, "solver_replies", max_files_per_trigger))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/counts")
@@ -76,7 +65,7 @@ UPDATE_COLUMNS = ["question_id", "received_at", "reply_id", "correct_answer", "a
 
 
 def run_apply_replies(spark: SparkSession, root: str, questions: DataFrame, out: str,
-                      max_files_per_trigger: int | None = None, copy_delay: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply replies to the bank as they arrive; return the question table after the stream.
 
     Each micro-batch keeps, per question of the bank, its newest usable reply
@@ -85,7 +74,7 @@ def run_apply_replies(spark: SparkSession, root: str, questions: DataFrame, out:
     again (a replay after a restart) changes nothing.
     """
     ids = questions.select(F.col("id").alias("question_id"))
-    stream = unique_replies(stream_table(spark, root, "solver_replies", max_files_per_trigger), copy_delay)
+    stream = unique_replies(stream_table(spark, root, "solver_replies", max_files_per_trigger))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         known = batch.join(ids, "question_id", "left_semi")

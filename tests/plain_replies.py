@@ -5,24 +5,23 @@ from __future__ import annotations
 import json
 import re
 
-FENCE = re.compile(r"```(?:json)?\s*(.*?)\s*```", re.DOTALL)
-ANCHOR = re.compile(r"\{\s*[\"']correct_answer[\"']")
-BRACES = re.compile(r"\{.*\}", re.DOTALL)
 FIELDS = ("correct_answer", "answer_explanation", "difficulty_level", "category")
 ALGEBRA, GEOMETRY = "Đại số", "Hình học"
 
 
 def locate(reply: str):
-    m = FENCE.search(reply)
-    if m:
-        return "fence", re.sub(r"^\s+|\s+\Z", "", m.group(1))
-    m = ANCHOR.search(reply)
-    if m:
-        end = reply.rfind("}")
-        return "anchored", reply[m.start():end + 1] if end >= m.start() else ""
-    m = BRACES.search(reply)
-    if m:
-        return "braces", m.group(0)
+    """The first fenced part, else from an object that opens with the answer, else from any brace, to the last brace."""
+    parts = reply.split("```", 2)
+    if len(parts) == 3:
+        return "fence", parts[1].removeprefix("json").strip()
+    last = reply.rfind("}") + 1
+    opening = [i for i, c in enumerate(reply) if c == "{"]
+    for at in opening:
+        inside = reply[at + 1:].lstrip()
+        if inside[:1] in ("'", '"') and inside[1:15] == "correct_answer" and inside[15:16] in ("'", '"'):
+            return "anchored", reply[at:last]
+    if opening and opening[0] < last:
+        return "braces", reply[opening[0]:last]
     return "none", None
 
 
@@ -39,8 +38,29 @@ def repair_backslashes(text: str) -> str:
 
 
 def repair_quotes(text: str) -> str:
-    text = re.sub(r"'(\w+)'\s*:", r'"\1":', text)
-    return re.sub(r":\s*'(.*?)'", r': "\1"', text)
+    """Walk over the text twice: give keys double quotes, then values that end on their line."""
+    def spaces(at: int) -> int:
+        while text[at:at + 1].isspace():
+            at += 1
+        return at
+
+    for rewrite_keys in (True, False):
+        done, at = [], 0
+        while at < len(text):
+            start = at if rewrite_keys else spaces(at + 1)
+            end = text.find("'", start + 1) if text[start:start + 1] == "'" and (rewrite_keys or text[at] == ":") else -1
+            word, colon = text[start + 1:end], spaces(end + 1)
+            if end > 0 and rewrite_keys and word and word.replace("_", "a").isalnum() and text[colon:colon + 1] == ":":
+                done.append(f'"{word}":')
+                at = colon + 1
+            elif end > 0 and not rewrite_keys and "\n" not in word:
+                done.append(f': "{word}"')
+                at = end + 1
+            else:
+                done.append(text[at])
+                at += 1
+        text = "".join(done)
+    return text
 
 
 def as_text(v):

@@ -132,8 +132,8 @@ def test_convert_job_writes_documents_and_manifest(spark):
         else:
             assert r.file is None and r.message
     folders = os.listdir(os.path.join(out, "documents"))
-    assert sum(1 for d in folders if d.startswith("location=")) == len(
-        {r.location for r in manifest.values() if r.status == "success"})
+    assert {d for d in folders if d.startswith("upload_id=")} == {
+        f"upload_id={uid}" for uid, r in manifest.items() if r.status == "success"}
 
 
 def test_slice_documents_read_in_page_order(spark):
@@ -154,3 +154,12 @@ def test_slice_documents_read_in_page_order(spark):
             with open(os.path.join(base, folder, name), encoding="utf-8") as fh:
                 lines.append(fh.read())
         assert "".join(lines) == "".join(page + "\n" for page in want[slice_id]), slice_id
+
+
+def test_slice_texts_join_pages_in_order(spark):
+    pages = spark.createDataFrame([("s", 1, "a"), ("s", 2, None), ("s", 3, ""), ("s", 4, "b\n"), ("t", 1, None)],
+                                  "source_id string, page_no int, content string")
+    manifest = spark.createDataFrame([("x", "s", 1, 9), ("y", "t", 1, 1), ("z", "s", 3, 1), ("w", "s", 0, 2), ("v", "s", 8, 9)],
+                                     "slice_id string, source_id string, start_page int, end_page int")
+    got = {r.slice_id: (r.content, r.n_pages, r.n_text_pages) for r in ops.slice_texts(pages, manifest).collect()}
+    assert got == {"x": ("a\nb\n", 4, 2), "y": ("", 1, 0)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from examforge.functions.json_columns import parse_names, parse_options
 from examforge.functions.retry import is_retryable, retry_wait, wait_seconds
 from examforge.operators import report
 from examforge.schemas import QUESTIONS
@@ -53,3 +54,9 @@ def test_empty_report_is_zero(spark):
 def test_level_order(spark):
     df = spark.createDataFrame([("Khó",), ("Medium",), ("Dễ",), ("Rất khó",), ("Trung bình",), ("Khó ",)], "difficulty_level string")
     assert [r[0] for r in report.order_by_levels(df).collect()] == ["Dễ", "Trung bình", "Khó", "Rất khó", "Khó ", "Medium"]
+
+
+def test_json_columns_reject_text_behind_the_value(spark):
+    df = spark.createDataFrame([('{"A":"x"}', '["a.png"]'), ('{"A":"x"} junk', '["a.png"] junk')], "o string, n string")
+    rows = df.select(parse_options(F.col("o")).alias("o"), parse_names(F.col("n")).alias("n")).collect()
+    assert [tuple(r) for r in rows] == [({"A": "x"}, ["a.png"]), (None, None)]

@@ -91,28 +91,3 @@ def test_ingest_in_two_arrivals_matches_one_load(spark, folder):
     batch_papers = loading.register_papers(files, papers).papers
     assert described(streamed, streamed_papers) == described(one.questions, batch_papers)
     assert streamed.select("id").distinct().count() == streamed.count()
-
-
-def test_bounded_state_dedupe_matches_when_copies_arrive_in_time(spark):
-    root = tables("sf0.01")
-    scratch = tempfile.mkdtemp(prefix="stream-bounded-")
-    folder_root, target, first, second = _arrivals(spark, root, scratch)
-    out = os.path.join(scratch, "out")
-    first.coalesce(1).write.parquet(os.path.join(target, "part=1"))
-    second.coalesce(1).write.parquet(os.path.join(target, "part=2"))
-    result = stream_replies.run_error_rates(spark, folder_root, out, copy_delay="3650 days")
-    assert_same_rows(result, checks.statement("solver_error_rates_stream"), root)
-
-
-def test_stream_apply_with_bounded_state_equals_batch_apply(spark):
-    root = tables("sf0.01")
-    scratch = tempfile.mkdtemp(prefix="stream-apply-bounded-")
-    folder_root, target, first, second = _arrivals(spark, root, scratch)
-    out = os.path.join(scratch, "out")
-    questions = read_table(spark, root, "questions")
-    first.coalesce(1).write.parquet(os.path.join(target, "part=1"))
-    second.coalesce(1).write.parquet(os.path.join(target, "part=2"))
-    streamed = stream_replies.run_apply_replies(spark, folder_root, questions, out, copy_delay="3650 days")
-    batch = solver.apply_solver_replies(spark, root)
-    cols = [c for c in streamed.columns if c != "prompt"]
-    assert spark_rows(streamed.select(*cols), cols) == spark_rows(batch.select(*cols), cols)
