@@ -102,6 +102,7 @@ class Lattice:
                 new = np.flatnonzero(np.concatenate([[True], self.start[own][1:] != self.start[own][:-1]]))
                 total[self.start[own][new]] = np.add.reduceat(mass, new)
         self.share = weights * np.where(last, 1.0, total[self.end]) / total[self.start]
+        self.piece = self.piece.astype(np.int32)
         self.log = np.log(self.share)
         self.running = np.cumsum(self.share)
         self.done = last
@@ -272,7 +273,7 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> bytes:
 def _sample(shared, count: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for batch in bounded(batches, "text", 8 << 20):  # the more text, the more its words repeat
+        for batch in bounded(batches, "text", 2 << 20):
             keys = mixed(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
             texts = _Texts(vocabulary, batch.column("text"), keys)
             rows, numbers, pieces, scores, inclusions, exact = [], [], [], [], [], []
@@ -281,7 +282,7 @@ def _sample(shared, count: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]
                 for number, path in enumerate(paths):
                     rows.append(row)
                     numbers.append(number)
-                    pieces.append(texts.lattice.piece[path].astype(np.int32))
+                    pieces.append(texts.lattice.piece[path])
                     exact.append(decode(vocabulary, pieces[-1]) == text)
                 scores.append(own_scores)
                 inclusions.append(own_inclusions)
