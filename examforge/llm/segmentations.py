@@ -51,6 +51,13 @@ class Vocabulary:
             texts[i] = bytes([byte])
         return texts, scores, ids
 
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces in a row, and where each piece starts and how long it is."""
+        texts = self.pieces[0]
+        lengths = np.array([len(text) for text in texts])
+        return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths
+
     @cached_property
     def prefixes(self) -> tuple[Keys, np.ndarray, int]:
         """Hashes of all beginnings of pieces, the id of those that are whole pieces (else -1), and the longest length."""
@@ -104,6 +111,8 @@ class Lattice:
         self.share = weights * np.where(last, 1.0, total[self.end]) / total[self.start]
         self.piece = self.piece.astype(np.int32)
         self.log = np.log(self.share)
+        with np.errstate(divide="ignore"):
+            self.others = np.where(self.share < 1 - 1e-12, np.log1p(-np.minimum(self.share, 1)), -np.inf)
         self.running = np.cumsum(self.share)
         self.done = last
 
@@ -219,9 +228,7 @@ class _Search:
 
     def add(self, edges: np.ndarray, logs: np.ndarray, word_ends: np.ndarray, start: int, score: float) -> None:
         """A path with its perturbed score; from step ``start`` on, the other children of its nodes begin to wait."""
-        before = np.cumsum(logs) - logs
-        with np.errstate(divide="ignore"):
-            beside = np.where(self.lattice.share[edges] < 1 - 1e-12, before + np.log1p(-np.minimum(self.lattice.share[edges], 1)), -np.inf)
+        beside = np.cumsum(logs) - logs + self.lattice.others[edges]
         beside[:start] = -np.inf
         self.waiting.append(_below(beside, np.float64(score), self.seeds(len(edges))))
         self.paths.append((edges, logs, word_ends))
@@ -267,7 +274,8 @@ class _Search:
 
 def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> bytes:
     """The text of a sequence of piece ids."""
-    return b"".join(map(vocabulary.pieces[0].__getitem__, pieces.tolist()))[1:]
+    data, starts, lengths = vocabulary.spelled
+    return data[ragged(starts[pieces], lengths[pieces])].tobytes()[1:]
 
 
 def _sample(shared, count: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
