@@ -92,14 +92,16 @@ class Lattice:
         none[edges >> 32] = False
         at = np.flatnonzero(none)
         edges = np.sort(np.concatenate([edges, at << 32 | 1 << 24 | byte_ids[data[at]]]))
-        self.start, length, self.piece = edges >> 32, edges >> 24 & 0xFF, edges & 0xFFFFFF
+        self.start, length, self.piece = ((edges >> 32).astype(np.int32), (edges >> 24 & 0xFF).astype(np.int32),
+                                          (edges & 0xFFFFFF).astype(np.int32))
+        del edges
         self.end = self.start + length
         self.first = np.concatenate([[0], np.cumsum(np.bincount(self.start, minlength=len(data)))])
         # A factor per byte leaves the distribution as it is and keeps sums in range.
         weights = np.exp(scores[self.piece] + 3.0 * length)
         total = np.ones(len(data) + 1)
-        left = ends[self.start] - self.start
-        order = np.argsort(left.astype(np.uint8), kind="stable")
+        left = (ends[self.start] - self.start).astype(np.uint8)
+        order = np.argsort(left, kind="stable")
         borders = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
         last = self.end == ends[self.start]
         for a, b in zip(borders, borders[1:]):
@@ -109,7 +111,6 @@ class Lattice:
                 new = np.flatnonzero(np.concatenate([[True], self.start[own][1:] != self.start[own][:-1]]))
                 total[self.start[own][new]] = np.add.reduceat(mass, new)
         self.share = weights * np.where(last, 1.0, total[self.end]) / total[self.start]
-        self.piece = self.piece.astype(np.int32)
         self.log = np.log(self.share)
         with np.errstate(divide="ignore"):
             self.others = np.where(self.share < 1 - 1e-12, np.log1p(-np.minimum(self.share, 1)), -np.inf)
@@ -281,7 +282,7 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> bytes:
 def _sample(shared, count: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for batch in bounded(batches, "text", 2 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             keys = mixed(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
             texts = _Texts(vocabulary, batch.column("text"), keys)
             rows, numbers, pieces, scores, inclusions, exact = [], [], [], [], [], []
