@@ -52,6 +52,11 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", PARSE_OPTIONS)
 
 
+def last_value(parsed: Column, key: str) -> Column:
+    """The value of a key in a parsed object; of a repeated key, the last one."""
+    return F.try_element_at(F.filter(F.map_entries(parsed), lambda entry: entry["key"] == key), F.lit(-1))["value"]
+
+
 def parsed_ok(parsed: Column) -> Column:
     return parsed.isNotNull()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examforge.formats import DEFAULT_FORMAT, ExamFormat
-from examforge.functions.text import file_name, parent_folder, path_segment
+from examforge.functions.text import file_name, header_code, header_year, parent_folder, path_segment
 from examforge.operators import extract
 from examforge.operators.loading import paper_keys, registered_documents
 from examforge.sources.documents import markdown_documents
@@ -27,10 +27,8 @@ def unregistered_documents(files: DataFrame, papers: DataFrame) -> DataFrame:
 def header_path_mismatch(files: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
     """Documents whose header names another year or code than their folders."""
     docs = markdown_documents(files).filter("readable")
-    headers = extract.paper_headers(docs, fmt)
-    df = docs.select("path", F.col("academic_year").alias("path_year"), F.col("code").alias("path_code")) \
-        .join(headers.select("path", F.col("academic_year").alias("header_year"),
-                             F.col("code").alias("header_code")), "path")
+    df = docs.select("path", F.col("academic_year").alias("path_year"), F.col("code").alias("path_code"),
+                     header_year(F.col("text"), fmt).alias("header_year"), header_code(F.col("text"), fmt).alias("header_code"))
     differs = ~F.col("header_year").eqNullSafe(F.col("path_year")) | ~F.col("header_code").eqNullSafe(F.col("path_code"))
     return df.filter(differs).select("path", "path_year", "path_code", "header_year", "header_code")
 

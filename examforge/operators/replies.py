@@ -62,7 +62,7 @@ def parse_all(replies: DataFrame) -> DataFrame:
               .when(F.col("outcome") == "backslashes", F.col("_p2"))
               .when(F.col("outcome") == "quotes", F.col("_p3")))
     df = df.withColumn("_obj", chosen)
-    df = df.withColumns({f: F.col("_obj")[f] for f in fields})
+    df = df.withColumns({f: r.last_value(F.col("_obj"), f) for f in fields})
     flagged = F.lit(False)
     for f in fields:
         flagged = flagged | r.has_control_char(F.col(f))
@@ -255,16 +255,18 @@ def solver_dead_letters(log: DataFrame, questions: DataFrame, max_attempts: int
             .join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi"))
 
 
-def model_answers(log: DataFrame, questions: DataFrame) -> DataFrame:
-    """Per (question_id, model_id) the latest usable answer, for bank questions only."""
-    known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-    return latest_usable_per(known, ["question_id", "model_id"]).select(
+def model_answers(log: DataFrame) -> DataFrame:
+    """Per (question_id, model_id) the latest usable answer.
+
+    Questions outside the bank go when the answers join it: by then, a question has one row per model.
+    """
+    return latest_usable_per(log, ["question_id", "model_id"]).select(
         "question_id", "model_id", F.col("correct_answer").alias("answer"))
 
 
 def accuracy_by_model(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Per model: questions answered by a latest usable reply, how many match the key, accuracy."""
-    answers = model_answers(log, questions)
+    answers = model_answers(log)
     keys = questions.select(F.col("id").alias("question_id"), "correct_answer")
     df = answers.join(keys, "question_id")
     out = df.groupBy("model_id").agg(
@@ -279,7 +281,7 @@ def model_agreement(log: DataFrame, questions: DataFrame) -> DataFrame:
     Each side holds one row per (question, model), so a question pairs at most
     its models with each other.
     """
-    answers = model_answers(log, questions)
+    answers = model_answers(log)
     a = answers.select("question_id", F.col("model_id").alias("model_a"), F.col("answer").alias("answer_a"))
     b = answers.select("question_id", F.col("model_id").alias("model_b"), F.col("answer").alias("answer_b"))
     keys = questions.select(F.col("id").alias("question_id"), "correct_answer")

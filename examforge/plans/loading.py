@@ -49,7 +49,11 @@ def load_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> Da
     Returns the final question table.
     """
     out = out or new_output_folder(spark, "load_exam_bank")
-    files = read_table(spark, root, "exam_files")
+    return _load_bank(spark, read_table(spark, root, "exam_files"), root, out)
+
+
+def _load_bank(spark: SparkSession, files: DataFrame, root: str, out: str) -> DataFrame:
+    """Commit papers, questions and the summary of a load in turn."""
     papers_in = read_or_empty(spark, root, "exam_papers")
     questions_in = read_or_empty(spark, root, "questions")
     papers = committed_or_build(spark, out, "exam_papers",
@@ -68,16 +72,7 @@ def load_tree(spark: SparkSession, tree: str, root: str, out: str | None = None)
     tables come from ``root`` (absent tables start empty).
     """
     out = out or new_output_folder(spark, "load_tree")
-    files = scan_tree(spark, tree, LOAD_GLOB)
-    papers_in = read_or_empty(spark, root, "exam_papers")
-    questions_in = read_or_empty(spark, root, "questions")
-    papers = committed_or_build(spark, out, "exam_papers",
-                                lambda: loading.register_papers(files, papers_in).papers)
-    questions = committed_or_build(spark, out, "questions",
-                                   lambda: loading.load_questions(files, papers, questions_in).questions)
-    added = questions.join(questions_in.select("id"), "id", "left_anti")
-    committed_or_build(spark, out, "load_summary", lambda: loading.load_summary(files, papers, added))
-    return questions
+    return _load_bank(spark, scan_tree(spark, tree, LOAD_GLOB), root, out)
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -123,9 +123,7 @@ def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None)
         return parsed_once["log"]
 
     def new_table() -> DataFrame:
-        log = parsed()
-        known = log.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
-        latest = replies.latest_usable_per(known, ["question_id"])
+        latest = replies.latest_usable_per(parsed(), ["question_id"])
         prompt = build_prompt(F.col("question_content"), F.col("options"), F.col("image_urls").isNotNull())
         return replies.apply_updates(questions, latest, prompt)
 

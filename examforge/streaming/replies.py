@@ -68,17 +68,15 @@ def run_apply_replies(spark: SparkSession, root: str, questions: DataFrame, out:
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply replies to the bank as they arrive; return the question table after the stream.
 
-    Each micro-batch keeps, per question of the bank, its newest usable reply
+    Each micro-batch keeps, per question, its newest usable reply
     and appends it to the change log ``<out>/changes``. The table is the start
     bank overlaid with the newest change per question, so applying a reply
     again (a replay after a restart) changes nothing.
     """
-    ids = questions.select(F.col("id").alias("question_id"))
     stream = unique_replies(stream_table(spark, root, "solver_replies", max_files_per_trigger))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(ids, "question_id", "left_semi")
-        latest = ops.latest_usable_per(ops.parsed_log(known), ["question_id"])
+        latest = ops.latest_usable_per(ops.parsed_log(batch), ["question_id"])
         (latest.select(*UPDATE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").parquet(f"{out}/changes"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from examforge.operators.replies import accuracy_by_model, model_agreement, parse_replies
 from examforge.plans import solver
 from examforge.sources.tables import read_table
 from tests import plain_replies as plain
@@ -158,3 +159,19 @@ def test_reply_parse_outcomes(spark, folder):
         want[(r.model_id, outcome)] = (n + 1, f + int(flagged))
     got = {(r.model_id, r.outcome): (r.n, r.n_flagged) for r in solver.reply_parse_outcomes(spark, root).collect()}
     assert got == want
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # An invented reply whose model corrected itself.
+    reply = '{"correct_answer": "A", "difficulty_level": "easy", "correct_answer": "B"}'
+    row = parse_replies(spark.createDataFrame([(reply,)], "reply string")).first()
+    assert (row.outcome, row.correct_answer, row.difficulty_level) == ("strict", "B", "easy")
+
+
+def test_replies_are_aggregated_before_they_meet_questions(spark):
+    log = spark.createDataFrame([], "reply_id string, question_id long, model_id string, received_at timestamp, usable boolean, "
+                                    "correct_answer string, answer_explanation string, difficulty_level string, stored_category string")
+    questions = spark.createDataFrame([(1, "A")], "id long, correct_answer string")
+    for job in (accuracy_by_model, model_agreement):
+        plan = job(log, questions)._jdf.queryExecution().analyzed().toString()
+        assert "LeftSemi" not in plan and plan.rindex("Aggregate") > plan.index("Join")
