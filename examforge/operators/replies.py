@@ -112,20 +112,21 @@ def _route_reason() -> Column:
             .when(F.col("has_error_key"), F.lit("error_key")))
 
 
-def parsed_log(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+def parsed_log(replies: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT, explanations: bool = True) -> DataFrame:
     """The reply log with every parse, routing and usability column, materialised once.
 
     Filters on derived columns (usable, route, reason) would otherwise be pushed
     below the parse and inline its regular expressions and JSON parses many
     times over; writing the parse once as a table (in the session's shared
-    folder) fixes it and cuts the lineage. The raw reply text is not kept.
+    folder) fixes it and cuts the lineage. The raw reply text is not kept, nor,
+    without ``explanations``, the answers' explanations, which are most of the rest.
     """
     df = with_usability(parse_all(replies).withColumn("has_reply", F.col("reply").isNotNull()), fmt)
     df = df.withColumns({
         "stored_category": canonical_category(F.col("new_category"), fmt),
         "reason": _route_reason(),
     }).withColumn("route", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("failed")))
-    return materialize(df.drop("reply"), "parsed-replies")
+    return materialize(df.drop("reply", *([] if explanations else ["answer_explanation"])), "parsed-replies")
 
 
 def route_solver_results(replies: DataFrame) -> DataFrame:
@@ -160,6 +161,7 @@ def latest_usable_per(log: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the usable reply with the greatest (received_at, reply_id) and its fields (on ``parsed_log``)."""
     cols = ["reply_id", "received_at", "model_id", "correct_answer", "answer_explanation",
             "difficulty_level", "stored_category"]
+    cols = [c for c in cols if c in log.columns]
     latest = log.filter("usable").groupBy(*keys).agg(_latest(cols).alias("_l"))
     return latest.select(*keys, *[F.col("_l")[c].alias(c) for c in cols if c not in keys])
 

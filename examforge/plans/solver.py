@@ -23,14 +23,14 @@ def _replies(spark: SparkSession, root: str) -> DataFrame:
     return replies.distinct_replies(read_table(spark, root, "solver_replies"))
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return replies.parsed_log(_replies(spark, root))
+def _parsed(spark: SparkSession, root: str, explanations: bool = True) -> DataFrame:
+    return replies.parsed_log(_replies(spark, root), explanations=explanations)
 
 
-def _parsed_with_copies(spark: SparkSession, root: str) -> DataFrame:
+def _parsed_with_copies(spark: SparkSession, root: str, explanations: bool = True) -> DataFrame:
     # Identical copies of a reply cannot change "the latest usable reply", so jobs
     # that only use it skip the de-duplication shuffle of the whole log.
-    return replies.parsed_log(read_table(spark, root, "solver_replies"))
+    return replies.parsed_log(read_table(spark, root, "solver_replies"), explanations=explanations)
 
 
 def parse_solver_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def classify_solver_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def solver_retry_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, errors, usable replies and seconds waited per question and model."""
-    return replies.solver_retry_accounting(_parsed(spark, root))
+    return replies.solver_retry_accounting(_parsed(spark, root, explanations=False))
 
 
 def latest_reply_per_question(spark: SparkSession, root: str) -> DataFrame:
@@ -82,17 +82,19 @@ def solver_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Models compared by how often their latest usable answer matches the key."""
-    return replies.accuracy_by_model(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
+    log = _parsed_with_copies(spark, root, explanations=False)
+    return replies.accuracy_by_model(log, read_table(spark, root, "questions"))
 
 
 def model_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Whether two models' latest usable answers to a question agree."""
-    return replies.model_agreement(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
+    log = _parsed_with_copies(spark, root, explanations=False)
+    return replies.model_agreement(log, read_table(spark, root, "questions"))
 
 
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stored labels against the latest usable reply's labels."""
-    return replies.label_drift(_parsed_with_copies(spark, root), read_table(spark, root, "questions"))
+    return replies.label_drift(_parsed_with_copies(spark, root, explanations=False), read_table(spark, root, "questions"))
 
 
 def solver_dead_letters(spark: SparkSession, root: str, out: str | None = None,
@@ -100,7 +102,7 @@ def solver_dead_letters(spark: SparkSession, root: str, out: str | None = None,
     """Questions the solver keeps failing on, committed apart from the bank as ``<out>/dead_letters``."""
     out = out or new_output_folder(spark, "solver_dead_letters")
     return committed_or_build(spark, out, "dead_letters", lambda: replies.solver_dead_letters(
-        _parsed(spark, root), read_table(spark, root, "questions"), max_attempts))
+        _parsed(spark, root, explanations=False), read_table(spark, root, "questions"), max_attempts))
 
 
 def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
