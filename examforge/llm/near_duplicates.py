@@ -6,7 +6,9 @@ repeated so that a pair at the threshold meets in at least one. Candidates pass
 confirmed on the full sets.
 
 Groups of near copies would never get small by branching, so every member of a node is first compared with one of them;
-only nodes whose members are still in different components are compared exhaustively, or branched again if large.
+only nodes whose members are still in different components are compared exhaustively, or branched again if large. In nodes
+that stay large, shingles that a single member has bound its similarity with any other, and only pairs within the bound are
+compared.
 """
 
 from __future__ import annotations
@@ -144,6 +146,17 @@ def _sets(size: int) -> Arrow:
     return collect
 
 
+def _unnest(size: int) -> Arrow:
+    """A row for every shingle of a document."""
+    def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            sets = shingle_sets(batch.column("text"), size)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)} if sets else
+                                             {"doc_id": ids.astype(np.int64), "shingle": np.zeros(0, np.int64)})
+    return unnest
+
+
 def _confirm(percent: int) -> Arrow:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,13 +181,17 @@ class _Join:
         """Those candidate pairs whose full sets are similar enough."""
         pairs = materialize(candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
         wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids")
-        if wanted.count() <= _MOST_BROADCAST:  # else the texts of all documents move to join them
-            wanted = F.broadcast(wanted)
-        sets = materialize(self.documents.join(wanted, "doc_id", "left_semi").mapInArrow(
+        sets = materialize(self.texts(wanted).mapInArrow(
             _sets(self.size), "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
         a, b = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
         return materialize(pairs.join(a, "a").join(b, "b").mapInArrow(_confirm(self.percent), "a long, b long"), "near-links")
 
+    def texts(self, wanted: DataFrame) -> DataFrame:
+        """The documents of a written table of ids."""
+        if wanted.count() <= _MOST_BROADCAST:  # else the texts of all documents move to join them
+            wanted = F.broadcast(wanted)
+        return self.documents.join(wanted, "doc_id", "left_semi")
+
     def shared(self, members: DataFrame) -> DataFrame:
         """Rows of nodes with two members or more, with the node's size and least member."""
         nodes = members.groupBy("node").agg(F.count("*").alias("members"), F.min("doc_id").alias("pivot")).where("members > 1")
@@ -207,7 +224,11 @@ class _Join:
             if large.isEmpty():
                 break
             if level + _LEVELS > _MOST_LEVELS:
-                candidates.append(self.outside_main_group(large))
+                large = self.with_unshared(large)
+                links = links.union(self.confirmed(self.with_pivot(large)))
+                groups = components(links).withColumnRenamed("vertex", "doc_id")
+                large = large.drop("component").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+                candidates.append(self.outside_main_group(materialize(large, "large-nodes")))
                 break
             deeper = large.select("node", "doc_id").join(self.sketches.select("doc_id", "sketch"), "doc_id")
             members = self.shared(deeper.select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long"))
@@ -216,13 +237,35 @@ class _Join:
             rest = rest.union(more)
         return links.union(self.confirmed(rest))
 
+    def with_unshared(self, large: DataFrame) -> DataFrame:
+        """Members of large nodes with the size of their sets and how many of these shingles no other member of any large node
+        has. The member with the fewest becomes its node's pivot, since others are the most similar to it.
+        """
+        ids = materialize(large.select("doc_id").distinct(), "large-node-ids")
+        single = (self.texts(ids).mapInArrow(_unnest(self.size), "doc_id long, shingle long").groupBy("shingle")
+                  .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1"))
+        counts = single.groupBy("doc_id").agg(F.count("*").alias("unshared"))
+        members = (large.drop("pivot").join(counts, "doc_id", "left").fillna(0, ["unshared"])
+                   .join(self.sketches.select("doc_id", "n_shingles"), "doc_id"))
+        pivots = members.groupBy("node").agg(F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("pivot"))
+        return materialize(members.join(pivots, "node"), "large-nodes")
+
     def outside_main_group(self, large: DataFrame) -> DataFrame:
-        """For nodes that stay large: members outside the node's largest component, each compared with all others."""
+        """For nodes that stay large: members outside the node's largest component, each compared with those others that can be
+        similar enough.
+
+        The intersection of sets a and b is at most |a| less the unshared of a, and the union at least |a| and the unshared of b.
+        So b may have only so many; members are looked up by the number's bit length.
+        """
         counts = large.groupBy("node", "component").agg(F.count("*").alias("n"))
         main = counts.groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
-        outside = large.join(main, "node").where("component != main").select("node", F.col("doc_id").alias("a"), F.col("component").alias("own"))
-        pairs = outside.join(large.select("node", F.col("doc_id").alias("b"), "component"), "node").where("component != own")
-        return self.similar(pairs.select("a", "b").distinct())
+        most = F.floor(100 * (F.col("n_shingles") - F.col("unshared")) / self.percent) - F.col("n_shingles")
+        outside = (large.join(main, "node").where("component != main")
+                   .select("node", F.col("doc_id").alias("a"), F.col("component").alias("own"), most.alias("most")).where("most >= 0")
+                   .withColumn("bits", F.explode(F.sequence(F.lit(1), F.length(F.bin("most"))))))
+        others = large.select("node", F.col("doc_id").alias("b"), "component", "unshared", F.length(F.bin("unshared")).alias("bits"))
+        pairs = outside.join(others, ["node", "bits"]).where("component != own and unshared <= most")
+        return self.similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, trees: int = 12) -> DataFrame:
@@ -240,9 +283,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, t
     schema = "doc_id long, n_shingles long, key1 long, key2 long, sketch binary"
     sketched = materialize(documents.mapInArrow(_sketch(shingle), schema), "sketches")
     classes = materialize(sketched.where("n_shingles > 0").groupBy("key1", "key2").agg(
-        F.min(F.struct("doc_id", "sketch")).alias("least")).select("key1", "key2", "least.*"), "classes")
-    links = _Join(documents, classes.select("doc_id", "sketch"), shingle, percent).links(trees)
-    named = classes.drop("sketch").join(components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
+        F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("least")).select("key1", "key2", "least.*"), "classes")
+    links = _Join(documents, classes.select("doc_id", "n_shingles", "sketch"), shingle, percent).links(trees)
+    named = classes.drop("sketch", "n_shingles").join(components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "key1", "key2", F.coalesce("component", "doc_id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (sketched.drop("sketch").join(named, ["key1", "key2"], "left")
