@@ -223,12 +223,14 @@ class _Join:
             large = own.where(F.col("members") > _SMALL)
             if large.isEmpty():
                 break
-            if level + _LEVELS > _MOST_LEVELS:
-                large = self.with_unshared(large)
+            if level == _FIRST_LEVELS:  # here, members still meet the pivot with the probability that all pairs have
+                large = self.with_limits(large)
                 links = links.union(self.confirmed(self.with_pivot(large)))
-                groups = components(links).withColumnRenamed("vertex", "doc_id")
-                large = large.drop("component").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-                candidates.append(self.outside_main_group(materialize(large, "large-nodes")))
+                groups = components(links)
+                limits = large.select("doc_id", "n_shingles", "most").distinct()
+                large = large.where(100 * F.col("most") >= self.percent * F.col("n_shingles"))
+            if level + _LEVELS > _MOST_LEVELS:
+                candidates.append(self.outside_main_group(large.join(limits, "doc_id")))
                 break
             deeper = large.select("node", "doc_id").join(self.sketches.select("doc_id", "sketch"), "doc_id")
             members = self.shared(deeper.select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long"))
@@ -237,9 +239,12 @@ class _Join:
             rest = rest.union(more)
         return links.union(self.confirmed(rest))
 
-    def with_unshared(self, large: DataFrame) -> DataFrame:
-        """Members of large nodes with the size of their sets and how many of these shingles no other member of any large node
-        has. The member with the fewest becomes its node's pivot, since others are the most similar to it.
+    def with_limits(self, large: DataFrame) -> DataFrame:
+        """Members of large nodes with the size of their sets and the greatest size, ``most``, of a set similar enough.
+
+        Shingles that no other member of any large node has are unshared. An intersection is at most a set's size less these, and
+        the union is both sizes less the intersection. The member with the fewest unshared shingles becomes its node's pivot,
+        since others are the most similar to it.
         """
         ids = materialize(large.select("doc_id").distinct(), "large-node-ids")
         single = (self.texts(ids).mapInArrow(_unnest(self.size), "doc_id long, shingle long").groupBy("shingle")
@@ -248,23 +253,20 @@ class _Join:
         members = (large.drop("pivot").join(counts, "doc_id", "left").fillna(0, ["unshared"])
                    .join(self.sketches.select("doc_id", "n_shingles"), "doc_id"))
         pivots = members.groupBy("node").agg(F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("pivot"))
-        return materialize(members.join(pivots, "node"), "large-nodes")
+        shareable = F.col("n_shingles") - F.col("unshared")
+        most = F.floor((100 + self.percent) * shareable / self.percent) - F.col("n_shingles")
+        return materialize(members.join(pivots, "node").withColumn("most", most), "large-nodes")
 
     def outside_main_group(self, large: DataFrame) -> DataFrame:
-        """For nodes that stay large: members outside the node's largest component, each compared with those others that can be
-        similar enough.
-
-        The intersection of sets a and b is at most |a| less the unshared of a, and the union at least |a| and the unshared of b.
-        So b may have only so many; members are looked up by the number's bit length.
+        """For nodes that stay large: members outside the node's largest component, each compared with those others whose sizes
+        and limits allow the similarity.
         """
         counts = large.groupBy("node", "component").agg(F.count("*").alias("n"))
         main = counts.groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
-        most = F.floor(100 * (F.col("n_shingles") - F.col("unshared")) / self.percent) - F.col("n_shingles")
-        outside = (large.join(main, "node").where("component != main")
-                   .select("node", F.col("doc_id").alias("a"), F.col("component").alias("own"), most.alias("most")).where("most >= 0")
-                   .withColumn("bits", F.explode(F.sequence(F.lit(1), F.length(F.bin("most"))))))
-        others = large.select("node", F.col("doc_id").alias("b"), "component", "unshared", F.length(F.bin("unshared")).alias("bits"))
-        pairs = outside.join(others, ["node", "bits"]).where("component != own and unshared <= most")
+        outside = large.join(main, "node").where("component != main")
+        a, b = (side.select("node", F.col("doc_id").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("component", "n_shingles", "most")))
+                for c, side in (("a", outside), ("b", large)))
+        pairs = a.join(b, "node").where("component_a != component_b and n_shingles_a <= most_b and n_shingles_b <= most_a")
         return self.similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

@@ -61,6 +61,20 @@ def test_near_duplicates(texts, documents):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, size, percent)
 
 
+def test_a_large_group_of_near_copies(spark):
+    """Made-up copies of one text with up to nine words changed: some are linked, some only look alike."""
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(900)}" for _ in range(150)]
+    texts = {}
+    for i in range(240):
+        own = list(base)
+        for at in draw.sample(range(150), draw.randrange(10)):
+            own[at] = f"w{draw.randrange(900)}"
+        texts[i] = " ".join(own)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 3, 85)
+
+
 def test_archives_and_salvage(spark, tmp_path):
     pages = [(1, "http://a.b/ c", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "é" * 60), (5, "u", "short"), (6, "u", "short")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
