@@ -5,10 +5,10 @@ a node selects a position of the sketch, and documents with the same value there
 repeated so that a pair at the threshold meets in at least one. Candidates pass a comparison of sketches and are then
 confirmed on the full sets.
 
-Groups of near copies would never get small by branching, so every member of a node is first compared with one of them;
-only nodes whose members are still in different components are compared exhaustively, or branched again if large. In nodes
-that stay large, shingles that a single member has bound its similarity with any other, and only pairs within the bound are
-compared.
+Every member of a node is first compared with one of them, which links groups of near copies. Of nodes whose members are still
+in different components, small ones are compared exhaustively. Members of large ones meet by their rarest shingles instead: in
+any fixed order of shingles, two similar sets share one near the start of both, and rare ones first keep these meetings few.
+This loses no pair that shares a large node.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, mixed, shin
 from examforge.sources.sinks import materialize
 
 _WIDTH = 64
-_FIRST_LEVELS, _LEVELS, _MOST_LEVELS = 2, 2, 10
+_LEVELS = 2
 _SMALL = 48
 _MOST_BROADCAST = 4_000_000
+_BUCKET_BITS, _PARTS = 20, 256
 _SLACK = 0.2
 """Sketches may underrate a similarity by this much: 4.5 standard deviations at 0.85."""
 
@@ -73,8 +74,8 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, _WIDTH)
 
 
-def _descend(nodes: np.ndarray, sketches: np.ndarray, levels: int) -> np.ndarray:
-    for _ in range(levels):
+def _descend(nodes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    for _ in range(_LEVELS):
         chosen = mixed(nodes) % np.uint64(_WIDTH)
         value = sketches[np.arange(len(nodes)), chosen.astype(np.int64)].astype(np.uint64)
         nodes = mixed(nodes + (value << np.uint64(8)) + chosen + np.uint64(1))
@@ -82,24 +83,17 @@ def _descend(nodes: np.ndarray, sketches: np.ndarray, levels: int) -> np.ndarray
 
 
 def _plant(trees: int) -> Arrow:
-    """The node of each document in every tree after the first levels."""
+    """The node of each document in every tree."""
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = _sketches(batch.column("sketch"))
             for tree in range(trees):
                 root = np.full(len(sketches), mixed(np.array([tree + 1], np.uint64))[0])
-                yield pa.RecordBatch.from_arrays([pa.array(_descend(root, sketches, _FIRST_LEVELS).view(np.int64)), batch.column("doc_id")],
+                yield pa.RecordBatch.from_arrays([pa.array(_descend(root, sketches).view(np.int64)), batch.column("doc_id")],
                                                  names=["node", "doc_id"])
     return plant
 
 
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = batch.column("node").to_numpy().view(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(_descend(nodes, _sketches(batch.column("sketch")), _LEVELS).view(np.int64)),
-                                          batch.column("doc_id")], names=["node", "doc_id"])
-
-
 def _alike(least: float) -> Arrow:
     """Pairs whose sketches agree in enough places."""
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +140,50 @@ def _sets(size: int) -> Arrow:
     return collect
 
 
-def _unnest(size: int) -> Arrow:
-    """A row for every shingle of a document."""
-    def unnest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(sets: np.ndarray) -> np.ndarray:
+    return (sets >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
+def _count(size: int) -> Arrow:
+    """How many sets have a shingle in each bucket of hashes, as the filled buckets of every part."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << _BUCKET_BITS, np.int64)
         for batch in bounded(batches, "text"):
-            sets = shingle_sets(batch.column("text"), size)
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_pydict({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)} if sets else
-                                             {"doc_id": ids.astype(np.int64), "shingle": np.zeros(0, np.int64)})
-    return unnest
+            for own in shingle_sets(batch.column("text"), size):
+                np.add.at(totals, _buckets(own), 1)
+        filled = [np.flatnonzero(part) for part in totals.reshape(_PARTS, -1)]
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(range(_PARTS), pa.int32()), "buckets": pa.array([at.astype(np.uint16).tobytes() for at in filled], pa.binary()),
+            "counts": pa.array([part[at].tobytes() for part, at in zip(totals.reshape(_PARTS, -1), filled)], pa.binary())})
+    return count
+
+
+def _total(table: pa.Table) -> pa.Table:
+    totals = np.zeros((1 << _BUCKET_BITS) // _PARTS, np.int64)
+    for buckets, counts in zip(table.column("buckets").to_pylist(), table.column("counts").to_pylist()):
+        totals[np.frombuffer(buckets, np.uint16)] += np.frombuffer(counts, np.int64)
+    return pa.table({"part": table.column("part")[:1], "counts": pa.array([totals.tobytes()], pa.binary())})
+
+
+def _rarest(size: int, percent: int, frequencies) -> Arrow:
+    """Per document: how common its shingles are, and those among which it meets every similar set, rarest first.
+
+    A set that shares a shingle, but none before it, intersects at most in the rest. ``most`` is the greatest size of such a set
+    that can be similar enough.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            common, nodes, most = [], [], []
+            for own in shingle_sets(batch.column("text"), size):
+                often = frequencies.value[_buckets(own)]
+                limits = (100 + percent) * np.arange(len(own), 0, -1) // percent - len(own)
+                limits = limits[100 * limits >= percent * len(own)]
+                common.append(float(np.log(np.maximum(often, 1)).mean()) if len(own) else 0.0)
+                nodes.append(own[np.lexsort((own, often))[:len(limits)]].view(np.int64))
+                most.append(limits)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "common": pa.array(common, pa.float64()),
+                                              "node": pa.array(nodes, pa.list_(pa.int64())), "most": pa.array(most, pa.list_(pa.int64()))})
+    return rarest
 
 
 def _confirm(percent: int) -> Arrow:
@@ -210,56 +239,40 @@ class _Join:
     def links(self, trees: int) -> DataFrame:
         members = self.shared(self.sketches.mapInArrow(_plant(trees), "node long, doc_id long"))
         links = self.confirmed(self.with_pivot(members))
-        groups = components(links)
-        candidates = []
-        for level in range(_FIRST_LEVELS, _MOST_LEVELS + 1, _LEVELS):
-            own = (members.join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")))
-            mixed_nodes = own.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            own = materialize(own.join(mixed_nodes, "node", "left_semi"), "mixed-nodes")
-            small = own.where(F.col("members") <= _SMALL).join(self.sketches.select("doc_id", "sketch"), "doc_id")
-            candidates.append(small.select("node", "doc_id", "component", "sketch").repartition("node").sortWithinPartitions("node")
-                              .mapInArrow(_exhaustive(self.least), "a long, b long"))
-            large = own.where(F.col("members") > _SMALL)
-            if large.isEmpty():
-                break
-            if level == _FIRST_LEVELS:  # here, members still meet the pivot with the probability that all pairs have
-                large = self.with_limits(large)
-                links = links.union(self.confirmed(self.with_pivot(large)))
-                groups = components(links)
-                limits = large.select("doc_id", "n_shingles", "most").distinct()
-                large = large.where(100 * F.col("most") >= self.percent * F.col("n_shingles"))
-            if level + _LEVELS > _MOST_LEVELS:
-                candidates.append(self.outside_main_group(large.join(limits, "doc_id")))
-                break
-            deeper = large.select("node", "doc_id").join(self.sketches.select("doc_id", "sketch"), "doc_id")
-            members = self.shared(deeper.select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long"))
-        rest = candidates[0]
-        for more in candidates[1:]:
-            rest = rest.union(more)
+        own = self.with_component(members, links)
+        mixed_nodes = own.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        own = materialize(own.join(mixed_nodes, "node", "left_semi"), "mixed-nodes")
+        small = own.where(F.col("members") <= _SMALL).join(self.sketches.select("doc_id", "sketch"), "doc_id")
+        rest = (small.select("node", "doc_id", "component", "sketch").repartition("node").sortWithinPartitions("node")
+                .mapInArrow(_exhaustive(self.least), "a long, b long"))
+        large = own.where(F.col("members") > _SMALL).select("node", "doc_id")
+        if not large.isEmpty():
+            rarest = self.rarest(large)
+            common = large.join(rarest.select("doc_id", "common"), "doc_id")  # the most common one is similar to most others
+            pivots = common.groupBy("node").agg(F.max(F.struct("common", "doc_id"))["doc_id"].alias("pivot"))
+            links = links.union(self.confirmed(self.with_pivot(large.join(pivots, "node"))))
+            meetings = rarest.select("doc_id", F.inline(F.arrays_zip("node", "most"))).join(
+                self.sketches.select("doc_id", "n_shingles"), "doc_id")
+            rest = rest.union(self.outside_main_group(materialize(self.with_component(meetings, links), "rare-shingles")))
         return links.union(self.confirmed(rest))
 
-    def with_limits(self, large: DataFrame) -> DataFrame:
-        """Members of large nodes with the size of their sets and the greatest size, ``most``, of a set similar enough.
+    def with_component(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        return (members.join(components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
 
-        Shingles that no other member of any large node has are unshared. An intersection is at most a set's size less these, and
-        the union is both sizes less the intersection. The member with the fewest unshared shingles becomes its node's pivot,
-        since others are the most similar to it.
-        """
-        ids = materialize(large.select("doc_id").distinct(), "large-node-ids")
-        single = (self.texts(ids).mapInArrow(_unnest(self.size), "doc_id long, shingle long").groupBy("shingle")
-                  .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1"))
-        counts = single.groupBy("doc_id").agg(F.count("*").alias("unshared"))
-        members = (large.drop("pivot").join(counts, "doc_id", "left").fillna(0, ["unshared"])
-                   .join(self.sketches.select("doc_id", "n_shingles"), "doc_id"))
-        pivots = members.groupBy("node").agg(F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("pivot"))
-        shareable = F.col("n_shingles") - F.col("unshared")
-        most = F.floor((100 + self.percent) * shareable / self.percent) - F.col("n_shingles")
-        return materialize(members.join(pivots, "node").withColumn("most", most), "large-nodes")
+    def rarest(self, large: DataFrame) -> DataFrame:
+        """The rarest shingles of the members of large nodes; shingles are ordered by how many members have one of their bucket."""
+        texts = self.texts(materialize(large.select("doc_id").distinct(), "large-node-ids"))
+        parts = (texts.mapInArrow(_count(self.size), "part int, buckets binary, counts binary").groupBy("part")
+                 .applyInArrow(_total, "part int, counts binary").collect())
+        frequencies = np.concatenate([np.frombuffer(row.counts, np.int64) for row in sorted(parts)])
+        shared = large.sparkSession.sparkContext.broadcast(frequencies)
+        return materialize(texts.mapInArrow(_rarest(self.size, self.percent, shared),
+                                            "doc_id long, common double, node array<long>, most array<long>"), "rarest-shingles")
 
     def outside_main_group(self, large: DataFrame) -> DataFrame:
-        """For nodes that stay large: members outside the node's largest component, each compared with those others whose sizes
-        and limits allow the similarity.
+        """Members outside their node's largest component, each compared with those others whose sizes and limits allow the
+        similarity.
         """
         counts = large.groupBy("node", "component").agg(F.count("*").alias("n"))
         main = counts.groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
@@ -278,7 +291,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, t
     between white space, without ASCII case; a text of fewer words is one shingle. Null, empty and blank texts have none and
     are linked with nothing. Rows that repeat a ``doc_id`` are answered each. Other columns aren't used.
 
-    A pair at the threshold shares one of ``trees`` nodes at the first levels with probability 1 - (1 - similarity^2)^trees:
+    A pair at the threshold shares one of ``trees`` nodes with probability 1 - (1 - similarity^2)^trees:
     at 0.8, all but 5 in a million for 12 trees.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")

@@ -75,6 +75,22 @@ def test_a_large_group_of_near_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.near_duplicates(texts, 3, 85)
 
 
+def test_near_copies_among_texts_with_common_boilerplate(spark):
+    """Made-up texts that share four fifths of their words; each has one near copy, barely similar enough."""
+    draw = random.Random(11)
+    base, texts = [f"w{draw.randrange(900)}" for _ in range(196)], {}
+    for i in range(0, 400, 2):
+        own = [*base, *(f"v{draw.randrange(10**6)}" for _ in range(44))]
+        texts[i] = " ".join(own)
+        for at in range(200, 233, 8):
+            own[at] = "changed"
+        texts[i + 1] = " ".join(own)
+    want = plain.near_duplicates(texts, 5, 80)
+    assert len({group for _, group in want.values()}) == 200
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+
+
 def test_archives_and_salvage(spark, tmp_path):
     pages = [(1, "http://a.b/ c", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "é" * 60), (5, "u", "short"), (6, "u", "short")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
