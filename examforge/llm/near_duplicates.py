@@ -289,19 +289,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, t
     Two documents are linked if the intersection of their sets of ``shingle`` consecutive words is at least ``percent`` of
     the union. ``component_id`` is the least ``doc_id`` that links lead to, and that document is ``kept``. Words stand
     between white space, without ASCII case; a text of fewer words is one shingle. Null, empty and blank texts have none and
-    are linked with nothing. Rows that repeat a ``doc_id`` are answered each. Other columns aren't used.
+    are linked with nothing. Rows that repeat a ``doc_id`` are answered each. Rows without a ``doc_id`` are linked with nothing, have
+    no ``component_id`` and are ``kept``. Other columns aren't used.
 
     A pair at the threshold shares one of ``trees`` nodes with probability 1 - (1 - similarity^2)^trees:
     at 0.8, all but 5 in a million for 12 trees.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, key1 long, key2 long, sketch binary"
     sketched = materialize(documents.mapInArrow(_sketch(shingle), schema), "sketches")
-    classes = materialize(sketched.where("n_shingles > 0").groupBy("key1", "key2").agg(
+    classes = materialize(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("key1", "key2").agg(
         F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("least")).select("key1", "key2", "least.*"), "classes")
     links = _Join(documents, classes.select("doc_id", "n_shingles", "sketch"), shingle, percent).links(trees)
     named = classes.drop("sketch", "n_shingles").join(components(links).withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "key1", "key2", F.coalesce("component", "doc_id").alias("component"))
-    own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return (sketched.drop("sketch").join(named, ["key1", "key2"], "left")
-            .select("doc_id", "n_shingles", own.alias("component_id")).withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", own.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

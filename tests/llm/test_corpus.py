@@ -9,9 +9,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from examforge.llm import host_rules, language, language_model, near_duplicates, passages, quality, secrets, segmentations, token_counts, warc
 from tests.llm import plain
 
@@ -91,6 +93,16 @@ def test_near_copies_among_texts_with_common_boilerplate(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
 
 
+def test_near_duplicates_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, [
+        Row(doc_id=1, n_shingles=2, component_id=1, kept=True), Row(doc_id=2, n_shingles=2, component_id=1, kept=False),
+        Row(doc_id=None, n_shingles=2, component_id=None, kept=True), Row(doc_id=None, n_shingles=0, component_id=None, kept=True)]))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in left) == ["1", "None", "None"]
+
+
 def test_archives_and_salvage(spark, tmp_path):
     pages = [(1, "http://a.b/ c", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", "é" * 60), (5, "u", "short"), (6, "u", "short")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
