@@ -3,6 +3,9 @@
 A context predicts the bytes seen after it and keeps a share, by the number of different ones, for an escape to the next
 shorter context; there, bytes that the longer context has seen are excluded. Texts begin in, and end with, the byte 255,
 which UTF-8 never uses.
+
+The trie holds contexts of up to two bytes. Longer ones grow in number with the corpus, so their counts stay distributed
+and refine the trie's probabilities (see ``refined``).
 """
 
 from __future__ import annotations
@@ -15,27 +18,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examforge.llm.words import bounded, utf8
+from examforge.llm.words import bounded, mixed, utf8
 
-_ORDER = 3
+_ORDER = 2
+_LONGER = (3, 5)
+_LONGEST = _LONGER[-1]
 _END = 255
 _PART = 512
 
 
 def predictions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts and each text's end: three bytes of context and the byte as one number; row starts."""
+    """For every byte of the texts and each text's end: the longest context and the byte as one number; row starts."""
     data, offsets = utf8(column)
-    padded = np.full(len(data) + _ORDER * len(offsets), _END, np.uint32)
-    wanted = np.ones(len(padded) - _ORDER, bool)
+    padded = np.full(len(data) + _LONGEST * len(offsets), _END, np.uint8)
+    wanted = np.ones(len(padded) - _LONGEST, bool)
     for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
-        padded[start + _ORDER * (row + 1):end + _ORDER * (row + 1)] = data[start:end]
-    ends = offsets[1:] + _ORDER * np.arange(len(column))
-    wanted[ends + 1] = False
-    wanted[ends + 2] = False
-    codes = padded[:-3] << 24 | padded[1:-2] << 16 | padded[2:-1] << 8 | padded[3:]
+        padded[start + _LONGEST * (row + 1):end + _LONGEST * (row + 1)] = data[start:end]
+    ends = offsets[1:] + _LONGEST * np.arange(len(column))
+    for after in range(1, _LONGEST):
+        wanted[ends + after] = False
+    codes = np.zeros(len(wanted), np.uint64)
+    for k in range(_LONGEST + 1):
+        codes <<= np.uint64(8)
+        codes |= padded[k:k + len(wanted)]
     return codes[wanted], offsets + np.arange(len(offsets))
 
 
+def _short(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64((1 << 8 * (_ORDER + 1)) - 1)).astype(np.uint32)
+
+
+def context_keys(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each longer order, the context's hash with the predicted byte as its lowest one."""
+    for order in _LONGER:
+        context = codes >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
+        yield mixed(context | np.uint64(order << 56)) & ~np.uint64(0xFF) | codes & np.uint64(0xFF)
+
+
+def context_totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted distinct keys, how often their context is followed by any byte, and by how many different ones."""
+    contexts = keys >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])[:len(keys)])
+    if not len(first):
+        return counts, counts
+    sizes = np.diff(np.append(first, len(keys)))
+    return tuple(np.repeat(np.add.reduceat(x, first), sizes) for x in (counts, (counts > 0).astype(np.int64)))
+
+
+def refined(logs: np.ndarray, codes: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray,
+            different: np.ndarray) -> np.ndarray:
+    """The trie's log10 probabilities mixed with those of longer contexts, whose counts are given for sorted ``keys``.
+
+    A context's share for the shorter one is the number of different bytes seen after it.
+    """
+    chance = 10.0 ** logs
+    for wanted in context_keys(codes):
+        at = np.searchsorted(keys, wanted)
+        share, total = different[at], totals[at]
+        chance = np.where(total > 0, (counts[at] + share * chance) / np.maximum(total + share, 1), chance)
+    return np.log10(chance)
+
+
 def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(codes)
     codes, counts = codes[order], counts[order]
@@ -46,7 +89,7 @@ def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for batch in bounded(batches, "text"):
-        new = np.unique(predictions(batch.column("text"))[0], return_counts=True)
+        new = np.unique(_short(predictions(batch.column("text"))[0]), return_counts=True)
         codes, counts = _merged(np.concatenate([codes, new[0]]), np.concatenate([counts, new[1]]))
         if len(codes) > 1 << 20:
             yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts})
@@ -55,17 +98,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class ByteTrie:
-    """Counts of bytes after contexts of two and three bytes, and the probabilities that follow from them."""
+    """Counts of bytes after contexts of two bytes, and the probabilities that follow from them."""
 
-    def __init__(self, pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray]):
-        self.pairs, self.triples = pairs, triples
+    def __init__(self, pairs: tuple[np.ndarray, np.ndarray]):
+        self.pairs = pairs
 
     @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each three bytes the number of the longest known context; per context, log10 of all bytes' probabilities."""
+        """For each two bytes the number of the longest known context; per context, log10 of all bytes' probabilities."""
         codes, counts = self.pairs
-        levels = [_merged(codes & 0xFF, counts), _merged(codes & 0xFFFF, counts), self.pairs, self.triples]
-        number = np.zeros(1 << 24, np.int32)
+        levels = [_merged(codes & 0xFF, counts), _merged(codes & 0xFFFF, counts), self.pairs]
+        number = np.zeros(1 << 8 * _ORDER, np.int32)
         logs, parent, above = [], np.zeros(1, np.int64), None
         known = np.zeros(0, np.int64)
         for order, (codes, counts) in enumerate(levels):
@@ -107,32 +150,15 @@ class ByteTrie:
             above, known = (rest, own), contexts
         return number, np.concatenate(logs).reshape(-1)
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """log10 of the probability of each text."""
-        codes, first = predictions(column)
+    def logs(self, codes: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each prediction."""
+        codes = _short(codes)
         number, logs = self.table
-        sums = np.concatenate([[0.0], np.cumsum(logs[(number[codes >> 8].astype(np.int64) << 8) + (codes & 0xFF)], dtype=np.float64)])
-        return sums[first[1:]] - sums[first[:-1]]
-
+        return logs[(number[codes >> 8].astype(np.int64) << 8) + (codes & 0xFF)].astype(np.float64)
 
-def fit_trie(texts: DataFrame, most_contexts: int = 40_000) -> ByteTrie:
-    """Count the bytes after each context over all of ``text`` (null: empty).
 
-    Every context of up to two bytes is kept, and of those of three bytes the ``most_contexts`` most frequent, which
-    bounds the trie; rarer ones are predicted by their last two bytes.
-    """
-    counts = texts.select("text").mapInArrow(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    context = F.shiftright("code", 8)
-    grouped = counts.groupBy(context.alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("own"))  # at most 256 a context
-    grouped = grouped.persist()
-    kept = grouped.orderBy(F.desc("total"), "context").limit(most_contexts)
-    pairs = (grouped.select(F.inline("own")).groupBy(F.col("code").bitwiseAND(F.lit(0xFFFFFF)).alias("code"))
-             .agg(F.sum("n").alias("n")))
-    levels = []
-    for level in (pairs, kept.select(F.inline("own"))):
-        table = level.toArrow()
-        codes, order = table.column("code").to_numpy(), np.argsort(table.column("code").to_numpy())
-        levels.append((codes[order], table.column("n").to_numpy()[order]))
-    grouped.unpersist()
-    return ByteTrie(*levels)
+def fit_trie(texts: DataFrame) -> ByteTrie:
+    """Count the bytes after each context of up to two bytes over all of ``text`` (null: empty)."""
+    table = (texts.select("text").mapInArrow(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+             .orderBy("code").toArrow())
+    return ByteTrie((table.column("code").to_numpy(), table.column("n").to_numpy()))

@@ -1,7 +1,7 @@
-"""Language-model scores of documents: a byte trie learned from the corpus, beside a smoothed word model.
+"""Language-model scores of documents: a model of bytes learned from the corpus, beside a smoothed word model.
 
-Word counts cover the whole corpus and are never gathered in one place. Documents are packed into blocks; each block asks
-for the counts of its distinct words, hashed into buckets that sum over all blocks, and gets them back.
+Counts of words and of bytes after longer contexts cover the whole corpus and are never gathered in one place. Documents are
+packed into blocks; each block asks for the counts of its own, hashed into buckets that sum over all blocks, and gets them back.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examforge.llm.byte_trie import ByteTrie, fit_trie
+from examforge.llm.byte_trie import ByteTrie, context_keys, context_totals, fit_trie, predictions, refined
 from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, row_of_each
 from examforge.sources.sinks import materialize
 
 _END_WORD = np.uint64(1)
-BLOCKS = ("block string, doc_ids array<long>, trained array<boolean>, score array<double>, first binary, tokens binary, "
-          "hashes binary, counts binary")
+BLOCKS = ("block string, doc_ids array<long>, trained array<boolean>, texts array<string>, first binary, tokens binary, "
+          "hashes binary, counts binary, codes binary, code_counts binary")
 _ARROW = pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())),
-                    ("score", pa.list_(pa.float64())), ("first", pa.binary()), ("tokens", pa.binary()),
-                    ("hashes", pa.binary()), ("counts", pa.binary())])
+                    ("texts", pa.list_(pa.string())), ("first", pa.binary()), ("tokens", pa.binary()),
+                    ("hashes", pa.binary()), ("counts", pa.binary()), ("codes", pa.binary()), ("code_counts", pa.binary())])
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -35,26 +35,78 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
-def _blocks(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack documents: their tokens as numbers of distinct words, and how often training texts hold each word."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            words, first = hash_words(batch.column("text"), BETWEEN_SPACES)
-            ends = np.full(batch.num_rows, _END_WORD)
-            tokens = np.insert(words, first[1:], ends)
-            first = first + np.arange(len(first))
-            trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(bool)
-            hashes, number, often = np.unique(tokens, return_inverse=True, return_counts=True)
-            order = np.argsort(-often, kind="stable")
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            number = rank[number]
-            counts = np.bincount(number[trained[row_of_each(first)]], minlength=len(hashes))
-            yield pa.RecordBatch.from_pylist([{
-                "block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(),
-                "score": shared.value.score(batch.column("text")).tolist(), "first": _packed(first),
-                "tokens": _packed(number), "hashes": hashes[order].tobytes(), "counts": _packed(counts)}], _ARROW)
-    return pack
+def _spaced(values: np.ndarray) -> bytes:
+    """Sorted numbers as differences, all lowest bytes first, so that files compress the high ones."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _summed(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1), dtype=np.uint64)
+
+
+def _contexts(column: pa.Array, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct longest contexts with their next byte, sorted, and how often training texts hold each."""
+    codes, first = predictions(column)
+    codes, number = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(number, weights=np.repeat(trained, np.diff(first)), minlength=len(codes))
+
+
+def _distinct_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all longer contexts, and which one each code has at every order."""
+    return np.unique(np.concatenate(list(context_keys(codes))), return_inverse=True)
+
+
+def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket of sorted keys starts; a context's keys share a bucket."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _ask_contexts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per block and bucket with the block's contexts in it."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, codes, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "codes", "code_counts"))):
+                (keys, number), counts = _distinct_keys(_summed(codes)), _unpacked(counts)
+                counts = np.bincount(number, weights=np.tile(counts, len(number) // max(len(counts), 1)), minlength=len(keys))
+                edges = _edges(keys, buckets)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(range(buckets), pa.int32()), "block": [block] * buckets,
+                    "keys": pa.array([_spaced(keys[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+                    "counts": pa.array([_packed(counts[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
+    return ask
+
+
+def _answer_contexts(table: pa.Table) -> pa.Table:
+    """Sum the counts of a bucket's contexts over all blocks and give each block those of its own, as floats that can't overflow."""
+    parts = [_summed(x) for x in table.column("keys").to_pylist()]
+    keys, number = np.unique(np.concatenate(parts), return_inverse=True)
+    counts = np.bincount(number, weights=np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()]), minlength=len(keys))
+    edges = np.cumsum([0, *map(len, parts)])
+    found = dict(zip(("counts", "totals", "different"), (counts, *context_totals(keys, counts))))
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket")} | {
+        name: pa.array([_packed(x[number[a:b]].astype(np.float32).view(np.uint32)) for a, b in zip(edges, edges[1:])], pa.binary()) for name, x in found.items()})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack documents: their tokens as numbers of distinct words, and how often training texts hold each word and context."""
+    for batch in bounded(batches, "text"):
+        words, first = hash_words(batch.column("text"), BETWEEN_SPACES)
+        ends = np.full(batch.num_rows, _END_WORD)
+        tokens = np.insert(words, first[1:], ends)
+        first = first + np.arange(len(first))
+        trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(bool)
+        hashes, number, often = np.unique(tokens, return_inverse=True, return_counts=True)
+        order = np.argsort(-often, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        number = rank[number]
+        counts = np.bincount(number[trained[row_of_each(first)]], minlength=len(hashes))
+        codes, code_counts = _contexts(batch.column("text"), trained)
+        yield pa.RecordBatch.from_pylist([{
+            "block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(),
+            "texts": batch.column("text").to_pylist(), "first": _packed(first),
+            "tokens": _packed(number), "hashes": hashes[order].tobytes(), "counts": _packed(counts),
+            "codes": _spaced(codes), "code_counts": _packed(code_counts)}], _ARROW)
 
 
 def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -88,8 +140,17 @@ def _answer(table: pa.Table) -> pa.Table:
         "different": pa.array([int((totals > 0).sum()) if i == 0 else 0 for i in range(len(parts))], pa.int64())})
 
 
-def _score(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents of blocks with the counts of their words."""
+def _score(buckets: int, model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents of blocks with the counts of their words and contexts."""
+    def log_chances(row: dict) -> np.ndarray:
+        answers = sorted(row["contexts"], key=lambda answer: answer["bucket"])
+        found = [np.concatenate([_unpacked(answer[c]) for answer in answers]).view(np.float32) for c in ("counts", "totals", "different")]
+        (keys, _), scores = _distinct_keys(_summed(row["codes"])), []
+        for part in bounded([pa.RecordBatch.from_pydict({"text": pa.array(row["texts"], pa.string())})], "text", 1 << 20):
+            codes, first = predictions(part.column("text"))
+            scores.append(np.add.reduceat(refined(model.value.logs(codes), codes, keys, *found), first[:-1]))
+        return np.concatenate(scores)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -101,14 +162,15 @@ def _score(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "trained": pa.array(row["trained"], pa.bool_()),
                     "n_tokens": np.diff(first), "n_known": np.add.reduceat(own > 0, first[:-1], dtype=np.int64),
-                    "logs": np.add.reduceat(np.log10(own + 1), first[:-1]), "score": pa.array(row["score"], pa.float64())})
+                    "logs": np.add.reduceat(np.log10(own + 1), first[:-1]), "score": log_chances(row)})
     return score
 
 
 def score_texts(documents: DataFrame, model: ByteTrie | None = None, buckets: int | None = None) -> DataFrame:
     """Score every ``text`` of ``documents`` (``doc_id``, ``text``, ``trained``) by what texts with ``trained`` hold.
 
-    ``score`` is the byte trie's log10 probability of the text, of the given ``model`` or one fitted here.
+    ``score`` is the log10 probability of the text's bytes, each predicted by up to five before it. All contexts of training texts
+    count; those of up to two bytes come from the given ``model`` or one fitted here.
     ``base_score`` is that of a word model with add-one smoothing; its tokens are the words between white space, without
     ASCII case, and an end. ``n_known`` counts tokens that training texts hold, ``train_tokens`` all their tokens. A null
     or empty text has one token, its end; a null in ``trained`` means no; repeated rows are counted and scored each; other
@@ -118,14 +180,18 @@ def score_texts(documents: DataFrame, model: ByteTrie | None = None, buckets: in
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("trained", F.lit(False)).alias("trained"))
     model = spark.sparkContext.broadcast(model or fit_trie(texts.where("trained")))
-    blocks = materialize(texts.mapInArrow(_blocks(model), BLOCKS), "text-blocks")
+    blocks = materialize(texts.mapInArrow(_blocks, BLOCKS), "text-blocks")
     asked = blocks.select("block", "hashes", "counts").mapInArrow(_ask(buckets), "bucket int, block string, hashes binary, counts binary")
     answers = materialize(asked.groupBy("bucket").applyInArrow(
         _answer, "block string, bucket int, totals binary, n long, different long"), "word-counts")
     size = answers.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("different"), F.lit(0)).alias("v")).first()
     own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))  # one a bucket
-    scored = (blocks.drop("counts").join(own, "block").mapInArrow(
-        _score(buckets), "doc_id long, trained boolean, n_tokens long, n_known long, logs double, score double"))
+    contexts = (blocks.select("block", "codes", "code_counts")
+                .mapInArrow(_ask_contexts(buckets), "bucket int, block string, keys binary, counts binary").groupBy("bucket")
+                .applyInArrow(_answer_contexts, "block string, bucket int, counts binary, totals binary, different binary")
+                .groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "totals", "different")).alias("contexts")))
+    scored = (blocks.drop("counts", "code_counts").join(own, "block").join(contexts, "block").mapInArrow(
+        _score(buckets, model), "doc_id long, trained boolean, n_tokens long, n_known long, logs double, score double"))
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(size["n"] + size["v"] + 1)))
     return scored.select("doc_id", "trained", "n_tokens", "n_known", F.lit(size["n"]).cast("long").alias("train_tokens"),
                          base.alias("base_score"), "score")

@@ -193,3 +193,11 @@ def test_language_model(texts, documents):
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][:3] and r.base_score == pytest.approx(want[r.doc_id][3])
         assert r.score <= 0
     assert len(rows) == len(texts)
+
+
+def test_language_model_learns_longer_contexts(spark):
+    """Made-up text in which the byte after "abc" follows from the fifth byte before it."""
+    draw = random.Random(4)
+    rows = [(i, "".join(draw.choice(("1-abcx", "2-abcy")) for _ in range(200)), i > 0) for i in range(30)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, trained boolean")).where("doc_id = 0").first()
+    assert -scored.score / np.log10(2) < 1.2 * 200  # a bit for each choice, and little else
