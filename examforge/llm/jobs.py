@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examforge.llm.byte_pairs import byte_level_ranks, decode_ids, encode_texts, read_ranks
 from examforge.llm.host_rules import judge_documents
 from examforge.llm.language import fit_languages, page_languages
 from examforge.llm.language_model import score_texts
 from examforge.llm.near_duplicates import near_duplicates
 from examforge.llm.passages import benchmark_passages
 from examforge.llm.quality import Neighbours, fit_neighbours, score_quality
+from examforge.llm.search import index_documents, search
 from examforge.llm.secrets import find_secrets
 from examforge.llm.segmentations import sample_segmentations
 from examforge.llm.token_counts import count_tokens
+from examforge.llm.token_links import link_tokens
 from examforge.llm.warc import read_archives, with_revisits, write_archives
 from examforge.session import new_output_folder
 from examforge.sources.tables import table_path
@@ -133,3 +136,33 @@ def sampled_segmentations(spark: SparkSession, root: str, model: str | None = No
     """
     with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return sample_segmentations(read(spark, root, "documents"), file.read())
+
+
+def round_trips(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE tokens and of the bytes that they decode to.
+
+    ``vocabulary`` is a ``.tiktoken`` file, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = decode_ids(encode_texts(read(spark, root, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def linked_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document, and how common their links are.
+
+    ``folder`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default it is the one that TOKENIZER_DIR names.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with (open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as first,
+          open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second):
+        found = link_tokens(read(spark, root, "documents"), byte_level_ranks(first.read()), second.read())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        groups.alias("groups_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(index_documents(read(spark, root, "documents")), read(spark, root, "benchmark"))
