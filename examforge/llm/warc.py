@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000)
     record = F.concat(
         F.lit("WARC/1.1\r\n"), field("WARC-Type", F.when(repeat, "revisit").otherwise("response")),
         field("WARC-Record-ID", urn("page_id")),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
         field("WARC-Refers-To", urn("refers_to")),
         F.when(repeat, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n")).otherwise(""),
@@ -156,7 +156,7 @@ def _read(keep_payload: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                               else hashlib.sha256(payload).hexdigest())
                     rows.append({"path": path.as_py(), "start": start, "end": end, "record_type": own.get("warc-type"),
                                  "record_id": own.get("warc-record-id"), "target_uri": own.get("warc-target-uri"),
-                                 "refers_to": own.get("warc-refers-to"), "payload_bytes": int(length) if length else None,
+                                 "refers_to": own.get("warc-refers-to"), "payload_bytes": None if length is None else int(length),
                                  "payload_digest": digest or None, "payload": payload if keep_payload else None})
                     size += len(payload or b"") * keep_payload
                     if size > 16 << 20 or len(rows) >= 10_000:
