@@ -26,6 +26,7 @@ from examforge.sources.tables import table_path
 LANGUAGES = ("de", "en", "es", "fr")
 GOOD_SCORE = 0.3
 MOST_TOKENS = 2048
+MOST_LABELLED = 4000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,10 +76,14 @@ def token_counts(spark: SparkSession, root: str, vocabulary: str | None = None)
 
 
 def quality_model(spark: SparkSession, root: str) -> Neighbours:
-    """Neighbours learned from labelled documents outside the held-out fifth."""
-    labels = read(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    """Neighbours learned from labelled documents outside the held-out fifth.
+
+    At most ``MOST_LABELLED`` labels are drawn, by a hash of the id, before any text is read, so that no other text moves.
+    """
+    labels = read(spark, root, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    drawn = labels.where(remainder(5) != 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
     documents = read(spark, root, "documents").select("doc_id", "text")
-    return fit_neighbours(documents.join(labels.where(remainder(5) != 0), "doc_id"))
+    return fit_neighbours(documents.join(F.broadcast(drawn), "doc_id"), MOST_LABELLED)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
