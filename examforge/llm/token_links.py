@@ -72,6 +72,15 @@ def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next ones, which packs better than whole numbers."""
+    return _packed(np.ascontiguousarray(ids.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).ravel())
+
+
+def _unpacked_ids(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(_unpacked(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _run(keys: np.ndarray, values: np.ndarray) -> bytes:
     return _packed(np.diff(keys, prepend=0), values)
 
@@ -129,7 +138,7 @@ def _encode(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             cuts = np.searchsorted(keys, np.arange((1 << _PART_BITS) + 1) << 2 * _ID_BITS - _PART_BITS)
             yield pa.RecordBatch.from_pylist([{
                 "block": number, "doc_id": batch.column("doc_id").to_pylist(), "n_a": counts[0].tolist(),
-                "n_b": counts[1].tolist(), "a": _packed(a), "b": _packed(b),
+                "n_b": counts[1].tolist(), "a": _packed_ids(a), "b": _packed_ids(b),
                 "runs": [{"part": part, "run": _run(keys[start:end], times[start:end])}
                          for part, (start, end) in enumerate(zip(cuts, cuts[1:])) if start < end],
             }], _BLOCK)
@@ -189,7 +198,7 @@ def _finish(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
         for batch in batches:
             for row in range(batch.num_rows):
                 block = {name: batch.column(name)[row] for name in batch.schema.names}
-                found = Alignment(*(_unpacked(block[side].as_py(), np.uint32) for side in "ab"), *sizes)
+                found = Alignment(*(_unpacked_ids(block[side].as_py()) for side in "ab"), *sizes)
                 replies = [_unpacked(reply["reply"].as_py()) for reply in block["replies"].values or ()]
                 _, place = np.unique(found.keys(), return_inverse=True)
                 answer = np.concatenate([np.zeros(0, np.int64), *replies])[place]
