@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examforge.functions.text import normalize_newlines
+
 MAX_UPLOAD_BYTES = 52_428_800   # 50 MiB; exactly this size is still accepted
 ACCEPTED_SUFFIX = ".pdf"
 UNSAFE_STEM = r"[^\p{L}\p{N}_-]"  # keep Unicode letters, digits, '_' and '-'
@@ -63,6 +65,27 @@ def rejected_slices(manifest: DataFrame) -> DataFrame:
     return manifest.dropDuplicates().withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def compiled_papers(pages: DataFrame, slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(documents, rejects) of compiled sources that hold whole papers, by the page range and paper of each slice.
+
+    Documents have the columns of ``markdown_documents``, with the slice as ``path``. A slice that starts below page 1 or
+    has no text is rejected, and so are all but the smallest slice_id of those that name one paper.
+    """
+    # The last page bounds a range, so a range that names far more pages than there are costs nothing.
+    texts = slice_texts(pages, slices.select("slice_id", "source_id", "start_page", "end_page"))
+    found = slices.dropDuplicates(["slice_id"]).join(texts.select("slice_id", "content"), "slice_id", "left")
+    reason = (F.when(F.col("start_page") < 1, F.lit("start_below_1"))
+              .when(F.coalesce("content", F.lit("")) == "", F.lit("no_text")))
+    found = found.withColumn("reason", reason)
+    first = found.where("reason is null").groupBy("academic_year", "code").agg(F.min("slice_id").alias("first_slice"))
+    found = found.join(first, ["academic_year", "code"], "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("slice_id") != F.col("first_slice"), F.lit("duplicate_paper"))))
+    docs = found.where("reason is null").select(
+        F.col("slice_id").alias("path"), F.lit(True).alias("readable"), normalize_newlines(F.col("content")).alias("text"),
+        "academic_year", "code")
+    return docs, found.where("reason is not null").select("slice_id", "academic_year", "code", "reason")
+
+
 def slice_coverage(pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per source: pages, pages in no / several valid ranges, slices, invalid and overrunning ranges."""
     distinct_pages = pages.select("source_id", "page_no").distinct()

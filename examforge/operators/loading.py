@@ -52,14 +52,18 @@ def register_papers(files: DataFrame, papers: DataFrame, fmt: ExamFormat = DEFAU
     existing_keys = papers.select("code", "academic_year").filter(F.col("academic_year").isNotNull())
     known = (named.join(existing_keys, ["code", "academic_year"], "left_semi")
              .select("path", "code", "academic_year", F.lit("already_registered").alias("reason")))
-    new_keys = (named.select("code", "academic_year").distinct()
-                .join(existing_keys, ["code", "academic_year"], "left_anti"))
-    added = integrity.assign_dense_ids(new_keys, ["academic_year", "code"], integrity.max_id(papers))
-    added = added.withColumn("total_questions", F.lit(fmt.default_total_questions).cast("int")).select(*PAPER_COLUMNS)
+    added = new_papers(named, papers, fmt)
     return PaperLoad(papers=papers.select(*PAPER_COLUMNS).unionByName(added), added=added,
                      rejects=unreadable.unionByName(unknown).unionByName(known))
 
 
+def new_papers(named: DataFrame, papers: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+    """A numbered paper row for each distinct (code, academic_year) that ``papers`` lacks, compared as exact strings."""
+    missing = named.select("code", "academic_year").distinct().join(papers, ["code", "academic_year"], "left_anti")
+    added = integrity.assign_dense_ids(missing, ["academic_year", "code"], integrity.max_id(papers))
+    return added.withColumn("total_questions", F.lit(fmt.default_total_questions).cast("int")).select(*PAPER_COLUMNS)
+
+
 def paper_keys(papers: DataFrame) -> DataFrame:
     return papers.select(F.col("id").alias("paper_id"), "academic_year", "code")
 
@@ -82,18 +86,27 @@ def candidate_questions(docs: DataFrame, keys: DataFrame, fmt: ExamFormat = DEFA
     return with_key.withColumn("violations", integrity.question_rules(with_key))
 
 
+def tree_keys(files: DataFrame) -> DataFrame:
+    """The answer keys of a file listing, one answer per (academic_year, code, question_number)."""
+    return answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(answer_key_files(files)))
+
+
 def screen_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
                      fmt: ExamFormat = DEFAULT_FORMAT) -> tuple[DataFrame, DataFrame]:
+    """``screen_documents`` for the documents and answer keys of a file listing."""
+    return screen_documents(markdown_documents(files), tree_keys(files), papers, questions, fmt)
+
+
+def screen_documents(docs: DataFrame, keys: DataFrame, papers: DataFrame, questions: DataFrame,
+                     fmt: ExamFormat = DEFAULT_FORMAT) -> tuple[DataFrame, DataFrame]:
     """(accepted candidate rows, rejects) of a question load, before ids are assigned.
 
-    A paper is rejected whole when its document yields no question, repeats a
-    number, reuses a number already in the bank, or has a row that breaks a
-    column rule.
+    ``docs`` has the columns of ``markdown_documents``. A paper is rejected whole
+    when its document yields no question, repeats a number, reuses a number
+    already in the bank, or has a row that breaks a column rule.
     """
-    docs = markdown_documents(files)
     registered = registered_documents(docs, papers)
     chosen = first_document_per_paper(registered)
-    keys = answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(answer_key_files(files)))
     # Candidates feed four branches (numbers, rules, empty papers, accepted rows):
     # write them once so the text extraction runs once.
     cands = materialize(candidate_questions(chosen, keys, fmt), "question-candidates")
@@ -137,12 +150,24 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
 
     New ids continue from the largest id in (paper_id, question_number) order.
     """
-    accepted, rejects = screen_questions(files, papers, questions, fmt)
+    return append_questions(*screen_questions(files, papers, questions, fmt), questions, fmt)
+
+
+def append_questions(accepted: DataFrame, rejects: DataFrame, questions: DataFrame,
+                     fmt: ExamFormat = DEFAULT_FORMAT) -> QuestionLoad:
+    """The bank with accepted candidate rows numbered and appended."""
     numbered = integrity.assign_dense_ids(
         accepted.select("paper_id", "question_number", "question_content", "options",
                         "image_urls", "correct_answer"),
         ["paper_id", "question_number"], integrity.max_id(questions))
-    added = numbered.select(
+    added = unsolved_rows(numbered, fmt)
+    return QuestionLoad(questions=questions.select(*QUESTION_COLUMNS).unionByName(added),
+                        added=added, rejects=rejects)
+
+
+def unsolved_rows(numbered: DataFrame, fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Extracted questions with an ``id`` as rows of the question table that wait for the solver."""
+    return numbered.select(
         "id", "paper_id", "question_number", "question_content",
         options_to_json(F.col("options")).alias("options"),
         "correct_answer",
@@ -153,16 +178,13 @@ def load_questions(files: DataFrame, papers: DataFrame, questions: DataFrame,
         F.lit(fmt.algebra).alias("category"),
         names_to_json(F.col("image_urls")).alias("image_urls"),
     )
-    return QuestionLoad(questions=questions.select(*QUESTION_COLUMNS).unionByName(added),
-                        added=added, rejects=rejects)
 
 
 def question_column_violations(files: DataFrame, papers: DataFrame,
                                fmt: ExamFormat = DEFAULT_FORMAT) -> DataFrame:
     """Candidate rows of every registered document that break a column rule."""
     docs = registered_documents(markdown_documents(files), papers)
-    keys = answer_keys.dedupe_answer_keys(answer_keys.answer_key_rows(answer_key_files(files)))
-    return (candidate_questions(docs, keys, fmt).filter(F.size("violations") > 0)
+    return (candidate_questions(docs, tree_keys(files), fmt).filter(F.size("violations") > 0)
             .select("path", "block_index", "question_number", "violations"))
 
 

@@ -159,7 +159,7 @@ def _latest(cols: list[str]) -> Column:
 
 def latest_usable_per(log: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the usable reply with the greatest (received_at, reply_id) and its fields (on ``parsed_log``)."""
-    cols = ["reply_id", "received_at", "model_id", "correct_answer", "answer_explanation",
+    cols = ["reply_id", "received_at", "requested_at", "model_id", "correct_answer", "answer_explanation",
             "difficulty_level", "stored_category"]
     cols = [c for c in cols if c in log.columns]
     latest = log.filter("usable").groupBy(*keys).agg(_latest(cols).alias("_l"))
@@ -193,6 +193,17 @@ def apply_updates(questions: DataFrame, latest: DataFrame, prompt: Column | None
     return df.withColumns(new).select(*questions.columns)
 
 
+def answer_provenance(latest: DataFrame, prompts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per question, the call whose answer the bank stores, and the prompt sent with exactly that call.
+
+    ``latest`` holds one reply per question_id (see ``latest_usable_per``), ``prompts`` one prompt per reply_id. The other
+    columns of ``latest`` stay, so that ``apply_updates`` can store the answers with their prompts.
+    """
+    known = questions.select(F.col("id").alias("question_id"))
+    sent = prompts.select("reply_id", F.col("prompt").alias("prompt_sent"))
+    return latest.join(known, "question_id", "left_semi").join(sent, "reply_id", "left")
+
+
 def latest_reply_per_question(replies: DataFrame) -> DataFrame:
     """The latest delivered attempt per (question_id, model_id), all columns unchanged."""
     cols = ["reply_id", "attempt", "requested_at", "received_at", "reply", "error"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examforge.operators import answer_keys, audits, integrity, loading
+from examforge.operators import answer_keys, audits, documents, entries, integrity, loading, refresh
 from examforge.session import new_output_folder
 from examforge.sources.documents import LOAD_GLOB, answer_key_files, scan_tree
 from examforge.sources.sinks import committed_or_build, write_new
@@ -75,6 +75,61 @@ def load_tree(spark: SparkSession, tree: str, root: str, out: str | None = None)
     return _load_bank(spark, scan_tree(spark, tree, LOAD_GLOB), root, out)
 
 
+def load_compiled_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load whole papers from the page texts of compiled sources: cut by page range, register, extract, attach keys, append.
+
+    Commits ``<out>/exam_papers`` (before any question is loaded), ``<out>/questions``, and ``<out>/rejected_slices`` and
+    ``<out>/question_rejects`` with the reason for each slice and paper that was left out. Returns the question table.
+    """
+    out = out or new_output_folder(spark, "load_compiled_sources")
+    docs, rejects = documents.compiled_papers(read_table(spark, root, "compiled_pages"), read_table(spark, root, "paper_slices"))
+    docs = committed_or_build(spark, out, "documents", lambda: docs)
+    committed_or_build(spark, out, "rejected_slices", lambda: rejects)
+    papers_in = read_or_empty(spark, root, "exam_papers")
+    questions_in = read_or_empty(spark, root, "questions")
+    papers = committed_or_build(spark, out, "exam_papers", lambda: papers_in.unionByName(loading.new_papers(docs, papers_in)))
+    keys = loading.tree_keys(read_table(spark, root, "exam_files"))
+
+    def load() -> DataFrame:
+        accepted, left_out = loading.screen_documents(docs, keys, papers, questions_in)
+        committed_or_build(spark, out, "question_rejects", lambda: left_out)
+        return loading.append_questions(accepted, left_out, questions_in).questions
+
+    return committed_or_build(spark, out, "questions", load)
+
+
+def refresh_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring stored questions up to date with corrected documents and answer keys; changed ones wait for the solver again.
+
+    Commits ``<out>/questions`` and ``<out>/refresh_rejects`` (documents that change nothing, with the reason); returns the
+    new question table. Running it on its own output changes nothing.
+    """
+    out = out or new_output_folder(spark, "refresh_exam_bank")
+
+    def build() -> DataFrame:
+        result = refresh.refresh_questions(read_table(spark, root, "exam_files"), read_table(spark, root, "exam_papers"),
+                                           read_table(spark, root, "questions"))
+        committed_or_build(spark, out, "refresh_rejects", lambda: result.rejects)
+        return result.questions
+
+    return committed_or_build(spark, out, "questions", build)
+
+
+def import_question_entries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add hand-entered questions to the bank; fields left out of the form take the tables' defaults.
+
+    Commits ``<out>/entries`` (what became of each entry; those with a reason are quarantined) and ``<out>/questions``, the
+    new question table. Returns the entries. On a bank that has them already, every entry is a duplicate.
+    """
+    out = out or new_output_folder(spark, "import_question_entries")
+    questions = read_or_empty(spark, root, "questions")
+    imported = committed_or_build(spark, out, "entries", lambda: entries.import_entries(
+        read_table(spark, root, "question_entries"), read_or_empty(spark, root, "exam_papers"), questions))
+    committed_or_build(spark, out, "questions", lambda: questions.unionByName(
+        imported.where("reason is null").select(*entries.IMPORTED), allowMissingColumns=True))
+    return imported.select("entry_id", "reason", *entries.IMPORTED)
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
     files = read_table(spark, root, "exam_files")

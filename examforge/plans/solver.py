@@ -134,6 +134,22 @@ def apply_solver_replies(spark: SparkSession, root: str, out: str | None = None)
     return committed_or_build(spark, out, "questions", new_table)
 
 
+def answer_provenance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The call behind each applied answer, with the prompt sent with it.
+
+    Commits ``<out>/provenance`` and ``<out>/questions``, the question table with the answers applied and these prompts in its
+    prompt column; returns one row per answered question.
+    """
+    out = out or new_output_folder(spark, "answer_provenance")
+    questions = read_table(spark, root, "questions")
+    traced = committed_or_build(spark, out, "provenance", lambda: replies.answer_provenance(
+        replies.latest_usable_per(_parsed_with_copies(spark, root), ["question_id"]),
+        read_table(spark, root, "solver_prompts"), questions))
+    committed_or_build(spark, out, "questions", lambda: replies.apply_updates(questions, traced))
+    return traced.select(F.col("question_id").alias("id"), "reply_id", "model_id", "requested_at",
+                         F.col("correct_answer").alias("ai_answer"), F.col("prompt_sent").alias("prompt"))
+
+
 def pending_figure_inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "questions"), read_table(spark, root, "exam_papers"),
             read_table(spark, root, "exam_files"))

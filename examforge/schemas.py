@@ -70,6 +70,25 @@ UPLOADS = _schema(
     ("content", BinaryType(), True),
 )
 
+SOLVER_PROMPTS = _schema(
+    ("reply_id", LongType(), False),
+    ("prompt", StringType(), False),
+)
+
+COMPILED_PAGES = SOURCE_PAGES
+
+PAPER_SLICES = _schema(
+    *[(f.name, f.dataType, f.nullable) for f in SLICE_MANIFEST.fields],
+    ("academic_year", StringType(), False),
+    ("code", StringType(), False),
+)
+
+QUESTION_ENTRIES = _schema(
+    ("entry_id", LongType(), False),
+    ("entered_at", TimestampType(), False),
+    ("entry", StringType(), False),
+)
+
 TABLES = {
     "exam_files": EXAM_FILES,
     "exam_papers": EXAM_PAPERS,
@@ -78,6 +97,10 @@ TABLES = {
     "source_pages": SOURCE_PAGES,
     "slice_manifest": SLICE_MANIFEST,
     "uploads": UPLOADS,
+    "solver_prompts": SOLVER_PROMPTS,
+    "compiled_pages": COMPILED_PAGES,
+    "paper_slices": PAPER_SLICES,
+    "question_entries": QUESTION_ENTRIES,
 }
 
 QUESTION_COLUMNS = [f.name for f in QUESTIONS.fields]

@@ -8,8 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from examforge.operators import loading
 from examforge.plans import checks, solver, streams
 from examforge.sources.tables import read_table
+from examforge.streaming import documents as stream_documents
 from examforge.streaming import replies as stream_replies
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables
@@ -63,31 +65,39 @@ def test_stream_apply_equals_batch_apply(spark, folder):
     assert unchanged.filter(~F.col("prompt").eqNullSafe(F.col("old"))).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ingest_in_two_arrivals_matches_one_load(spark, folder):
-    from examforge.operators import loading
-    from examforge.streaming import documents as stream_documents
+def described(questions, papers):
+    """Questions by the names of their papers; ids follow the order of arrival."""
+    named = questions.join(papers.select(F.col("id").alias("paper_id"), "academic_year", "code"), "paper_id", "left")
+    return spark_rows(named, ["academic_year", "code", *[name for name in questions.columns if name not in ("id", "paper_id")]])
+
+
+IS_KEY = "path rlike 'result[.]c[sd]v$'"
+
+
+@pytest.mark.parametrize("folder, turn", [
+    ("sf0.01", f"if({IS_KEY}, 2, pmod(xxhash64(path), 2))"),  # keys last
+    ("sf0.01", "pmod(xxhash64(path, 7), 3)"),
+    ("odd", f"if({IS_KEY}, 0, 2 - pmod(xxhash64(path), 2))"),  # keys first
+])
+def test_files_in_any_order_give_the_bank_of_one_load(spark, tmp_path, folder, turn):
     root = tables(folder)
-    scratch = tempfile.mkdtemp(prefix="ingest-")
-    files = read_table(spark, root, "exam_files")
-    papers = read_table(spark, root, "exam_papers")
-    questions = read_table(spark, root, "questions")
-    target = os.path.join(scratch, "tables", "exam_files.parquet")
-    keys_first = files.filter(F.col("path").rlike("result\\.c[sd]v$") | (F.length("path") % 2 == 0))
-    rest = files.join(keys_first.select("path"), "path", "left_anti")
-    out = os.path.join(scratch, "out")
-    keys_first.coalesce(1).write.parquet(os.path.join(target, "part=1"))
-    stream_documents.run_ingest(spark, os.path.join(scratch, "tables"), papers, questions, out)
-    rest.coalesce(1).write.parquet(os.path.join(target, "part=2"))
-    _, streamed = stream_documents.run_ingest(spark, os.path.join(scratch, "tables"), papers, questions, out)
-    one = loading.load_questions(files, loading.register_papers(files, papers).papers, questions)
-
-    def described(qs, ps):
-        named = qs.join(ps.select(F.col("id").alias("paper_id"), "academic_year", "code"), "paper_id", "left")
-        cols = ["academic_year", "code", "question_number", "question_content", "options", "correct_answer"]
-        return spark_rows(named.select(*cols), cols)
-
-    streamed_papers, _ = stream_documents.current_tables(spark, out, papers, questions)
-    batch_papers = loading.register_papers(files, papers).papers
-    assert described(streamed, streamed_papers) == described(one.questions, batch_papers)
-    assert streamed.select("id").distinct().count() == streamed.count()
+    files, papers, questions = (read_table(spark, root, name) for name in ("exam_files", "exam_papers", "questions"))
+    # Half of the papers and their questions are new, and the documents that name them come at different times.
+    papers = papers.where("id % 2 = 0")
+    questions = questions.join(papers.select(F.col("id").alias("paper_id")), "paper_id", "left_semi").select(questions.columns)
+    out, arrived = str(tmp_path / "out"), str(tmp_path / "tables")
+    for part in range(3):
+        (files.withColumn("turn", F.expr(turn)).where(F.col("turn") == part).drop("turn").coalesce(1)
+         .write.parquet(f"{arrived}/exam_files.parquet/part={part}"))
+        papers_now, questions_now = stream_documents.run_ingest(spark, arrived, papers, questions, out)
+    registered = loading.register_papers(files, papers).papers
+    want = loading.load_questions(files, registered, questions).questions
+    assert described(questions_now, papers_now) == described(want, registered)
+    assert questions_now.select("id").distinct().count() == want.count() > questions.count()
+
+    # The last batch once more, as after a stop before its end was recorded.
+    last = max(row.batch_id for row in spark.read.parquet(f"{out}/files").select("batch_id").distinct().collect())
+    stream_documents.load_batch(stream_documents.Arrivals(spark, out), spark.read.parquet(f"{arrived}/exam_files.parquet/part=2"),
+                                last, papers, questions)
+    after = stream_documents.Arrivals(spark, out)
+    assert sorted(after.questions(questions).collect()) == sorted(questions_now.collect())
