@@ -181,9 +181,11 @@ def _search(shared, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 block = Block(row, queries)
                 for terms, own in zip(queries.each, best):
                     block.search(terms, own)
+        nothing = np.zeros(0, np.int64)
         yield pa.RecordBatch.from_pydict({
             "query": np.repeat(np.arange(len(best)), [len(own.ids) for own in best]).astype(np.int64),
-            "doc_id": np.concatenate([own.ids for own in best]), "score": np.concatenate([own.scores for own in best])})
+            "doc_id": np.concatenate([nothing, *(own.ids for own in best)]),
+            "score": np.concatenate([nothing, *(own.scores for own in best)])})
     return search
 
 

@@ -236,10 +236,10 @@ def link_tokens(documents: DataFrame, ranks: dict[bytes, int], model: bytes) ->
     width = n_blocks = blocks.count()
     counts = runs.select("part", "run")
     while True:
-        width = -(-width // _RUNS_AT_ONCE)
+        width = max(1, -(-width // _RUNS_AT_ONCE))
         share = F.pmod(F.xxhash64("run"), F.lit(width))
         counts = materialize(counts.groupBy("part", share).applyInArrow(_merged, "part int, run binary"), "pair-counts")
-        if width <= 1:
+        if width == 1:
             break
     shares = n_blocks // _BLOCKS_PER_REPLY + 1
     share = F.pmod(F.xxhash64("block"), F.lit(shares))
