@@ -58,6 +58,11 @@ def slice_texts(pages: DataFrame, manifest: DataFrame) -> DataFrame:
                       F.size("pages").cast("long").alias("n_pages"), F.size(texts).cast("long").alias("n_text_pages"))
 
 
+def slice_files(texts: DataFrame) -> DataFrame:
+    """The texts of slices as files named by slice; slashes in an id, which would make folders, become underscores."""
+    return texts.select(F.concat(F.translate("slice_id", "/", "_"), F.lit(".md")).alias("name"), "content")
+
+
 def rejected_slices(manifest: DataFrame) -> DataFrame:
     """Manifest rows that yield nothing, with the reason."""
     reason = (F.when(F.col("start_page") < 1, F.lit("start_below_1"))

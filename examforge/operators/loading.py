@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from examforge.formats import DEFAULT_FORMAT, ExamFormat
 from examforge.functions.json_columns import names_to_json, options_to_json
+from examforge.functions.questions import is_block, split_blocks
 from examforge.operators import answer_keys, extract, integrity
 from examforge.schemas import PAPER_COLUMNS, QUESTION_COLUMNS
 from examforge.sources.documents import answer_key_files, markdown_documents
@@ -198,13 +199,13 @@ def load_summary(files: DataFrame, papers: DataFrame, added: DataFrame,
     since an accepted paper adds every one of its blocks.
     """
     docs = markdown_documents(files)
-    with_paper = docs.join(paper_keys(papers), ["academic_year", "code"], "left")
-    counts = (extract.question_blocks(docs.filter("readable"), fmt).groupBy("path")
-              .agg(F.count(F.lit(1)).cast("int").alias("_blocks")))
+    blocks = F.size(F.filter(split_blocks(F.col("text"), fmt), lambda piece: is_block(piece, fmt)))
+    counted = docs.select("path", "readable", "academic_year", "code", F.when(F.col("readable"), blocks).alias("_blocks"))
+    with_paper = counted.join(paper_keys(papers), ["academic_year", "code"], "left")
     first = (with_paper.filter(F.col("readable") & F.col("paper_id").isNotNull())
              .groupBy("paper_id").agg(F.min("path").alias("_first")))
     loaded = added.groupBy("paper_id").agg(F.count(F.lit(1)).cast("int").alias("_loaded"))
-    df = with_paper.join(counts, "path", "left").join(first, "paper_id", "left").join(loaded, "paper_id", "left")
+    df = with_paper.join(first, "paper_id", "left").join(loaded, "paper_id", "left")
     n_questions = F.coalesce("_blocks", F.lit(0)).cast("int")
     n_loaded = F.coalesce("_loaded", F.lit(0))
     status = (F.when(~F.col("readable"), F.lit("unreadable"))

@@ -8,9 +8,10 @@ the model for the same purpose twice. Reply ids hash (run tag, question,
 attempt): a task retried by Spark produces the same ids, and the log's
 at-least-once copies collapse on them.
 
-Pacing is per task: ``interval_s`` seconds after each question. The total
-request rate is ``workers / interval_s``; ``workers`` fixes the number of
-concurrent tasks.
+Pacing holds for all tasks together: one question per ``interval_s`` seconds.
+The questions are dealt to ``workers`` tasks, which start one interval apart and
+then pause for ``workers`` intervals after each question. More workers overlap
+the model's response times; they never raise the rate.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from examforge.formats import DEFAULT_RETRY_POLICY, RetryPolicy
@@ -41,8 +43,8 @@ class SolverSettings:
     model_id: str
     run_tag: str = "run"             # distinguishes reply ids of separate runs
     policy: RetryPolicy = field(default=DEFAULT_RETRY_POLICY)
-    interval_s: float = 10.0         # pause after each question, per task
-    workers: int | None = None       # concurrent tasks; None keeps the input partitioning
+    interval_s: float = 10.0         # seconds for each question, over all tasks
+    workers: int = 1                 # tasks that send questions
 
 
 def reply_id(run_tag: str, question_id: int, attempt: int) -> int:
@@ -83,20 +85,22 @@ def solve_questions(work: DataFrame, make_client: Callable[[], Client], settings
                     sleep: Callable[[float], None] = time.sleep,
                     clock: Callable[[], float] = time.time) -> DataFrame:
     """One log row per attempt for each row of ``work`` (id, prompt, images)."""
-    if settings.workers:
-        work = work.repartition(settings.workers, "id")
+    work = work.repartition(settings.workers, "id")
+    pause = settings.interval_s * settings.workers
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = None
         for batch in batches:
             if client is None:
                 client = make_client()
+                if settings.interval_s:
+                    sleep(settings.interval_s * TaskContext.get().partitionId())
             out = []
             for qid, prompt, images in zip(batch["id"], batch["prompt"], batch["images"]):
                 blobs = [bytes(i["content"]) for i in images] if images is not None else []
                 out.extend(solve_one(client, int(qid), prompt, blobs, settings, sleep, clock))
-                if settings.interval_s:
-                    sleep(settings.interval_s)
+                if pause:
+                    sleep(pause)
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
             yield frame
 

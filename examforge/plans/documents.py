@@ -9,8 +9,9 @@ from examforge.operators import answer_keys, extract
 from examforge.operators import documents as ops
 from examforge.session import new_output_folder
 from examforge.sources.documents import answer_key_files, readable_documents
-from examforge.sources.sinks import write_new
-from examforge.sources.tables import read_table
+from examforge.sources.files import write_files
+from examforge.sources.sinks import materialize, write_new
+from examforge.sources.tables import read_appended, read_table
 
 
 def extract_paper_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -47,28 +48,29 @@ def answer_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def slice_source_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cut compiled sources into one document per slice by the manifest's inclusive page ranges.
 
-    Writes ``<out>/slices`` (Parquet, partitioned by slice_id),
-    ``<out>/documents/slice_id=<id>/`` (one text folder per output document:
-    page contents in page order, one page per line block, split over part
-    files whose name order is page order) and ``<out>/rejected_slices``;
-    returns the sliced pages.
+    Writes ``<out>/slices`` (the pages of each slice), ``<out>/documents`` (one Markdown file per slice, named by its id) and
+    ``<out>/rejected_slices``; returns the sliced pages.
     """
     out = out or new_output_folder(spark, "slice_source_documents")
     pages = read_table(spark, root, "source_pages")
     manifest = read_table(spark, root, "slice_manifest")
-    sliced = ops.slice_pages(pages, manifest)
     write_new(ops.rejected_slices(manifest), f"{out}/rejected_slices")
-    write_new(sliced.sortWithinPartitions("slice_id", "slice_page"), f"{out}/slices", partition_by=["slice_id"])
-    # Range partitioning keeps (slice, page) order across tasks, so no slice must fit in one task.
-    (sliced.repartitionByRange("slice_id", "slice_page").sortWithinPartitions("slice_id", "slice_page")
-     .select("slice_id", F.coalesce("content", F.lit("")).alias("value"))
-     .write.mode("errorifexists").partitionBy("slice_id").text(f"{out}/documents"))
+    sliced = write_new(ops.slice_pages(pages, manifest), f"{out}/slices")
+    write_files(ops.slice_files(ops.slice_texts(pages, manifest)), f"{out}/documents")
     return sliced
 
 
-def source_page_text(spark: SparkSession, root: str) -> DataFrame:
-    """The page texts of each slice joined into one Markdown document."""
-    return ops.slice_texts(read_table(spark, root, "source_pages"), read_table(spark, root, "slice_manifest"))
+def source_page_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The page texts of each slice joined into one Markdown document.
+
+    Writes ``<out>/texts``, ``<out>/documents`` (one Markdown file per slice) and ``<out>/rejected_slices``; returns the texts.
+    """
+    out = out or new_output_folder(spark, "source_page_text")
+    manifest = read_table(spark, root, "slice_manifest")
+    write_new(ops.rejected_slices(manifest), f"{out}/rejected_slices")
+    texts = write_new(ops.slice_texts(read_table(spark, root, "source_pages"), manifest), f"{out}/texts")
+    write_files(ops.slice_files(texts), f"{out}/documents")
+    return texts
 
 
 def slice_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -81,17 +83,25 @@ def upload_admission(spark: SparkSession, root: str) -> DataFrame:
     return ops.upload_admission(read_table(spark, root, "uploads"))
 
 
-def convert_uploads(spark: SparkSession, root: str, make_converter, out: str | None = None) -> DataFrame:
+def convert_uploads(spark: SparkSession, root: str, make_converter, out: str | None = None, parts: int = 4) -> DataFrame:
     """Convert admitted uploads with ``make_converter`` and save one Markdown output per document.
 
-    Writes ``<out>/conversions`` (one row per admitted upload, error rows
-    included) once, so the converter runs once per upload, and
-    one text folder per upload, ``<out>/documents/upload_id=<id>``, since uploads
-    can share a location; returns the conversion manifest.
+    Uploads are converted in ``parts`` steps. Each step writes its documents, one file ``<upload_id>/<location>`` each under
+    ``<out>/documents``, and then enters its uploads in the log ``<out>/conversions``, failures included. Rerunning with the
+    same ``out`` converts only uploads that the log lacks, so a stop loses one step at most. Returns the manifest.
     """
     out = out or new_output_folder(spark, "convert_uploads")
-    converted = write_new(ops.convert_uploads(read_table(spark, root, "uploads"), make_converter),
-                          f"{out}/conversions")
-    (converted.filter(F.col("error").isNull()).select("upload_id", "markdown")
-     .write.mode("errorifexists").partitionBy("upload_id").text(f"{out}/documents"))
-    return ops.conversion_manifest(converted)
+    uploads = read_table(spark, root, "uploads")
+    log = f"{out}/conversions"
+    step = F.pmod(F.xxhash64("upload_id"), F.lit(parts))
+    for number in range(parts):
+        finished = read_appended(spark, log, ops.CONVERSION_SCHEMA).select("upload_id")
+        waiting = uploads.where(step == number).join(finished, "upload_id", "left_anti")
+        if ops.upload_admission(waiting).where("status_code = 200").isEmpty():
+            continue
+        converted = materialize(ops.convert_uploads(waiting, make_converter), "conversions")
+        write_files(converted.where("error is null").select(
+            F.concat_ws("/", F.col("upload_id").cast("string"), "location").alias("name"), F.col("markdown").alias("content")),
+            f"{out}/documents")
+        converted.write.mode("append").parquet(log)
+    return ops.conversion_manifest(read_appended(spark, log, ops.CONVERSION_SCHEMA))

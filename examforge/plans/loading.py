@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from examforge.operators import answer_keys, audits, documents, entries, integrity, loading, refresh
 from examforge.session import new_output_folder
-from examforge.sources.documents import LOAD_GLOB, answer_key_files, scan_tree
-from examforge.sources.sinks import committed_or_build, write_new
+from examforge.sources.catalog import read_or_create
+from examforge.sources.documents import LOAD_GLOB, answer_key_files, loadable_files, scan_tree
+from examforge.sources.sinks import committed_or_build, materialize, write_new
 from examforge.sources.tables import read_or_empty, read_table
 
 
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that a load reads several times, written once without the figures beside them."""
+    return materialize(loadable_files(read_table(spark, root, "exam_files")), "load-files")
+
+
 def load_exam_papers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Register every paper named by the documents, appending new keys to the paper table.
 
@@ -33,7 +39,7 @@ def load_questions(spark: SparkSession, root: str, out: str | None = None) -> Da
     and unregistered documents); returns the new question table as written.
     """
     out = out or new_output_folder(spark, "load_questions")
-    result = loading.load_questions(read_table(spark, root, "exam_files"),
+    result = loading.load_questions(_files(spark, root),
                                     read_or_empty(spark, root, "exam_papers"),
                                     read_or_empty(spark, root, "questions"))
     write_new(result.rejects, f"{out}/question_rejects")
@@ -45,17 +51,16 @@ def load_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     Each stage commits its table under ``out`` before the next starts, and a
     committed stage is reused, so running again after a stop at any point gives
-    the same tables as one uninterrupted run. Absent input tables start empty.
+    the same tables as one uninterrupted run. Absent input tables are created, empty, under ``out``.
     Returns the final question table.
     """
     out = out or new_output_folder(spark, "load_exam_bank")
-    return _load_bank(spark, read_table(spark, root, "exam_files"), root, out)
+    return _load_bank(spark, _files(spark, root), root, out)
 
 
 def _load_bank(spark: SparkSession, files: DataFrame, root: str, out: str) -> DataFrame:
     """Commit papers, questions and the summary of a load in turn."""
-    papers_in = read_or_empty(spark, root, "exam_papers")
-    questions_in = read_or_empty(spark, root, "questions")
+    papers_in, questions_in = (read_or_create(spark, root, out, name) for name in ("exam_papers", "questions"))
     papers = committed_or_build(spark, out, "exam_papers",
                                 lambda: loading.register_papers(files, papers_in).papers)
     questions = committed_or_build(spark, out, "questions",
@@ -107,7 +112,7 @@ def refresh_exam_bank(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or new_output_folder(spark, "refresh_exam_bank")
 
     def build() -> DataFrame:
-        result = refresh.refresh_questions(read_table(spark, root, "exam_files"), read_table(spark, root, "exam_papers"),
+        result = refresh.refresh_questions(_files(spark, root), read_table(spark, root, "exam_papers"),
                                            read_table(spark, root, "questions"))
         committed_or_build(spark, out, "refresh_rejects", lambda: result.rejects)
         return result.questions
@@ -132,7 +137,7 @@ def import_question_entries(spark: SparkSession, root: str, out: str | None = No
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
-    files = read_table(spark, root, "exam_files")
+    files = _files(spark, root)
     papers = read_table(spark, root, "exam_papers")
     accepted, _ = loading.screen_questions(files, papers, read_table(spark, root, "questions"))
     return loading.load_summary(files, papers, accepted)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from examforge.schemas import TABLES
 from examforge.sources.tables import read_table, table_path
@@ -19,3 +19,12 @@ def create_tables(spark: SparkSession, root: str, names: tuple[str, ...] = ("exa
             spark.createDataFrame([], TABLES[name]).write.mode("errorifexists").parquet(table_path(root, name))
             created.append(name)
     return created
+
+
+def read_or_create(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
+    """The table of ``root``; if it has none, the empty one that is created under ``out``."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        create_tables(spark, out, (name,))
+        return read_table(spark, out, name)

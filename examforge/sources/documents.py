@@ -31,6 +31,11 @@ def scan_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFr
     return reader.load(root).select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+def loadable_files(files: DataFrame) -> DataFrame:
+    """Only the documents and answer-key files of a listing: what loads read, a small part of its bytes."""
+    return files.where(F.col("path").rlike(r"\.md$|/result\.(csv|cdv)$"))
+
+
 def markdown_documents(files: DataFrame) -> DataFrame:
     """Markdown documents with their decoded text.
 

@@ -25,6 +25,14 @@ def read_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.createDataFrame([], TABLES[name])
 
 
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows appended to a folder so far; none if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_published_bank(spark: SparkSession, path: str) -> DataFrame:
     """Read a bank published by year; the schema keeps years as text (no partition type inference)."""
     return spark.read.schema(PUBLISHED_BANK).parquet(path)

@@ -12,7 +12,6 @@ earlier batches wrote, and so writes the same rows again, which count once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from examforge.operators import answer_keys, integrity, loading
 from examforge.schemas import EXAM_FILES, EXAM_PAPERS, PAPER_COLUMNS, QUESTION_COLUMNS, QUESTIONS
 from examforge.sources.documents import answer_key_files, markdown_documents
 from examforge.sources.sinks import materialize
+from examforge.sources.tables import read_appended
 from examforge.streaming.sources import stream_table
 
 FILE_COLUMNS = [field.name for field in EXAM_FILES.fields]
@@ -39,10 +39,7 @@ class Arrivals:
 
     def read(self, name: str, columns: str, before: int | None) -> DataFrame:
         """What batches before ``before`` appended (all, if None)."""
-        try:
-            rows = self.spark.read.schema(f"{columns}, batch_id long").parquet(f"{self.out}/{name}")
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], f"{columns}, batch_id long")
+        rows = read_appended(self.spark, f"{self.out}/{name}", f"{columns}, batch_id long")
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
     def papers(self, start: DataFrame, before: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from examforge.operators import documents as ops
 from examforge.plans import checks, documents
+from examforge.sources.files import write_files
 from examforge.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -35,14 +36,39 @@ def test_boundary_pages_and_written_documents(spark):
     assert (cov.n_pages, cov.n_uncovered, cov.n_shared, cov.n_slices, cov.n_invalid, cov.n_overrun) == (8, 0, 1, 4, 2, 1)
 
 
-def test_slice_job_writes_one_folder_per_slice(spark):
-    root = tables("sf0.01")
-    out = tempfile.mkdtemp(prefix="slices-")
-    sliced = documents.slice_source_documents(spark, root, os.path.join(out, "run"))
-    written = spark.read.parquet(os.path.join(out, "run", "slices"))
-    assert written.count() == sliced.count()
-    folders = {d for d in os.listdir(os.path.join(out, "run", "slices")) if d.startswith("slice_id=")}
-    assert len(folders) == sliced.select("slice_id").distinct().count()
+def written_files(folder: str) -> dict[str, str]:
+    """The visible files of a folder by name, without the folders of the tasks that wrote them."""
+    found = {}
+    for task in os.listdir(folder):
+        assert task.startswith("task-")
+        for place, _, names in os.walk(os.path.join(folder, task)):
+            for name in names:
+                path = os.path.join(place, name)
+                with open(path, encoding="utf-8", newline="") as file:
+                    assert found.setdefault(os.path.relpath(path, os.path.join(folder, task)), text := file.read()) is text
+    return found
+
+
+@pytest.mark.parametrize("job", [documents.slice_source_documents, documents.source_page_text])
+def test_slice_jobs_write_one_file_per_slice(spark, job, tmp_path):
+    root, out = tables("sf0.1"), str(tmp_path / "run")
+    job(spark, root, out)
+    texts = ops.slice_texts(read_table(spark, root, "source_pages"), read_table(spark, root, "slice_manifest")).collect()
+    assert written_files(f"{out}/documents") == {f"{row.slice_id}.md": row.content for row in texts}
+    rejected = {row.slice_id for row in spark.read.parquet(f"{out}/rejected_slices").collect()}
+    assert rejected == {row.slice_id for row in ops.rejected_slices(read_table(spark, root, "slice_manifest")).collect()}
+
+
+def test_a_failed_write_leaves_no_visible_file(spark, tmp_path):
+    good = [(f"a/{i}.md", f"text {i}") for i in range(6)]
+    write_files(spark.createDataFrame([*good, ("empty", None)], "name string, content string").repartition(3), str(tmp_path))
+    want = {**dict(good), "empty": ""}
+    assert written_files(str(tmp_path)) == want
+    for name in ("../out.md", "/tmp/out.md", "a/../../out.md", ""):
+        with pytest.raises(Exception, match="not a file name"):
+            write_files(spark.createDataFrame([("b.md", "b"), (name, "x")], "name string, content string").repartition(2), str(tmp_path))
+    visible = [name for name in os.listdir(tmp_path) if not name.startswith("_")]
+    assert sum(len(names) for task in visible for _, _, names in os.walk(tmp_path / task)) == len(want)
 
 
 def plain_admission(name: str, size: int):
@@ -124,6 +150,7 @@ def test_convert_job_writes_documents_and_manifest(spark):
         return convert
 
     manifest = {r.upload_id: r for r in documents.convert_uploads(spark, root, make, out).collect()}
+    names = {r.upload_id: r.file_name for r in read_table(spark, root, "uploads").collect()}
     admitted = {r.upload_id: r for r in documents.upload_admission(spark, root).collect() if r.status_code == 200}
     assert set(manifest) == set(admitted)
     for uid, r in manifest.items():
@@ -131,29 +158,36 @@ def test_convert_job_writes_documents_and_manifest(spark):
             assert (r.file, r.location, r.message) == (admitted[uid].output_file, admitted[uid].location, None)
         else:
             assert r.file is None and r.message
-    folders = os.listdir(os.path.join(out, "documents"))
-    assert {d for d in folders if d.startswith("upload_id=")} == {
-        f"upload_id={uid}" for uid, r in manifest.items() if r.status == "success"}
-
-
-def test_slice_documents_read_in_page_order(spark):
-    root = tables("sf0.1")
-    out = os.path.join(tempfile.mkdtemp(prefix="slice-docs-"), "run")
-    sliced = documents.slice_source_documents(spark, root, out)
-    want = {}
-    for r in sorted(sliced.collect(), key=lambda r: (r.slice_id, r.slice_page)):
-        want.setdefault(r.slice_id, []).append(r.content or "")
-    base = os.path.join(out, "documents")
-    import urllib.parse
-    for folder in os.listdir(base):
-        if not folder.startswith("slice_id="):
-            continue
-        slice_id = urllib.parse.unquote(folder[len("slice_id="):])
-        lines = []
-        for name in sorted(n for n in os.listdir(os.path.join(base, folder)) if n.startswith("part-")):
-            with open(os.path.join(base, folder, name), encoding="utf-8") as fh:
-                lines.append(fh.read())
-        assert "".join(lines) == "".join(page + "\n" for page in want[slice_id]), slice_id
+    assert written_files(os.path.join(out, "documents")) == {
+        f"{uid}/{r.location}": f"# {names[uid]}" for uid, r in manifest.items() if r.status == "success"}
+
+
+def test_conversion_goes_on_where_it_stopped(spark, tmp_path):
+    """A made-up converter that counts its calls, and breaks off the first run."""
+    root, out, calls = tables("sf0.01"), str(tmp_path / "run"), tmp_path / "calls"
+    calls.write_text("")
+
+    def make():
+        def convert(data: bytes, name: str) -> str:
+            with open(calls, "a", encoding="utf-8") as file:
+                file.write("x")
+            return name
+        return convert
+
+    def stop():
+        os._exit(1)
+
+    whole = {row.upload_id for row in documents.convert_uploads(spark, root, make, str(tmp_path / "whole")).collect()}
+    n_calls = len(calls.read_text())
+    uploads = read_table(spark, root, "uploads")
+    finished = ops.convert_uploads(uploads.where("upload_id % 2 = 0"), make)
+    finished.write.parquet(f"{out}/conversions")
+    with pytest.raises(Exception):
+        documents.convert_uploads(spark, root, stop, out).collect()
+    assert {row.upload_id for row in documents.convert_uploads(spark, root, make, out).collect()} == whole
+    assert len(calls.read_text()) == 2 * n_calls
+    documents.convert_uploads(spark, root, make, out).collect()
+    assert len(calls.read_text()) == 2 * n_calls
 
 
 def test_slice_texts_join_pages_in_order(spark):

@@ -249,3 +249,14 @@ def test_question_load_rejects(spark, folder):
             assert (path, "unregistered") in rejects
     loaded_papers = {r.paper_id for r in result.added.select("paper_id").distinct().collect()}
     assert not loaded_papers & {r[0] for r in result.rejects.select("paper_id").collect() if r[0] is not None}
+
+
+def test_a_load_reads_file_contents_once_and_creates_absent_tables(spark, tmp_path):
+    root = tables("sf0.01")
+    os.symlink(os.path.join(root, "exam_files.parquet"), tmp_path / "exam_files.parquet")
+    out = str(tmp_path / "out")
+    questions = jobs.load_exam_bank(spark, str(tmp_path), out)
+    assert read_table(spark, out, "exam_papers").count() == read_table(spark, out, "questions").count() == 0
+    assert questions.count() > 0
+    files = loading.markdown_documents(jobs._files(spark, root))
+    assert "exam_files.parquet" not in "".join(files.inputFiles())

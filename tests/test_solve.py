@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from examforge.operators import solve
@@ -52,6 +53,23 @@ def test_retries_waits_and_pacing(spark):
     assert again == set(ids)
 
 
+def test_the_rate_holds_for_any_number_of_workers(spark, tmp_path):
+    work = spark.range(12).selectExpr("id", "'ok' prompt", "cast(array() as array<struct<content:binary>>) images")
+    for workers in (1, 4):
+        record = tmp_path / str(workers)
+        record.mkdir()
+
+        def sleep(seconds, record=record):
+            with open(record / str(TaskContext.get().partitionId()), "a", encoding="utf-8") as file:
+                file.write(f"{seconds}\n")
+
+        settings = solve.SolverSettings(model_id="m", interval_s=10.0, workers=workers)
+        assert solve.solve_questions(work, scripted_client, settings, sleep=sleep).count() == 12
+        for task in record.iterdir():
+            first, *pauses = map(float, task.read_text().split())
+            assert first == 10 * int(task.name) and set(pauses) == {10.0 * workers}
+
+
 def test_drain_backlog_applies_and_dead_letters(spark):
     root = tables("sf0.01")
     out = os.path.join(tempfile.mkdtemp(prefix="drain-"), "run")
