@@ -190,27 +190,27 @@ def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("block", pa.int64()), ("part", pa.int32()), ("reply", pa.binary())]))
 
 
-def _finish(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, model = shared.value
-        sizes = _sizes(ranks), np.fromiter(map(len, Pieces(model).tokens), np.int64)
-        shown = [f"{code >> 2}{',|;'[code & 3]}" if code & 3 < 3 else "" for code in range(4 * max(map(len, sizes)))]
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = {name: batch.column(name)[row] for name in batch.schema.names}
-                found = Alignment(*(_unpacked_ids(block[side].as_py()) for side in "ab"), *sizes)
-                replies = [_unpacked(reply["reply"].as_py()) for reply in block["replies"].values or ()]
-                _, place = np.unique(found.keys(), return_inverse=True)
-                answer = np.concatenate([np.zeros(0, np.int64), *replies])[place]
-                n_a, n_b = (block[name].values.to_numpy() for name in ("n_a", "n_b"))
-                first_a, first = np.cumsum(np.append(0, n_a)), np.cumsum(np.append(0, n_a + n_b))
-                links = np.append(0, np.cumsum(found.last_a))[first_a]
-                codes = found.codes()
-                groups = ["".join(map(shown.__getitem__, codes[start:end].tolist()))[:-1] for start, end in zip(first, first[1:])]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": block["doc_id"].values, "n_a": n_a, "n_b": n_b, "n_links": np.diff(links),
-                    "n_best": np.diff(np.append(0, np.cumsum(answer & 1))[links]),
-                    "count_sum": np.diff(np.append(0, np.cumsum(answer >> 1))[links]), "groups": groups})
+def _finish(sizes: tuple[np.ndarray, np.ndarray]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The documents of a block, from its tokens and the replies for its runs."""
+    shown: list[str] = []
+
+    def finish(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+        if not shown:
+            shown.extend(f"{code >> 2}{',|;,'[code & 3]}" for code in range(4 * max(map(len, sizes))))
+        block = {name: blocks.column(name).combine_chunks()[0] for name in blocks.column_names}
+        found = Alignment(*(_unpacked_ids(block[side].as_py()) for side in "ab"), *sizes)
+        _, place = np.unique(found.keys(), return_inverse=True)
+        answers = [_unpacked(reply) for reply in replies.sort_by("part").column("reply").to_pylist()]
+        answer = np.concatenate([np.zeros(0, np.int64), *answers])[place]
+        n_a, n_b = (block[name].values.to_numpy() for name in ("n_a", "n_b"))
+        first_a, first = np.cumsum(np.append(0, n_a)), np.cumsum(np.append(0, n_a + n_b))
+        links = np.append(0, np.cumsum(found.last_a))[first_a]
+        codes = found.codes()
+        groups = ["".join(map(shown.__getitem__, codes[start:end].tolist()))[:-1] for start, end in zip(first, first[1:])]
+        return pa.table({
+            "doc_id": block["doc_id"].values, "n_a": n_a, "n_b": n_b, "n_links": np.diff(links),
+            "n_best": np.diff(np.append(0, np.cumsum(answer & 1))[links]),
+            "count_sum": np.diff(np.append(0, np.cumsum(answer >> 1))[links]), "groups": groups})
     return finish
 
 
@@ -246,7 +246,8 @@ def link_tokens(documents: DataFrame, ranks: dict[bytes, int], model: bytes) ->
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share")
     both = counts.select(F.lit(-1).cast("long").alias("block"), "part", "run", copies)
     both = both.union(runs.select("block", "part", "run", share)).repartition("part", "share").sortWithinPartitions("part", "share", "block")
-    replies = (both.select("block", "part", "run").mapInArrow(_reply, "block bigint, part int, reply binary")
-               .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "reply"))).alias("replies")))
-    return blocks.drop("runs").join(replies, "block", "left").mapInArrow(
-        _finish(shared), "doc_id bigint, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, groups string")
+    replies = both.select("block", "part", "run").mapInArrow(_reply, "block bigint, part int, reply binary")
+    # Block by block, since several at once take much memory outside the heap.
+    return blocks.drop("runs").groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        _finish((_sizes(ranks), np.array([len(token) for token in Pieces(model).tokens]))),
+        "doc_id bigint, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, groups string")
