@@ -1,164 +1,110 @@
-"""Prediction by partial matching: a trie of byte contexts that gives each next byte a probability.
+"""Prediction by partial matching: each byte is predicted from up to five bytes before it.
 
-A context predicts the bytes seen after it and keeps a share, by the number of different ones, for an escape to the next
-shorter context; there, bytes that the longer context has seen are excluded. Texts begin in, and end with, the byte 255,
-which UTF-8 never uses.
+The longest context that training texts hold predicts the bytes seen after it, by how often each followed, and keeps a
+share for the others: one count for each different byte. That share goes to the next shorter context, where the bytes
+that the longer one has seen no longer take part, and so on down to no context at all. Texts begin in, and end with,
+the byte 255, which UTF-8 never uses.
 
-The trie holds contexts of up to two bytes. Longer ones grow in number with the corpus, so their counts stay distributed
-and refine the trie's probabilities (see ``refined``).
+A prediction is one number: the context, nearest byte first, then the predicted byte. So all contexts with the same last
+bytes are neighbours when sorted, and a part of the trie can be worked out on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from examforge.llm.words import bounded, mixed, utf8
+from examforge.llm.words import utf8
 
-_ORDER = 2
-_LONGER = (3, 5)
-_LONGEST = _LONGER[-1]
+LONGEST = 5
+SHARED = 2
 _END = 255
-_PART = 512
+_PART = 4 << 20
 
 
-def predictions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts and each text's end: the longest context and the byte as one number; row starts."""
+def predictions(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts, and each text's end, with its context, and the row of each; in parts of bounded size."""
     data, offsets = utf8(column)
-    padded = np.full(len(data) + _LONGEST * len(offsets), _END, np.uint8)
-    wanted = np.ones(len(padded) - _LONGEST, bool)
-    for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
-        padded[start + _LONGEST * (row + 1):end + _LONGEST * (row + 1)] = data[start:end]
-    ends = offsets[1:] + _LONGEST * np.arange(len(column))
-    for after in range(1, _LONGEST):
-        wanted[ends + after] = False
-    codes = np.zeros(len(wanted), np.uint64)
-    for k in range(_LONGEST + 1):
-        codes <<= np.uint64(8)
-        codes |= padded[k:k + len(wanted)]
-    return codes[wanted], offsets + np.arange(len(offsets))
-
-
-def _short(codes: np.ndarray) -> np.ndarray:
-    return (codes & np.uint64((1 << 8 * (_ORDER + 1)) - 1)).astype(np.uint32)
-
-
-def context_keys(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each longer order, the context's hash with the predicted byte as its lowest one."""
-    for order in _LONGER:
-        context = codes >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
-        yield mixed(context | np.uint64(order << 56)) & ~np.uint64(0xFF) | codes & np.uint64(0xFF)
-
-
-def context_totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted distinct keys, how often their context is followed by any byte, and by how many different ones."""
-    contexts = keys >> np.uint64(8)
-    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])[:len(keys)])
-    if not len(first):
-        return counts, counts
-    sizes = np.diff(np.append(first, len(keys)))
-    return tuple(np.repeat(np.add.reduceat(x, first), sizes) for x in (counts, (counts > 0).astype(np.int64)))
-
-
-def refined(logs: np.ndarray, codes: np.ndarray, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray,
-            different: np.ndarray) -> np.ndarray:
-    """The trie's log10 probabilities mixed with those of longer contexts, whose counts are given for sorted ``keys``.
-
-    A context's share for the shorter one is the number of different bytes seen after it.
+    rows = np.arange(len(column), dtype=np.int32)
+    padded = np.full(len(data) + LONGEST * (len(column) + 1), _END, np.uint8)
+    for row, start, end in zip(rows.tolist(), offsets.tolist(), offsets[1:].tolist()):
+        padded[start + LONGEST * (row + 1):end + LONGEST * (row + 1)] = data[start:end]
+    row_of = np.repeat(rows, np.diff(offsets) + LONGEST)
+    wanted = np.ones(len(row_of), bool)
+    for after in range(1, LONGEST):
+        wanted[offsets[1:] + LONGEST * rows + after] = False
+    for start in range(0, len(row_of), _PART):
+        part = slice(start, min(start + _PART, len(row_of)))
+        codes = np.zeros(part.stop - start, np.uint64)
+        for k in (*reversed(range(LONGEST)), LONGEST):
+            codes <<= np.uint64(8)
+            codes |= padded[start + k:part.stop + k]
+        yield codes[wanted[part]], row_of[part][wanted[part]]
+
+
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def shorter(codes: np.ndarray) -> np.ndarray:
+    """The same predictions without the farthest byte of their contexts."""
+    return codes >> np.uint64(16) << np.uint64(8) | codes & np.uint64(0xFF)
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The values of sorted keys for the wanted ones, 0 where there is none."""
+    if not len(keys):
+        return [np.zeros(len(wanted), np.int64) for _ in values]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return [np.where(keys[at] == wanted, x[at], 0) for x in values]
+
+
+class Level:
+    """Counts of bytes after all contexts of one length."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.codes, self.counts = codes, counts
+        self.contexts, self.first = np.unique(codes >> np.uint64(8), return_index=True)
+        self.totals, self.different = self.sums(counts), self.sums((counts > 0).astype(np.int64))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.first) if len(self.first) else values
+
+    def shorter(self) -> Level:
+        return Level(*merged(shorter(self.codes), self.counts))
+
+
+def levels(codes: np.ndarray, counts: np.ndarray, number: int) -> list[Level]:
+    """The level of these predictions and the next shorter ones, ``number`` in all."""
+    found = [Level(codes, counts)]
+    while len(found) < number:
+        found.append(found[-1].shorter())
+    return found
+
+
+def log_chances(codes: np.ndarray, counts: np.ndarray, short: list[Level]) -> np.ndarray:
+    """log10 of the probability of each of the sorted predictions ``codes``, seen ``counts`` times (0 is fine).
+
+    They hold all that was seen after contexts with the same last three bytes; ``short`` has the levels of contexts of
+    two, one and no bytes, over everything.
     """
-    chance = 10.0 ** logs
-    for wanted in context_keys(codes):
-        at = np.searchsorted(keys, wanted)
-        share, total = different[at], totals[at]
-        chance = np.where(total > 0, (counts[at] + share * chance) / np.maximum(total + share, 1), chance)
-    return np.log10(chance)
-
-
-def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    for batch in bounded(batches, "text"):
-        new = np.unique(_short(predictions(batch.column("text"))[0]), return_counts=True)
-        codes, counts = _merged(np.concatenate([codes, new[0]]), np.concatenate([counts, new[1]]))
-        if len(codes) > 1 << 20:
-            yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts})
-            codes, counts = codes[:0], counts[:0]
-    yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts})
-
-
-class ByteTrie:
-    """Counts of bytes after contexts of two bytes, and the probabilities that follow from them."""
-
-    def __init__(self, pairs: tuple[np.ndarray, np.ndarray]):
-        self.pairs = pairs
-
-    @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each two bytes the number of the longest known context; per context, log10 of all bytes' probabilities."""
-        codes, counts = self.pairs
-        levels = [_merged(codes & 0xFF, counts), _merged(codes & 0xFFFF, counts), self.pairs]
-        number = np.zeros(1 << 8 * _ORDER, np.int32)
-        logs, parent, above = [], np.zeros(1, np.int64), None
-        known = np.zeros(0, np.int64)
-        for order, (codes, counts) in enumerate(levels):
-            contexts, row = np.unique(codes >> 8, return_inverse=True)
-            if not len(contexts):
-                contexts, row = (np.zeros(1, np.int64), row) if order == 0 else (contexts, row)
-            lower, seen_above = above if above else (None, None)
-            if order:
-                parent = np.searchsorted(known, contexts & ((1 << 8 * (order - 1)) - 1))
-            deepest = order == _ORDER  # no context builds on these, so their counts go part by part
-            own, rest = (None, None) if deepest else (np.zeros((len(contexts), 256), np.float32) for _ in range(2))
-            log = np.empty((len(contexts), 256), np.float32)
-            edges = np.searchsorted(row, np.arange(0, len(contexts) + _PART, _PART))
-            for part, start in enumerate(range(0, len(contexts), _PART)):
-                n = np.zeros((min(_PART, len(contexts) - start), 256), np.float32)
-                within = slice(edges[part], edges[part + 1])
-                n[row[within] - start, codes[within] & 0xFF] = counts[within]
-                seen = n > 0
-                if order == 0:
-                    unseen = np.full_like(n, 1 / np.maximum(256 - seen.sum(), 1))
-                else:
-                    up = parent[start:start + _PART]
-                    left = np.where(seen, 0, seen_above[up])  # what the shorter context has seen besides
-                    mass = left.sum(axis=1, keepdims=True) + (left > 0).sum(axis=1, keepdims=True)
-                    escape = np.where(mass > 0, (left > 0).sum(axis=1, keepdims=True) / np.maximum(mass, 1), 1)
-                    unseen = np.where(left > 0, left / np.maximum(mass, 1), escape * lower[up])
-                if not deepest:
-                    own[start:start + _PART], rest[start:start + _PART] = n, unseen
-                different = seen.sum(axis=1, keepdims=True)
-                total = n.sum(axis=1, keepdims=True) + different
-                share = np.where(total > 0, different / np.maximum(total, 1), 1)
-                log[start:start + _PART] = np.log10(np.maximum(np.where(seen, n / np.maximum(total, 1), share * unseen), 1e-30))
-            base = sum(map(len, logs))
-            if order == _ORDER:
-                number[contexts] = base + np.arange(len(contexts))
-            elif order:
-                number.reshape(-1, 1 << 8 * order)[:, contexts] = base + np.arange(len(contexts))
-            logs.append(log)
-            above, known = (rest, own), contexts
-        return number, np.concatenate(logs).reshape(-1)
-
-    def logs(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each prediction."""
-        codes = _short(codes)
-        number, logs = self.table
-        return logs[(number[codes >> 8].astype(np.int64) << 8) + (codes & 0xFF)].astype(np.float64)
-
-
-def fit_trie(texts: DataFrame) -> ByteTrie:
-    """Count the bytes after each context of up to two bytes over all of ``text`` (null: empty)."""
-    table = (texts.select("text").mapInArrow(_count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-             .orderBy("code").toArrow())
-    return ByteTrie((table.column("code").to_numpy(), table.column("n").to_numpy()))
+    trie = levels(codes, counts, LONGEST - SHARED) + short
+    chance, still_open = np.ones(len(codes)), np.ones(len(codes), bool)
+    seen_total = seen_different = np.zeros(len(codes), np.int64)  # what longer contexts have seen takes no part
+    for level, below in zip(trie, [*trie[1:], None]):
+        count, = _found(level.codes, codes, level.counts)
+        again = _found(below.codes, shorter(level.codes), below.counts)[0] * (level.counts > 0) if below else level.counts
+        total, different, again = _found(level.contexts, codes >> np.uint64(8), level.totals, level.different, level.sums(again))
+        new = different - seen_different
+        mass = total - seen_total + new
+        share = np.where(count > 0, count, new) / np.maximum(mass, 1)
+        chance = np.where(still_open & (mass > 0), chance * share, chance)
+        still_open &= count == 0
+        seen_total, seen_different, codes = again, different, shorter(codes)
+    return np.log10(np.where(still_open, chance / (256 - seen_different), chance))

@@ -1,197 +1,221 @@
 """Language-model scores of documents: a model of bytes learned from the corpus, beside a smoothed word model.
 
-Counts of words and of bytes after longer contexts cover the whole corpus and are never gathered in one place. Documents are
-packed into blocks; each block asks for the counts of its own, hashed into buckets that sum over all blocks, and gets them back.
+Counts of words and of byte contexts cover the whole corpus and are never gathered in one place. Documents are packed into
+blocks, and a block lists each of its words and contexts once. The lists go to buckets, which add them up over all blocks
+and work out what each entry is worth; then every block gets the values of its own entries and scores its texts.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examforge.llm.byte_trie import ByteTrie, context_keys, context_totals, fit_trie, predictions, refined
-from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, row_of_each
+from examforge.llm.byte_trie import LONGEST, SHARED, Level, levels, log_chances, merged, predictions, shorter
+from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, mixed, row_of_each
 from examforge.sources.sinks import materialize
 
 _END_WORD = np.uint64(1)
-BLOCKS = ("block string, doc_ids array<long>, trained array<boolean>, texts array<string>, first binary, tokens binary, "
-          "hashes binary, counts binary, codes binary, code_counts binary")
-_ARROW = pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())),
-                    ("texts", pa.list_(pa.string())), ("first", pa.binary()), ("tokens", pa.binary()),
-                    ("hashes", pa.binary()), ("counts", pa.binary()), ("codes", pa.binary()), ("code_counts", pa.binary())])
+_BLOCK_BYTES = 8 << 20
+_LISTS_AT_ONCE = 64
+_LIST = "bucket int, keys binary, counts binary"
+_BLOCKS = "block long, doc_ids array<long>, trained array<boolean>, texts array<string>, lists array<struct<bucket:int,keys:binary,counts:binary>>"
+_ARROW = pa.schema([
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())), ("texts", pa.list_(pa.string())),
+    ("lists", pa.list_(pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])))])
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Unsigned numbers byte by byte, all lowest ones first, so that files compress the empty high ones."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers of 64 bits, all lowest bytes first, so that files compress the empty high ones."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
 
-def _spaced(values: np.ndarray) -> bytes:
-    """Sorted numbers as differences, all lowest bytes first, so that files compress the high ones."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _summed(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1), dtype=np.uint64)
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def _contexts(column: pa.Array, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct longest contexts with their next byte, sorted, and how often training texts hold each."""
-    codes, first = predictions(column)
-    codes, number = np.unique(codes, return_inverse=True)
-    return codes, np.bincount(number, weights=np.repeat(trained, np.diff(first)), minlength=len(codes))
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text and its end, and where each text's tokens start."""
+    words, first = hash_words(column, BETWEEN_SPACES)
+    return np.insert(words, first[1:], np.full(len(column), _END_WORD)), first + np.arange(len(first))
 
 
-def _distinct_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all longer contexts, and which one each code has at every order."""
-    return np.unique(np.concatenate(list(context_keys(codes))), return_inverse=True)
+def _counted(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, and how often each is marked as trained."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for values, trained in parts:
+        own, n = np.unique(values[trained], return_counts=True)
+        other = np.unique(values[~trained])
+        keys, counts = merged(np.concatenate([keys, own, other]), np.concatenate([counts, n, np.zeros(len(other), np.int64)]))
+    return keys, counts
 
 
-def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket of sorted keys starts; a context's keys share a bucket."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+def _lists(keys: np.ndarray, counts: np.ndarray, bucket: np.ndarray, first: int) -> Iterator[dict]:
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    for number, part in zip(found.tolist(), np.split(order, starts[1:])):
+        yield {"bucket": first + number, "keys": _packed_keys(keys[part]), "counts": _packed(counts[part])}
 
 
-def _ask_contexts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row per block and bucket with the block's contexts in it."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, codes, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "codes", "code_counts"))):
-                (keys, number), counts = _distinct_keys(_summed(codes)), _unpacked(counts)
-                counts = np.bincount(number, weights=np.tile(counts, len(number) // max(len(counts), 1)), minlength=len(keys))
-                edges = _edges(keys, buckets)
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(range(buckets), pa.int32()), "block": [block] * buckets,
-                    "keys": pa.array([_spaced(keys[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                    "counts": pa.array([_packed(counts[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
-    return ask
-
-
-def _answer_contexts(table: pa.Table) -> pa.Table:
-    """Sum the counts of a bucket's contexts over all blocks and give each block those of its own, as floats that can't overflow."""
-    parts = [_summed(x) for x in table.column("keys").to_pylist()]
-    keys, number = np.unique(np.concatenate(parts), return_inverse=True)
-    counts = np.bincount(number, weights=np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()]), minlength=len(keys))
-    edges = np.cumsum([0, *map(len, parts)])
-    found = dict(zip(("counts", "totals", "different"), (counts, *context_totals(keys, counts))))
-    return pa.table({"block": table.column("block"), "bucket": table.column("bucket")} | {
-        name: pa.array([_packed(x[number[a:b]].astype(np.float32).view(np.uint32)) for a, b in zip(edges, edges[1:])], pa.binary()) for name, x in found.items()})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack documents: their tokens as numbers of distinct words, and how often training texts hold each word and context."""
-    for batch in bounded(batches, "text"):
-        words, first = hash_words(batch.column("text"), BETWEEN_SPACES)
-        ends = np.full(batch.num_rows, _END_WORD)
-        tokens = np.insert(words, first[1:], ends)
-        first = first + np.arange(len(first))
-        trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(bool)
-        hashes, number, often = np.unique(tokens, return_inverse=True, return_counts=True)
-        order = np.argsort(-often, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        number = rank[number]
-        counts = np.bincount(number[trained[row_of_each(first)]], minlength=len(hashes))
-        codes, code_counts = _contexts(batch.column("text"), trained)
-        yield pa.RecordBatch.from_pylist([{
-            "block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(),
-            "texts": batch.column("text").to_pylist(), "first": _packed(first),
-            "tokens": _packed(number), "hashes": hashes[order].tobytes(), "counts": _packed(counts),
-            "codes": _spaced(codes), "code_counts": _packed(code_counts)}], _ARROW)
-
-
-def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row per block and bucket with the block's words in it."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, hashes, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "hashes", "counts"))):
-                hashes, counts = np.frombuffer(hashes, np.uint64), _unpacked(counts)
-                bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                parts = [order[a:b] for a, b in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(range(buckets), pa.int32()), "block": [block] * buckets,
-                    "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
-                    "counts": pa.array([_packed(counts[part]) for part in parts], pa.binary())})
-    return ask
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """Sum the counts of a bucket's words over all blocks and give each block those of its own words."""
-    parts = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-    hashes, number = np.unique(np.concatenate(parts), return_inverse=True)
-    counts = np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()])
-    totals = np.bincount(number, weights=counts, minlength=len(hashes))
-    edges = np.cumsum([0, *map(len, parts)])
-    return pa.table({
-        "block": table.column("block"), "bucket": table.column("bucket"),
-        "totals": pa.array([_packed(totals[number[a:b]]) for a, b in zip(edges, edges[1:])], pa.binary()),
-        "n": pa.array([int(totals.sum()) if i == 0 else 0 for i in range(len(parts))], pa.int64()),
-        "different": pa.array([int((totals > 0).sum()) if i == 0 else 0 for i in range(len(parts))], pa.int64())})
-
-
-def _score(buckets: int, model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents of blocks with the counts of their words and contexts."""
-    def log_chances(row: dict) -> np.ndarray:
-        answers = sorted(row["contexts"], key=lambda answer: answer["bucket"])
-        found = [np.concatenate([_unpacked(answer[c]) for answer in answers]).view(np.float32) for c in ("counts", "totals", "different")]
-        (keys, _), scores = _distinct_keys(_summed(row["codes"])), []
-        for part in bounded([pa.RecordBatch.from_pydict({"text": pa.array(row["texts"], pa.string())})], "text", 1 << 20):
-            codes, first = predictions(part.column("text"))
-            scores.append(np.add.reduceat(refined(model.value.logs(codes), codes, keys, *found), first[:-1]))
-        return np.concatenate(scores)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per block of documents, with lists of its words, for the first buckets, and of its contexts, for the others."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in bounded(batches, "text", _BLOCK_BYTES):
+            text, trained = batch.column("text"), batch.column("trained").to_numpy(zero_copy_only=False).astype(bool)
+            tokens, first = _tokens(text)
+            words, n_words = _counted([(tokens, trained[row_of_each(first)])])
+            codes, n_codes = _counted((codes, trained[rows]) for codes, rows in predictions(text))
+            last = mixed(codes >> np.uint64(8 * (LONGEST - SHARED)))  # contexts with the same last three bytes meet
+            yield pa.RecordBatch.from_pylist([{
+                "block": number, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(), "texts": text.to_pylist(),
+                "lists": [*_lists(words, n_words, words % np.uint64(buckets), 0), *_lists(codes, n_codes, last % np.uint64(buckets), buckets)],
+            }], _ARROW)
+            number += 1
+    return blocks
+
+
+def _add(table: pa.Table) -> pa.Table:
+    """One list from those of a bucket."""
+    keys = np.concatenate([_unpacked_keys(x) for x in table.column("keys").to_pylist()])
+    keys, counts = merged(keys, np.concatenate([_unpacked(x, np.int64) for x in table.column("counts").to_pylist()]))
+    return pa.table({"bucket": table.column("bucket")[:1], "keys": pa.array([_packed_keys(keys)], pa.binary()),
+                     "counts": pa.array([_packed(counts)], pa.binary())})
+
+
+def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of bytes after the last two bytes of the listed contexts."""
+    for batch in batches:
+        for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+            codes, counts = _unpacked_keys(keys), _unpacked(counts, np.int64)
+            codes, counts = codes[counts > 0], counts[counts > 0]
+            for _ in range(LONGEST - SHARED):
+                codes = shorter(codes)
+            codes, counts = merged(codes, counts)
+            yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts})
+
+
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [_unpacked(x, np.int64) for x in batch.column("counts").to_pylist()]
+        yield pa.RecordBatch.from_pydict({"n": pa.array([int(x.sum()) for x in counts], pa.int64()),
+                                          "v": pa.array([int((x > 0).sum()) for x in counts], pa.int64())})
+
+
+def _worth(buckets: int, short) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What each entry is worth: for a word log10 of its count and one, for a context log10 of the byte's probability."""
+    def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below: list[Level] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                bucket = (np.frombuffer(row["hashes"], np.uint64) % np.uint64(buckets)).astype(np.int64)
-                order, totals = np.argsort(bucket, kind="stable"), np.zeros(len(bucket))
-                answers = sorted(row["answers"], key=lambda answer: answer["bucket"])
-                totals[order] = np.concatenate([_unpacked(answer["totals"]) for answer in answers])
-                own, first = totals[_unpacked(row["tokens"])], _unpacked(row["first"]).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "trained": pa.array(row["trained"], pa.bool_()),
-                    "n_tokens": np.diff(first), "n_known": np.add.reduceat(own > 0, first[:-1], dtype=np.int64),
-                    "logs": np.add.reduceat(np.log10(own + 1), first[:-1]), "score": log_chances(row)})
+            for bucket, packed, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "keys", "counts"))):
+                keys, counts = _unpacked_keys(packed), _unpacked(counts, np.int64)
+                if bucket < buckets:
+                    values = np.log10(counts + 1.0)
+                else:
+                    below = below or levels(*short.value, SHARED + 1)
+                    values = log_chances(keys, counts, below).astype(np.float32).astype(np.float64)  # shorter when compressed
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "keys": pa.array([packed], pa.binary()),
+                                                  "worth": pa.array([_packed(values)], pa.binary())})
+    return worth
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """The values of each list's entries."""
+    keys, values = _unpacked_keys(model.column("keys")[0].as_py()), _unpacked(model.column("worth")[0].as_py(), np.float64)
+    found = [_packed(values[np.searchsorted(keys, _unpacked_keys(x))]) for x in asked.column("keys").to_pylist()]
+    return asked.append_column("worth", pa.array(found, pa.binary()))
+
+
+class _Values:
+    """Values of distinct keys, mostly found with one look at a table of hashes."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(62 - len(keys).bit_length())
+        self.table = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.table[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        at = self.table[self._slot(wanted)]
+        missed = np.flatnonzero(self.keys[at] != wanted)
+        at[missed] = np.searchsorted(self.keys, wanted[missed])
+        return self.values[at]
+
+
+def _score(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The documents of a block, scored by the values of its words and contexts."""
+    def values(answers: pa.Table) -> _Values:
+        keys, worth = (answers.column(c).to_pylist() for c in ("keys", "worth"))
+        return _Values(np.concatenate([_unpacked_keys(x) for x in keys]), np.concatenate([_unpacked(x, np.float64) for x in worth]))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, trained, texts = (block.column(c).combine_chunks()[0].values for c in ("doc_ids", "trained", "texts"))
+        is_word = np.less(answers.column("bucket").to_numpy(), buckets)
+        tokens, first = _tokens(texts)
+        own, first = values(answers.filter(pa.array(is_word)))[tokens], first.astype(np.int64)
+        contexts, scores = values(answers.filter(pa.array(~is_word))), np.zeros(len(texts))
+        for codes, rows in predictions(texts):
+            scores += np.bincount(rows, weights=contexts[codes], minlength=len(texts))
+        return pa.table({"doc_id": doc_ids, "trained": trained, "n_tokens": np.diff(first),
+                         "n_known": np.add.reduceat(own > 0, first[:-1], dtype=np.int64),
+                         "logs": np.add.reduceat(own, first[:-1]), "score": scores})
     return score
 
 
-def score_texts(documents: DataFrame, model: ByteTrie | None = None, buckets: int | None = None) -> DataFrame:
+def score_texts(documents: DataFrame) -> DataFrame:
     """Score every ``text`` of ``documents`` (``doc_id``, ``text``, ``trained``) by what texts with ``trained`` hold.
 
-    ``score`` is the log10 probability of the text's bytes, each predicted by up to five before it. All contexts of training texts
-    count; those of up to two bytes come from the given ``model`` or one fitted here.
+    ``score`` is the log10 probability of the text's bytes and its end, each predicted by up to five bytes before it (see
+    :mod:`examforge.llm.byte_trie`); all contexts of training texts count. To score texts by a model of others, add those
+    others as rows with ``trained``.
     ``base_score`` is that of a word model with add-one smoothing; its tokens are the words between white space, without
     ASCII case, and an end. ``n_known`` counts tokens that training texts hold, ``train_tokens`` all their tokens. A null
     or empty text has one token, its end; a null in ``trained`` means no; repeated rows are counted and scored each; other
-    columns aren't used. ``buckets`` spreads the counting of words and defaults to the number of shuffle partitions.
+    columns aren't used. An empty table gives an empty one.
     """
     spark = documents.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("trained", F.lit(False)).alias("trained"))
-    model = spark.sparkContext.broadcast(model or fit_trie(texts.where("trained")))
-    blocks = materialize(texts.mapInArrow(_blocks, BLOCKS), "text-blocks")
-    asked = blocks.select("block", "hashes", "counts").mapInArrow(_ask(buckets), "bucket int, block string, hashes binary, counts binary")
-    answers = materialize(asked.groupBy("bucket").applyInArrow(
-        _answer, "block string, bucket int, totals binary, n long, different long"), "word-counts")
-    size = answers.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("different"), F.lit(0)).alias("v")).first()
-    own = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))  # one a bucket
-    contexts = (blocks.select("block", "codes", "code_counts")
-                .mapInArrow(_ask_contexts(buckets), "bucket int, block string, keys binary, counts binary").groupBy("bucket")
-                .applyInArrow(_answer_contexts, "block string, bucket int, counts binary, totals binary, different binary")
-                .groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "totals", "different")).alias("contexts")))
-    scored = (blocks.drop("counts", "code_counts").join(own, "block").join(contexts, "block").mapInArrow(
-        _score(buckets, model), "doc_id long, trained boolean, n_tokens long, n_known long, logs double, score double"))
+    # Lists and their sums both grow with the root of the input, so neither the number of rows nor their size explodes.
+    buckets = max(32, isqrt((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) >> 20))
+    blocks = materialize(texts.mapInArrow(_blocks(buckets), _BLOCKS), "text-blocks")
+    lists = blocks.select("block", F.inline("lists"))
+    counts, width = lists.drop("block"), blocks.count()
+    shares = width // _LISTS_AT_ONCE + 1
+    while True:  # add up a bounded number of lists at a time
+        width = max(1, -(-width // _LISTS_AT_ONCE))
+        counts = materialize(counts.groupBy("bucket", F.pmod(F.xxhash64("keys", "counts"), F.lit(width))).applyInArrow(_add, _LIST), "corpus-counts")
+        if width == 1:
+            break
+    size = counts.where(F.col("bucket") < buckets).mapInArrow(_word_totals, "n long, v long").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in "nv")).first()
+    short = (counts.where(F.col("bucket") >= buckets).mapInArrow(_short_contexts, "code long, n long")
+             .groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow())  # at most 2^24, by two bytes of context
+    short = spark.sparkContext.broadcast((short.column("code").to_numpy().astype(np.uint64), short.column("n").to_numpy()))
+    model = counts.mapInArrow(_worth(buckets, short), "bucket int, keys binary, worth binary")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    share = F.pmod(F.xxhash64("block"), F.lit(shares)).cast("int").alias("share")
+    answers = (lists.select("block", "bucket", "keys", share).groupBy("bucket", "share")
+               .cogroup(model.select("*", copies).groupBy("bucket", "share"))
+               .applyInArrow(_answer, "block long, bucket int, keys binary, share int, worth binary"))
+    scored = blocks.drop("lists").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(buckets), "doc_id long, trained boolean, n_tokens long, n_known long, logs double, score double")
     base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(size["n"] + size["v"] + 1)))
     return scored.select("doc_id", "trained", "n_tokens", "n_known", F.lit(size["n"]).cast("long").alias("train_tokens"),
                          base.alias("base_score"), "score")

@@ -88,3 +88,32 @@ def word_scores(documents: dict, trained: set) -> dict:
     total, different = sum(counts.values()), len(counts)
     return {key: (len(own), sum(counts[t] > 0 for t in own), total,
                   sum(math.log10((counts[t] + 1) / (total + different + 1)) for t in own)) for key, own in tokens.items()}
+
+
+def byte_scores(documents: dict, trained: set, longest: int = 5) -> dict:
+    """log10 probability of each text's bytes and end, by partial matching with exclusion."""
+    seen: dict[bytes, Counter] = {}
+
+    def steps(text: str | None):
+        data = b"\xff" * longest + (text or "").encode() + b"\xff"
+        return ((data[i - longest:i], data[i]) for i in range(longest, len(data)))
+
+    for key in trained:
+        for context, byte in steps(documents[key]):
+            for start in range(longest + 1):
+                seen.setdefault(context[start:], Counter())[byte] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        left, excluded = 1.0, set()
+        for start in range(longest + 1):
+            counts = {b: n for b, n in seen.get(context[start:], {}).items() if b not in excluded}
+            if byte in counts:
+                return left * counts[byte] / (sum(counts.values()) + len(counts))
+            if counts:
+                left *= len(counts) / (sum(counts.values()) + len(counts))
+            excluded |= counts.keys()
+        return left / (256 - len(excluded))
+
+    known = {}
+    return {key: sum(known.get(step) or known.setdefault(step, math.log10(chance(*step))) for step in steps(text))
+            for key, text in documents.items()}

@@ -191,10 +191,16 @@ def test_language_model(texts, documents):
     want = plain.word_scores(texts, trained)
     for r in rows:
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][:3] and r.base_score == pytest.approx(want[r.doc_id][3])
-        assert r.score <= 0
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(plain.byte_scores(texts, trained), rel=1e-5)
     assert len(rows) == len(texts)
 
 
+def test_language_model_without_texts_to_learn_from(documents):
+    rows = language_model.score_texts(documents.withColumn("trained", F.lit(None).cast("boolean"))).where("doc_id = 81").collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in rows] == [(1, 0, 0, 0, pytest.approx(-np.log10(256)))]
+    assert language_model.score_texts(documents.limit(0).withColumn("trained", F.lit(True))).count() == 0
+
+
 def test_language_model_learns_longer_contexts(spark):
     """Made-up text in which the byte after "abc" follows from the fifth byte before it."""
     draw = random.Random(4)
