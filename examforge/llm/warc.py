@@ -20,6 +20,7 @@ from examforge.sources.sinks import materialize
 
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _MOST_HEADER = 1 << 20
+_PIECE = 1 << 16
 RECORDS = ("path string, start long, end long, damage string, record_type string, record_id string, target_uri string, "
            "refers_to string, payload_bytes long, payload_digest string, payload binary")
 _ARROW = pa.schema([("path", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("damage", pa.string()),
@@ -106,36 +107,50 @@ def _record(data: bytes, start: int) -> tuple[Record, int]:
     return Record(headers, payload), end + 4
 
 
-def _member(data: bytes, start: int) -> tuple[Record, int]:
-    """The record at ``start``, plain or a gzip member of its own, and where the next one starts."""
+def _inflated(data: bytes, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member at ``at``, and its end."""
+    inflate, parts = zlib.decompressobj(31), []
+    while not inflate.eof:
+        piece = data[at:at + _PIECE]
+        if not piece:
+            raise ValueError("cut gzip member")
+        try:
+            parts.append(inflate.decompress(piece))
+        except zlib.error as error:
+            raise ValueError("broken gzip member") from error
+        at += len(piece)
+    return b"".join(parts), at - len(inflate.unused_data)
+
+
+def _found(data: bytes, start: int) -> tuple[list[Record | str], int]:
+    """What is at ``start``, a record or all that a gzip member holds, and where it ends."""
     if data[start:start + 2] != b"\x1f\x8b":
-        return _record(data, start)
-    inflate = zlib.decompressobj(31)
-    try:
-        content = inflate.decompress(memoryview(data)[start:])
-    except zlib.error as error:
-        raise ValueError("broken gzip member") from error
-    if not inflate.eof:
-        raise ValueError("cut gzip member")
-    return _record(content, 0)[0], len(data) - len(inflate.unused_data)
+        record, end = _record(data, start)
+        return [record], end
+    content, end = _inflated(data, start)
+    return [found for *_, found in salvage(content)], end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """Start, end and content of each sound record of an archive; for a gap, the check that failed at its start."""
+    """Start, end and content of each sound record of an archive; for a gap, the check that failed at its start.
+
+    Records and gaps within a gzip member have the start and end of that member.
+    """
     at, gap, why = 0, None, ""
     while at < len(data):
         try:
-            record, end = _member(data, at)
+            found, end = _found(data, at)
         except ValueError as error:
             if gap is None:
                 gap, why = at, str(error)
-            found = _START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            following = _START.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at, why
             gap = None
-        yield at, end, record
+        for own in found:
+            yield at, end, own
         at = end
     if gap is not None:
         yield gap, len(data), why
@@ -169,8 +184,8 @@ def _read(keep_payload: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) -> DataFrame:
     """All records of the WARC files in a folder, one row each, and one row per gap, with ``damage`` set.
 
-    Files may be plain or hold a gzip member per record. ``start`` and ``end`` are byte positions in the file. For a
-    revisit, length and digest are those that its header gives for the full payload. A file is one task's work and is
+    Files may be plain or hold gzip members of one or more records. ``start`` and ``end`` are byte positions in the file;
+    all records of a member have the member's. For a revisit, length and digest are those that its header gives for the full payload. A file is one task's work and is
     held in memory whole, so keep archives below about a gigabyte, as is usual.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
