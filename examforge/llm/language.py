@@ -20,7 +20,7 @@ from examforge.llm.words import bounded, utf8
 from examforge.sources.sinks import materialize
 
 _BITS = 14
-_MARKUP = re.compile(r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>|&\w+;")
+_MARKUP = re.compile(r"(?is)<script\b.*?(?:</script\s*>|\Z)|<style\b.*?(?:</style\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>|&\w+;")
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
@@ -56,11 +56,20 @@ def fit_languages(documents: DataFrame, languages: tuple[str, ...]) -> np.ndarra
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+def _visible(html: str) -> str:
+    """A page's text without markup. A script, style or comment that isn't closed takes the rest, as in browsers.
+
+    Every ``<`` that the pattern tries has a ``>`` behind it, so hostile pages take linear time too.
+    """
+    end = html.rfind(">") + 1
+    return _MARKUP.sub(" ", html[:end]) + html[end:]
+
+
 def _likelihoods(shared, most_trigrams: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = shared.value
         for batch in bounded(batches, "html"):
-            texts = pa.array([_MARKUP.sub(" ", html or "") for html in batch.column("html").to_pylist()], pa.string())
+            texts = pa.array([_visible(html or "") for html in batch.column("html").to_pylist()], pa.string())
             buckets, edges = _buckets(texts)
             sums = np.concatenate([np.zeros((len(logs), 1)), np.cumsum(logs[:, buckets], axis=1, dtype=np.float64)], axis=1)
             counts = np.diff(edges)
