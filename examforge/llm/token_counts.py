@@ -6,6 +6,7 @@ their overlap around which both have the same tokens; if there is none, the over
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,19 +17,25 @@ from tokenizers import Encoding, Tokenizer
 from examforge.llm.words import bounded
 
 _AGREE = 8
+_WIDER = 4
 _MOST_KNOWN = 400_000
 _AT_ONCE = 20_000
 
 
+def _divides(char: str) -> bool:
+    """Whether vocabularies part words at this character: white space and punctuation, but apostrophes may join."""
+    return char.isspace() or char not in "'’" and unicodedata.category(char)[0] == "P"
+
+
 def _boundary(text: str, left: list[tuple], right: list[tuple]) -> tuple[int, int] | None:
-    """Indexes into both token lists of a stable common boundary: the same tokens on both sides, with white space within."""
+    """Indexes into both token lists of a stable common boundary: the same tokens on both sides, with a division within."""
     where = {token: i for i, token in enumerate(left)}
     half = len(right) // 2
     for j in sorted(range(_AGREE, len(right) - _AGREE), key=lambda j: abs(j - half)):
         i = where.get(right[j], -1)
         if i >= _AGREE and left[i - _AGREE:i + _AGREE] == right[j - _AGREE:j + _AGREE]:
             spans = (text[right[j - _AGREE][1]:right[j][1]], text[right[j][1]:right[j + _AGREE - 1][2]])
-            if all(any(map(str.isspace, span)) for span in spans):
+            if all(any(map(_divides, span)) for span in spans):
                 return i, j
     return None
 
@@ -42,7 +49,7 @@ def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int
     end = min(chunk, len(text))
     tokens, done, shared = encode(0, end), 0, overlap
     while end < len(text):
-        start, stop = max(0, end - shared), min(len(text), end - shared + chunk + shared)
+        start, stop = max(0, end - shared), min(len(text), end + max(chunk, shared))
         following = encode(start, stop)
         tail = next((i for i in range(len(tokens), 0, -1) if tokens[i - 1][1] < start), 0)
         common = next((i for i, token in enumerate(following) if token[1] >= end), len(following))
@@ -51,9 +58,9 @@ def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int
             done += tail + found[0]
             tokens, end, shared = following[found[1]:], stop, overlap
         elif start == 0:  # nothing in common with the whole text so far: take it anew, with more behind it
-            tokens, done, end, shared = following, 0, stop, 2 * shared
+            tokens, done, end, shared = following, 0, stop, _WIDER * shared
         else:
-            shared *= 2
+            shared *= _WIDER
     return done + len(tokens)
 
 
