@@ -24,15 +24,24 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles, the one with the least id; all without an id."""
+    """One document of each group that shares four fifths of its five-word shingles, the one with the least id.
+
+    Documents without an id stay. Of rows that repeat both id and text, one stays.
+    """
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")), "left_semi")
+    left = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")), "left_semi")
+    return left.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that repeat no ten-word passage of the benchmark."""
-    found = benchmark_passages(docs, read(spark, root, "benchmark")).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_anti")
+    """Documents that repeat no ten-word passage of the benchmark; shorter items alone don't remove a document.
+
+    Texts are matched by hash, so documents without an id and different texts under one id are each judged by their own.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = (benchmark_passages(texts, read(spark, root, "benchmark"))
+             .where(F.exists("spans", lambda span: span["end"] - span["start"] >= 10)).select(F.col("doc_id").alias("text_hash")))
+    return docs.join(found.distinct(), F.xxhash64("text") == F.col("text_hash"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
