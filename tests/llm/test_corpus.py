@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -120,6 +121,21 @@ def test_archives_and_salvage(spark, tmp_path):
             found = list(warc.salvage(data))
             assert [isinstance(x, str) for *_, x in found] == [False, True, False]
             assert found[0][1] == found[1][0] and found[1][1] == found[2][0] and found[2][2].payload == b"hello"
+        member = gzip.compress(good + broken + good)
+        assert [(a, b, isinstance(x, str)) for a, b, x in warc.salvage(member + good)] == [
+            *((0, len(member), damaged) for damaged in (False, True, False)), (len(member), len(member + good), False)]
+
+
+def test_archives_of_many_members_take_linear_time():
+    """Made-up archives: four times the members take far less than sixteen times the time."""
+    noise = random.Random(7).randbytes(8000)
+    member = gzip.compress(b"WARC/1.0\r\nContent-Length: 8000\r\n\r\n" + noise + b"\r\n\r\n")
+    times = []
+    for n in (2000, 8000):
+        start = time.process_time()
+        assert sum(1 for _ in warc.salvage(member * n)) == n
+        times.append(time.process_time() - start)
+    assert times[1] < 9 * times[0]
 
 
 def test_token_counts(texts, documents):
@@ -132,6 +148,23 @@ def test_token_counts(texts, documents):
         assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents, content, **settings).collect()} == want
 
 
+def test_long_texts_without_spaces():
+    """Made-up Chinese text with and without punctuation: counts are exact, and little is encoded twice."""
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = []
+
+    class Counting:
+        def encode(self, text, **settings):
+            encoded.append(len(text))
+            return vocabulary.encode(text, **settings)
+
+    draw = random.Random(9)
+    for characters, most in (("的一是不了人我在有他这中大来上国，。", 1.2), ("的一是不了人我在有他这中大来上国", 4)):
+        text, encoded[:] = "".join(draw.choices(characters, k=60_000)), []
+        assert token_counts.count_long(Counting(), text, 6000, 500) == len(vocabulary.encode(text, add_special_tokens=False))
+        assert sum(encoded) < most * len(text)
+
+
 def test_quality(spark):
     draw = random.Random(1)  # made-up good prose and junk
     rows = [(" ".join(draw.choices(("the", "tree", "and", "river", "was"), k=50)), 1) for _ in range(60)]
@@ -185,6 +218,15 @@ def test_languages(spark):
     assert (got[1], got[2], got[3], got[5]) == ("de", "en", "de", "en") and len(rows) == 5
 
 
+def test_hostile_markup():
+    """Made-up pages of half a megabyte that never close what they open."""
+    start = time.process_time()
+    for opened in ("<", "<!--", "<script>", "<style ", "&a", "<a>"):
+        language._visible(opened * (500_000 // len(opened)))
+    assert time.process_time() - start < 10
+    assert language._visible("<p>a &amp; b<!-- x > --> 1 < 2") == " a   b  1 < 2"
+
+
 def test_language_model(texts, documents):
     trained = {k for k in texts if zlib.crc32(str(k).encode()) % 7 != 2}
     rows = language_model.score_texts(documents.withColumn("trained", F.col("doc_id").isin(*trained))).collect()
