@@ -21,7 +21,7 @@ from examforge.llm.words import utf8
 LONGEST = 5
 SHARED = 2
 _END = 255
-_PART = 4 << 20
+_PART = 1 << 20
 
 
 def predictions(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

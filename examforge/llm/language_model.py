@@ -80,10 +80,10 @@ def _blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             words, n_words = _counted([(tokens, trained[row_of_each(first)])])
             codes, n_codes = _counted((codes, trained[rows]) for codes, rows in predictions(text))
             last = mixed(codes >> np.uint64(8 * (LONGEST - SHARED)))  # contexts with the same last three bytes meet
-            yield pa.RecordBatch.from_pylist([{
-                "block": number, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(), "texts": text.to_pylist(),
-                "lists": [*_lists(words, n_words, words % np.uint64(buckets), 0), *_lists(codes, n_codes, last % np.uint64(buckets), buckets)],
-            }], _ARROW)
+            lists = [*_lists(words, n_words, words % np.uint64(buckets), 0), *_lists(codes, n_codes, last % np.uint64(buckets), buckets)]
+            del tokens, words, codes, last
+            whole = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "trained", "text"))
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *whole, pa.array([lists], _ARROW.field("lists").type)], schema=_ARROW)
             number += 1
     return blocks
 
