@@ -12,6 +12,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ _ARROW = pa.schema([
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers of 64 bits, all lowest bytes first, so that files compress the empty high ones."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed numbers of 64 bits, all lowest bytes first, so that the empty high ones take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -91,7 +92,7 @@ def _blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def _add(table: pa.Table) -> pa.Table:
     """One list from those of a bucket."""
     keys = np.concatenate([_unpacked_keys(x) for x in table.column("keys").to_pylist()])
-    keys, counts = merged(keys, np.concatenate([_unpacked(x, np.int64) for x in table.column("counts").to_pylist()]))
+    keys, counts = merged(keys, np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()]))
     return pa.table({"bucket": table.column("bucket")[:1], "keys": pa.array([_packed_keys(keys)], pa.binary()),
                      "counts": pa.array([_packed(counts)], pa.binary())})
 
@@ -100,7 +101,7 @@ def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Counts of bytes after the last two bytes of the listed contexts."""
     for batch in batches:
         for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-            codes, counts = _unpacked_keys(keys), _unpacked(counts, np.int64)
+            codes, counts = _unpacked_keys(keys), _unpacked(counts)
             codes, counts = codes[counts > 0], counts[counts > 0]
             for _ in range(LONGEST - SHARED):
                 codes = shorter(codes)
@@ -110,31 +111,29 @@ def _short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [_unpacked(x, np.int64) for x in batch.column("counts").to_pylist()]
+        counts = [_unpacked(x) for x in batch.column("counts").to_pylist()]
         yield pa.RecordBatch.from_pydict({"n": pa.array([int(x.sum()) for x in counts], pa.int64()),
                                           "v": pa.array([int((x > 0).sum()) for x in counts], pa.int64())})
 
 
 def _worth(buckets: int, short) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What each entry is worth: for a word log10 of its count and one, for a context log10 of the byte's probability."""
+    """What each entry is worth: for a word its count, for a context the logarithm of the byte's probability."""
     def worth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         below: list[Level] = []
         for batch in batches:
             for bucket, packed, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "keys", "counts"))):
-                keys, counts = _unpacked_keys(packed), _unpacked(counts, np.int64)
-                if bucket < buckets:
-                    values = np.log10(counts + 1.0)
-                else:
+                if bucket >= buckets:
                     below = below or levels(*short.value, SHARED + 1)
-                    values = log_chances(keys, counts, below).astype(np.float32).astype(np.float64)  # shorter when compressed
+                    logs = log_chances(_unpacked_keys(packed), _unpacked(counts), below)
+                    counts = _packed(logs.astype(np.float32).astype(np.float64))  # which leaves less to compress
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "keys": pa.array([packed], pa.binary()),
-                                                  "worth": pa.array([_packed(values)], pa.binary())})
+                                                  "worth": pa.array([counts], pa.binary())})
     return worth
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The values of each list's entries."""
-    keys, values = _unpacked_keys(model.column("keys")[0].as_py()), _unpacked(model.column("worth")[0].as_py(), np.float64)
+    keys, values = _unpacked_keys(model.column("keys")[0].as_py()), _unpacked(model.column("worth")[0].as_py())
     found = [_packed(values[np.searchsorted(keys, _unpacked_keys(x))]) for x in asked.column("keys").to_pylist()]
     return asked.append_column("worth", pa.array(found, pa.binary()))
 
@@ -161,21 +160,21 @@ class _Values:
 
 def _score(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The documents of a block, scored by the values of its words and contexts."""
-    def values(answers: pa.Table) -> _Values:
+    def values(answers: pa.Table, kind: type) -> _Values:
         keys, worth = (answers.column(c).to_pylist() for c in ("keys", "worth"))
-        return _Values(np.concatenate([_unpacked_keys(x) for x in keys]), np.concatenate([_unpacked(x, np.float64) for x in worth]))
+        return _Values(np.concatenate([_unpacked_keys(x) for x in keys]), np.concatenate([_unpacked(x, kind) for x in worth]))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, trained, texts = (block.column(c).combine_chunks()[0].values for c in ("doc_ids", "trained", "texts"))
         is_word = np.less(answers.column("bucket").to_numpy(), buckets)
         tokens, first = _tokens(texts)
-        own, first = values(answers.filter(pa.array(is_word)))[tokens], first.astype(np.int64)
-        contexts, scores = values(answers.filter(pa.array(~is_word))), np.zeros(len(texts))
+        own, first = values(answers.filter(pa.array(is_word)), np.int64)[tokens], first.astype(np.int64)
+        contexts, scores = values(answers.filter(pa.array(~is_word)), np.float64), np.zeros(len(texts))
         for codes, rows in predictions(texts):
             scores += np.bincount(rows, weights=contexts[codes], minlength=len(texts))
         return pa.table({"doc_id": doc_ids, "trained": trained, "n_tokens": np.diff(first),
                          "n_known": np.add.reduceat(own > 0, first[:-1], dtype=np.int64),
-                         "logs": np.add.reduceat(own, first[:-1]), "score": scores})
+                         "logs": np.add.reduceat(np.log10(own + 1), first[:-1]), "score": scores})
     return score
 
 
