@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examforge.llm.byte_trie import LONGEST, SHARED, Level, levels, log_chances, merged, predictions, shorter
-from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, mixed, row_of_each
+from examforge.llm.words import BETWEEN_SPACES, bounded, hash_words, mixed, row_of_each, utf8
 from examforge.sources.sinks import materialize
 
 _END_WORD = np.uint64(1)
 _BLOCK_BYTES = 8 << 20
 _LISTS_AT_ONCE = 64
 _LIST = "bucket int, keys binary, counts binary"
-_BLOCKS = "block long, doc_ids array<long>, trained array<boolean>, texts array<string>, lists array<struct<bucket:int,keys:binary,counts:binary>>"
+_BLOCKS = "block long, doc_ids array<long>, trained array<boolean>, texts binary, edges binary, lists array<struct<bucket:int,keys:binary,counts:binary>>"
 _ARROW = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())), ("texts", pa.list_(pa.string())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("trained", pa.list_(pa.bool_())), ("texts", pa.binary()), ("edges", pa.binary()),
     ("lists", pa.list_(pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])))])
 
 
@@ -83,8 +83,10 @@ def _blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             last = mixed(codes >> np.uint64(8 * (LONGEST - SHARED)))  # contexts with the same last three bytes meet
             lists = [*_lists(words, n_words, words % np.uint64(buckets), 0), *_lists(codes, n_codes, last % np.uint64(buckets), buckets)]
             del tokens, words, codes, last
-            whole = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "trained", "text"))
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *whole, pa.array([lists], _ARROW.field("lists").type)], schema=_ARROW)
+            whole = (pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "trained"))
+            data, edges = utf8(text)
+            packed = (pa.array([x], pa.binary()) for x in (zstandard.compress(data.tobytes(), 1), _packed(edges)))
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *whole, *packed, pa.array([lists], _ARROW.field("lists").type)], schema=_ARROW)
             number += 1
     return blocks
 
@@ -165,7 +167,9 @@ def _score(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return _Values(np.concatenate([_unpacked_keys(x) for x in keys]), np.concatenate([_unpacked(x, kind) for x in worth]))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, trained, texts = (block.column(c).combine_chunks()[0].values for c in ("doc_ids", "trained", "texts"))
+        doc_ids, trained = (block.column(c).combine_chunks()[0].values for c in ("doc_ids", "trained"))
+        data, edges = zstandard.decompress(block.column("texts")[0].as_py()), _unpacked(block.column("edges")[0].as_py())
+        texts = pa.LargeStringArray.from_buffers(len(doc_ids), pa.py_buffer(edges), pa.py_buffer(data))
         is_word = np.less(answers.column("bucket").to_numpy(), buckets)
         tokens, first = _tokens(texts)
         own, first = values(answers.filter(pa.array(is_word)), np.int64)[tokens], first.astype(np.int64)
