@@ -67,7 +67,7 @@ def judge_documents(documents: DataFrame, host: str = "source", least_words: int
     """The figures of every text with ``base_failed``, ``failed``, the host's rate, and whether the document is ``kept``.
 
     A document fails by itself (``base_failed``) with too few words or over ``most_repeated`` percent of repeated ones.
-    Symbols beyond ``most_symbols`` per 100 words and lines mostly repeated count as ``failed`` for its host too. It is
+    Symbols beyond ``most_symbols`` per 100 words count as ``failed`` for its host too. It is
     kept unless it fails by itself or its host's rate is over ``most_host_rate``. Documents without a host (null) are one
     host; repeated rows count each; an empty table gives an empty result; other columns aren't used.
     """
