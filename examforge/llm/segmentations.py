@@ -22,11 +22,32 @@ from sentencepiece import SentencePieceProcessor
 from examforge.llm.words import Keys, Ranges, bounded, mixed, ragged, utf8
 
 _SPACE = 32
-_MOST_BYTES = 120
-"""Longer runs without a space are cut into lattices of this size."""
+_LONG = 120
+"""Longer runs of bytes without a space are cut at all places that no piece crosses, which changes no segmentation."""
 SAMPLES = "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double, exact boolean"
 
 
+class Prefixes(Keys):
+    """Keys with the place of the first key for each value of the leading bits, in place of a binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        super().__init__(keys)
+        self.place = np.searchsorted(self.keys >> self.shift, np.arange(len(self.table), dtype=np.uint64)).astype(np.int32)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lead = values >> self.shift
+        at = np.flatnonzero(self.table[lead])
+        values, key = values[at], self.place[lead[at]]
+        later = np.flatnonzero(self.keys[key] < values)
+        while len(later):
+            key[later] += 1
+            later = later[key[later] < len(self.keys) - 1]
+            later = later[self.keys[key[later]] < values[later]]
+        key = np.minimum(key, len(self.keys) - 1)
+        same = self.keys[key] == values
+        return at[same], key[same]
+
+
 class Vocabulary:
     """Pieces of a model file as bytes, with log-probabilities; built on first use in each process."""
 
@@ -59,63 +80,73 @@ class Vocabulary:
         return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths
 
     @cached_property
-    def prefixes(self) -> tuple[Keys, np.ndarray, int]:
+    def prefixes(self) -> tuple[Prefixes, np.ndarray, int]:
         """Hashes of all beginnings of pieces, the id of those that are whole pieces (else -1), and the longest length."""
         texts, _, byte_ids = self.pieces
-        own = {text: i for i, text in enumerate(texts) if text and i not in set(byte_ids.tolist()) and b" " not in text[1:]}
+        single = set(byte_ids.tolist())
+        own = {text: i for i, text in enumerate(texts) if text and i not in single and b" " not in text[1:]}
         starts = sorted({text[:k] for text in own for k in range(1, len(text) + 1)})
         lengths = np.array([len(text) for text in starts])
         ends = np.cumsum(lengths)
         hashes = Ranges(np.frombuffer(b"".join(starts), np.uint8))(ends - lengths, ends)
-        keys, ids = Keys(hashes), np.full(len(starts), -1)
+        keys, ids = Prefixes(hashes), np.full(len(starts), -1)
         ids[np.searchsorted(keys.keys, hashes)] = [own.get(text, -1) for text in starts]
         return keys, ids, int(lengths.max())
 
 
+    def matches(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """All pieces in words that end at ``ends``: start, length and id packed into a number each."""
+        keys, ids, longest = self.prefixes
+        ranges, at, found = Ranges(data), np.arange(len(data)), [np.zeros(0, np.int64)]
+        for length in range(1, longest + 1):
+            at = at[at + length <= ends[at]]
+            if not len(at):
+                break
+            begun, key = keys.find(ranges(at, at + length))
+            at, piece = at[begun], ids[key]
+            whole = piece >= 0
+            found.append(at[whole] << 32 | length << 24 | piece[whole])
+        return np.concatenate(found)
+
+
 class Lattice:
     """Edges between the byte positions of distinct words, sorted by start, with conditional probabilities."""
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, ends: np.ndarray):
-        keys, ids, longest = vocabulary.prefixes
         _, scores, byte_ids = vocabulary.pieces
-        ranges, at, edges = Ranges(data), np.arange(len(data)), []
-        for length in range(1, longest + 1):
-            at = at[at + length <= ends[at]]
-            found, key = keys.find(ranges(at, at + length))
-            at, piece = at[found], ids[key]
-            whole = piece >= 0
-            edges.append(at[whole] << 32 | length << 24 | piece[whole])
-            if not len(at):
-                break
-        edges = np.concatenate(edges)
+        edges = vocabulary.matches(data, ends)
         none = np.ones(len(data), bool)
         none[edges >> 32] = False
         at = np.flatnonzero(none)
         edges = np.sort(np.concatenate([edges, at << 32 | 1 << 24 | byte_ids[data[at]]]))
-        self.start, length, self.piece = ((edges >> 32).astype(np.int32), (edges >> 24 & 0xFF).astype(np.int32),
-                                          (edges & 0xFFFFFF).astype(np.int32))
+        self.start, self.piece = (edges >> 32).astype(np.int32), (edges & 0xFFFFFF).astype(np.int32)
+        self.end = self.start + (edges >> 24 & 0xFF).astype(np.int32)
         del edges
-        self.end = self.start + length
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.start, minlength=len(data)))])
-        # A factor per byte leaves the distribution as it is and keeps sums in range.
-        weights = np.exp(scores[self.piece] + 3.0 * length)
-        total = np.ones(len(data) + 1)
-        left = (ends[self.start] - self.start).astype(np.uint8)
-        order = np.argsort(left, kind="stable")
-        borders = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
-        last = self.end == ends[self.start]
-        for a, b in zip(borders, borders[1:]):
+        counts = np.bincount(self.start, minlength=len(data))
+        self.first = np.concatenate([[0], np.cumsum(counts)])
+        left = ends[self.start] - self.start
+        self.done = self.end == ends[self.start]
+        # The probability of all ways from a position to its word's end, as a logarithm, from the ends back.
+        weights, total = scores[self.piece], np.zeros(len(data) + 1)
+        most = int(left.max(initial=0))
+        order = np.argsort(left.astype(np.min_scalar_type(most)), kind="stable")
+        borders = np.concatenate([[0], np.cumsum(np.bincount(left, minlength=most + 1))])
+        for a, b in zip(borders[1:], borders[2:]):
             if a < b:
                 own = order[a:b]
-                mass = weights[own] * np.where(last[own], 1.0, total[self.end[own]])
-                new = np.flatnonzero(np.concatenate([[True], self.start[own][1:] != self.start[own][:-1]]))
-                total[self.start[own][new]] = np.add.reduceat(mass, new)
-        self.share = weights * np.where(last, 1.0, total[self.end]) / total[self.start]
-        self.log = np.log(self.share)
-        with np.errstate(divide="ignore"):
-            self.others = np.where(self.share < 1 - 1e-12, np.log1p(-np.minimum(self.share, 1)), -np.inf)
+                start = self.start[own]
+                mass = weights[own] + np.where(self.done[own], 0.0, total[self.end[own]])
+                new = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
+                total[start[new]] = np.logaddexp.reduceat(mass, new)
+        self.share = np.exp(weights + np.where(self.done, 0.0, total[self.end]) - total[self.start])
+        self.share[self.first[:-1][counts == 1]] = 1.0
         self.running = np.cumsum(self.share)
-        self.done = last
+
+    def logs(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithms of the probability of each edge, and of all others at its node together."""
+        share = np.minimum(self.share[edges], 1.0)
+        with np.errstate(divide="ignore"):
+            return np.log(share), np.where(share < 1 - 1e-12, np.log1p(-share), -np.inf)
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each node to its word's end: all edges in order, and how many each path has."""
@@ -150,6 +181,15 @@ def _below(location: np.ndarray, most: np.ndarray, seeds: np.ndarray) -> np.ndar
         return np.where(np.isneginf(location), -np.inf, location - np.log(np.exp(location - most) - np.log(_uniform(seeds))))
 
 
+def _joints(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in the given words that no piece crosses; all segmentations of a word meet there."""
+    at, ends = ragged(starts, lengths), np.cumsum(lengths)
+    pieces = vocabulary.matches(data[at], np.repeat(ends, lengths))
+    begins, size = pieces >> 32, len(at) + 1
+    inside = np.bincount(begins + 1, minlength=size) - np.bincount(begins + (pieces >> 24 & 0xFF), minlength=size)
+    return at[np.cumsum(inside)[:-1] == 0]
+
+
 class _Texts:
     """The words of a block of texts, each text behind the space that decoding removes."""
 
@@ -160,12 +200,9 @@ class _Texts:
         begins = offsets[:-1] + np.arange(self.rows)
         starts = np.flatnonzero(padded == _SPACE)
         lengths = np.diff(np.append(starts, len(padded)))
-        long = np.flatnonzero(lengths > _MOST_BYTES)
-        if len(long):
-            cuts = np.concatenate([np.arange(starts[i] + _MOST_BYTES, starts[i] + lengths[i], _MOST_BYTES) for i in long])
-            for _ in range(3):  # back to the start of a character
-                cuts = np.where(padded[cuts] >> 6 == 2, cuts - 1, cuts)
-            starts = np.union1d(starts, cuts)
+        long = lengths > _LONG
+        if long.any():
+            starts = np.union1d(starts, _joints(vocabulary, padded, starts[long], lengths[long]))
             lengths = np.diff(np.append(starts, len(padded)))
         _, chosen, self.word = np.unique(Ranges(padded)(starts, starts + lengths), return_index=True, return_inverse=True)
         text = padded[ragged(starts[chosen], lengths[chosen])]
@@ -175,14 +212,23 @@ class _Texts:
         self.first = np.searchsorted(starts, np.append(begins, len(padded)))
         row = np.repeat(np.arange(self.rows), np.diff(self.first))
         self.seeds = mixed(keys[row] + (starts - begins[row]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.keys = keys
+        self.keys, self.padded, self.begins = keys, padded, np.append(begins, len(padded))
+
+    def spelled(self, rows: list[int], paths: list[np.ndarray]) -> list[bool]:
+        """Whether the pieces of each path give the text of its row."""
+        data, starts, lengths = self.vocabulary.spelled
+        pieces = np.concatenate(paths)
+        decoded = data[ragged(starts[pieces], lengths[pieces])]
+        ends = np.cumsum(lengths[pieces])[np.cumsum([len(path) for path in paths]) - 1].tolist()
+        return [decoded[a:b].tobytes() == self.padded[self.begins[row]:self.begins[row + 1]].tobytes()
+                for row, a, b in zip(rows, [0, *ends], ends)]
 
     def sample(self, count: int) -> Iterator[tuple[int, list, np.ndarray, np.ndarray]]:
         """Per text: the edges of its samples, their log-probabilities and the logarithms of their inclusion scores."""
         edges, counts = self.lattice.walk(self.node[self.word], self.seeds)
         word_ends = np.concatenate([[0], np.cumsum(counts)])
-        logs, limits = self.lattice.log[edges], word_ends[self.first]
-        searches = [_Search(self, row, int(self.keys[row]), edges[a:b], logs[a:b],
+        (logs, others), limits = self.lattice.logs(edges), word_ends[self.first]
+        searches = [_Search(self, row, int(self.keys[row]), edges[a:b], logs[a:b], others[a:b],
                             word_ends[self.first[row]:self.first[row + 1] + 1] - a)
                     for row, (a, b) in enumerate(zip(limits, limits[1:]))]
         for _ in range(1, count):
@@ -191,12 +237,14 @@ class _Texts:
                 break
             # The rest of all texts is drawn in one go.
             edges, counts = self.lattice.walk(*(np.concatenate([getattr(turn, own) for turn in turns]) for own in ("nodes", "seeds")))
+            logs, others = self.lattice.logs(edges)
             words, ends = np.cumsum([0, *(len(turn.nodes) for turn in turns)]), np.concatenate([[0], np.cumsum(counts)])
             for turn, done, end in zip(turns, words, words[1:]):
-                turn.search.follow(turn, edges[ends[done]:ends[end]], counts[done:end])
+                own = slice(ends[done], ends[end])
+                turn.search.follow(turn, edges[own], logs[own], others[own], counts[done:end])
         for row, search in enumerate(searches):
             paths, scores = [path[0] for path in search.paths], [float(path[1].sum()) for path in search.paths]
-            left = np.array(scores) - search.threshold()
+            left = np.array(scores) - search.best()[0]
             with np.errstate(divide="ignore", over="ignore"):
                 inclusion = np.where(left < -30, left, np.log(-np.expm1(-np.exp(left))))
             yield row, paths, np.array(scores), inclusion
@@ -206,6 +254,7 @@ class _Turn(NamedTuple):
     """The path up to a new child, and the nodes from which the rest is drawn; ``inside``: the first within a word."""
     search: _Search
     edges: np.ndarray
+    logs: np.ndarray
     word_ends: np.ndarray
     score: float
     inside: bool
@@ -216,39 +265,42 @@ class _Turn(NamedTuple):
 class _Search:
     """The A* search over one text: paths found so far, and what waits beside each of their steps."""
 
-    def __init__(self, texts: _Texts, row: int, key: int, edges: np.ndarray, logs: np.ndarray, word_ends: np.ndarray):
+    def __init__(self, texts: _Texts, row: int, key: int, edges: np.ndarray, logs: np.ndarray, others: np.ndarray,
+                 word_ends: np.ndarray):
         self.texts, self.row, self.lattice, self.key = texts, row, texts.lattice, key
         self.paths: list[tuple] = []
         self.waiting: list[np.ndarray] = []
         self.used: dict[tuple[int, int], list[int]] = {}
-        self.add(edges, logs, word_ends, 0, float(-np.log(-np.log(_uniform(mixed(np.array([key], np.uint64)))[0]))))
+        self.add(edges, logs, others, word_ends, float(-np.log(-np.log(_uniform(mixed(np.array([key], np.uint64)))[0]))))
 
     def seeds(self, count: int) -> np.ndarray:
         salt = (self.key + 0x632BE59BD9B4E019 * (len(self.paths) + 1)) & 0xFFFFFFFFFFFFFFFF
         return mixed(np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt))
 
-    def add(self, edges: np.ndarray, logs: np.ndarray, word_ends: np.ndarray, start: int, score: float) -> None:
-        """A path with its perturbed score; from step ``start`` on, the other children of its nodes begin to wait."""
-        beside = np.cumsum(logs) - logs + self.lattice.others[edges]
-        beside[:start] = -np.inf
-        self.waiting.append(_below(beside, np.float64(score), self.seeds(len(edges))))
+    def add(self, edges: np.ndarray, logs: np.ndarray, others: np.ndarray, word_ends: np.ndarray, score: float) -> None:
+        """A path with its perturbed score; at its last steps, those of ``others``, the other children begin to wait."""
+        start = len(edges) - len(others)
+        waiting = np.full(len(edges), -np.inf)
+        waiting[start:] = _below((np.cumsum(logs) - logs)[start:] + others, np.float64(score), self.seeds(len(edges))[start:])
+        self.waiting.append(waiting)
         self.paths.append((edges, logs, word_ends))
 
-    def threshold(self) -> float:
-        """The best perturbed score that isn't taken."""
-        return max(float(own.max(initial=-np.inf)) for own in self.waiting)
+    def best(self) -> tuple[float, int, int]:
+        """The best perturbed score that isn't taken, with the path and the step beside which it waits."""
+        steps = [int(own.argmax()) for own in self.waiting]
+        scores = [float(own[step]) for own, step in zip(self.waiting, steps)]
+        path = scores.index(max(scores))
+        return scores[path], path, steps[path]
 
     def turn(self) -> _Turn | None:
         """Where the next best path leaves one that is known, for a child not taken yet; None if there is no other path."""
-        score = self.threshold()
+        score, path, step = self.best()
         if np.isneginf(score):
             return None
-        path = next(i for i, own in enumerate(self.waiting) if own.max(initial=-np.inf) == score)
-        step = int(self.waiting[path].argmax())
         edges, logs, word_ends = self.paths[path]
         lattice, node = self.lattice, self.lattice.start[edges[step]]
         used = self.used.setdefault((path, step), [int(edges[step])])
-        others = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), used)
+        others = np.array([edge for edge in range(lattice.first[node], lattice.first[node + 1]) if edge not in used])
         seeds = self.seeds(2)
         running = np.cumsum(lattice.share[others])
         edge = int(others[min(np.searchsorted(running, _uniform(seeds)[0] * running[-1]), len(others) - 1)])
@@ -264,13 +316,14 @@ class _Search:
         if inside:
             nodes = np.concatenate([[lattice.end[edge]], nodes])
             own_seeds = np.concatenate([texts.seeds[words.start - 1:words.start] ^ salt, own_seeds])
-        return _Turn(self, np.append(edges[:step], edge), word_ends[:word + 1], score, inside, nodes, own_seeds)
+        return _Turn(self, np.append(edges[:step], edge), np.append(logs[:step], np.log(lattice.share[edge])), word_ends[:word + 1],
+                     score, inside, nodes, own_seeds)
 
-    def follow(self, turn: _Turn, rest: np.ndarray, counts: np.ndarray) -> None:
-        """Add the path of a turn, given its edges after the turn and how many each word has."""
-        edges = np.concatenate([turn.edges, rest])
+    def follow(self, turn: _Turn, rest: np.ndarray, logs: np.ndarray, others: np.ndarray, counts: np.ndarray) -> None:
+        """Add the path of a turn, given its edges after the turn with their logarithms, and how many edges each word has."""
         ends = np.cumsum(counts if turn.inside else np.concatenate([[0], counts]))
-        self.add(edges, self.lattice.log[edges], np.concatenate([turn.word_ends, len(turn.edges) + ends]), len(turn.edges), turn.score)
+        self.add(np.concatenate([turn.edges, rest]), np.concatenate([turn.logs, logs]), others,
+                 np.concatenate([turn.word_ends, len(turn.edges) + ends]), turn.score)
 
 
 def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> bytes:
@@ -285,20 +338,18 @@ def _sample(shared, count: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]
         for batch in bounded(batches, "text", 1 << 20):
             keys = mixed(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
             texts = _Texts(vocabulary, batch.column("text"), keys)
-            rows, numbers, pieces, scores, inclusions, exact = [], [], [], [], [], []
+            rows, numbers, pieces, scores, inclusions = [], [], [], [], []
             for row, paths, own_scores, own_inclusions in texts.sample(count):
-                text = (batch.column("text")[row].as_py() or "").encode()
                 for number, path in enumerate(paths):
                     rows.append(row)
                     numbers.append(number)
                     pieces.append(texts.lattice.piece[path])
-                    exact.append(decode(vocabulary, pieces[-1]) == text)
                 scores.append(own_scores)
                 inclusions.append(own_inclusions)
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pieces)]).astype(np.int32)), pa.array(np.concatenate(pieces)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(rows)), pa.array(numbers, pa.int32()), lists, pa.array(np.concatenate(scores)),
-                pa.array(np.concatenate(inclusions)), pa.array(exact)],
+                pa.array(np.concatenate(inclusions)), pa.array(texts.spelled(rows, pieces))],
                 names=["doc_id", "sample", "pieces", "log_probability", "log_inclusion", "exact"])
     return sample
 

@@ -117,3 +117,17 @@ def byte_scores(documents: dict, trained: set, longest: int = 5) -> dict:
     known = {}
     return {key: sum(known.get(step) or known.setdefault(step, math.log10(chance(*step))) for step in steps(text))
             for key, text in documents.items()}
+
+
+def all_segmentations(text, pieces, scores):
+    """The logarithm of the summed weights of all ways to cut a text; single bytes only where no other piece starts."""
+    own = {piece: score for piece, score in zip(pieces, scores) if piece and len(piece) > 1}
+    single = {piece: score for piece, score in zip(pieces, scores) if len(piece) == 1}
+    printed = {piece for piece in single if piece.isascii() and piece > b" "}
+    longest, total = max(map(len, own)), [0.0] * (len(text) + 1)
+    for i in reversed(range(len(text))):
+        ways = [own[text[i:k]] + total[k] for k in range(i + 2, min(len(text), i + longest) + 1) if text[i:k] in own]
+        if text[i:i + 1] in printed or text[i:i + 1] == b" " or not ways:
+            ways.append(single[text[i:i + 1]] + total[i + 1])
+        total[i] = max(ways) + math.log(sum(math.exp(way - max(ways)) for way in ways))
+    return total[0]

@@ -206,6 +206,19 @@ def test_segmentations(texts, documents):
     assert all(r.log_inclusion <= 1e-9 and np.isfinite(r.log_probability) for r in rows)
 
 
+def test_segmentations_of_unspaced_text(spark):
+    """The probability of a segmentation is its share of all ways to cut the whole run, however long it is."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    texts = ["internationalisation" * 40, "考试题目的答案international在这里" * 30, "=" * 700, "short"]  # made-up runs without a space
+    rows = segmentations.sample_segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, 3).collect()
+    pieces, scores, _ = segmentations.Vocabulary(model).pieces
+    assert all(r.exact for r in rows) and {r.doc_id for r in rows} == {0, 1, 2, 3}
+    for r in rows:
+        ways = plain.all_segmentations(b" " + texts[r.doc_id].encode(), pieces, scores)
+        assert r.log_probability == pytest.approx(sum(scores[i] for i in r.pieces) - ways, abs=1e-6)
+
+
 def test_languages(spark):
     draw = random.Random(2)  # made-up languages with their own words
     own = {"de": ("und", "nicht", "ein"), "en": ("the", "with", "was")}
