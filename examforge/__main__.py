@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from examforge.plans import documents, loading, reports, solver, streams
+from examforge.plans import bank, documents, loading, reports, solver, streams
 from examforge.session import build_session
 
-MODULES = (reports, documents, loading, solver, streams)
+MODULES = (reports, bank, documents, loading, solver, streams)
 NEEDS_SERVICE = {"solve_pending_questions", "drain_backlog", "convert_uploads"}
 
 

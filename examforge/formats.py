@@ -77,6 +77,8 @@ class RetryPolicy:
 
     # Substrings (case-sensitive) of errors worth retrying: quota and overload.
     retryable_markers: tuple[str, ...] = ("429", "RESOURCE_EXHAUSTED", "503", "UNAVAILABLE", "high demand")
+    # Substrings of errors that mean the quota is used up.
+    quota_markers: tuple[str, ...] = ("429", "RESOURCE_EXHAUSTED")
     # Substrings that mean the service is unavailable, which waits longer.
     unavailable_markers: tuple[str, ...] = ("503", "UNAVAILABLE")
     default_wait_s: float = 60.0

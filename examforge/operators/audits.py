@@ -147,3 +147,23 @@ def missing_paper_files(files: DataFrame, papers: DataFrame) -> DataFrame:
     return (papers.filter(F.col("academic_year").isNotNull())
             .join(present, ["academic_year", "code"], "left_anti")
             .select(F.col("id").alias("paper_id"), "academic_year", "code"))
+
+
+def best_fitting_keys(keys: DataFrame, papers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per paper with solved questions: how many answers its own keys match, and which keys of its year match most.
+
+    Keys filed under the wrong code show as papers that another code fits better. On a tie the paper's own code wins, then the
+    smallest. ``keys`` has one answer per (academic_year, code, question_number).
+    """
+    names = papers.select(F.col("id").alias("paper_id"), "academic_year", "code")
+    solved = questions.where("ai_answer is not null").select("paper_id", "question_number", "ai_answer").join(names, "paper_id")
+    totals = solved.groupBy("paper_id").agg(F.count("*").alias("n_solved"))
+    given = keys.select("academic_year", "question_number", F.col("correct_answer").alias("ai_answer"), F.col("code").alias("key_code"))
+    hits = (solved.join(given, ["academic_year", "question_number", "ai_answer"])
+            .groupBy("paper_id", "code", "key_code").agg(F.count("*").alias("n")))
+    other = F.col("key_code") != F.col("code")
+    best = hits.groupBy("paper_id").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), other.alias("other"), "key_code")).alias("best"), F.sum(F.when(~other, F.col("n"))).alias("n_own"))
+    return names.join(totals, "paper_id").join(best, "paper_id", "left").select(
+        "paper_id", "academic_year", "code", "n_solved", F.coalesce("n_own", F.lit(0)).alias("n_own"),
+        F.col("best.key_code").alias("best_code"), F.coalesce(-F.col("best.n"), F.lit(0)).alias("n_best"))

@@ -167,3 +167,16 @@ def answer_letter_bias(questions: DataFrame) -> DataFrame:
         F.sum("k").cast("long").alias("n_key"),
         F.sum("m").cast("long").alias("n_model"),
         F.sum("c").cast("long").alias("n_correct_model"))
+
+
+def question_families(questions: DataFrame) -> DataFrame:
+    """Per text with its numbers left out: its questions and papers, and how many the model solved and got right.
+
+    Parallel papers of one exam ask the same questions with other numbers. Accuracy is NULL where none is solved.
+    """
+    text = F.regexp_replace(F.regexp_replace("question_content", "[0-9]+", "#"), r"(?U)\s+", " ")
+    solved = F.col("ai_answer").isNotNull()
+    return questions.groupBy(F.trim(text).alias("family")).agg(
+        F.min("id").alias("first_id"), F.count("*").alias("n_questions"), F.countDistinct("paper_id").alias("n_papers"),
+        F.count_if(solved).alias("n_solved"), F.count_if(is_correct()).alias("n_correct"),
+    ).withColumn("accuracy_pct", F.try_divide(F.col("n_correct") * 100.0, "n_solved"))

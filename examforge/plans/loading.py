@@ -13,7 +13,7 @@ from examforge.sources.sinks import committed_or_build, materialize, write_new
 from examforge.sources.tables import read_or_empty, read_table
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
+def slim_files(spark: SparkSession, root: str) -> DataFrame:
     """The files that a load reads several times, written once without the figures beside them."""
     return materialize(loadable_files(read_table(spark, root, "exam_files")), "load-files")
 
@@ -39,7 +39,7 @@ def load_questions(spark: SparkSession, root: str, out: str | None = None) -> Da
     and unregistered documents); returns the new question table as written.
     """
     out = out or new_output_folder(spark, "load_questions")
-    result = loading.load_questions(_files(spark, root),
+    result = loading.load_questions(slim_files(spark, root),
                                     read_or_empty(spark, root, "exam_papers"),
                                     read_or_empty(spark, root, "questions"))
     write_new(result.rejects, f"{out}/question_rejects")
@@ -55,12 +55,15 @@ def load_exam_bank(spark: SparkSession, root: str, out: str | None = None) -> Da
     Returns the final question table.
     """
     out = out or new_output_folder(spark, "load_exam_bank")
-    return _load_bank(spark, _files(spark, root), root, out)
+    return load_tables(spark, slim_files(spark, root), *_bank_tables(spark, root, out), out)
 
 
-def _load_bank(spark: SparkSession, files: DataFrame, root: str, out: str) -> DataFrame:
-    """Commit papers, questions and the summary of a load in turn."""
-    papers_in, questions_in = (read_or_create(spark, root, out, name) for name in ("exam_papers", "questions"))
+def _bank_tables(spark: SparkSession, root: str, out: str) -> list[DataFrame]:
+    return [read_or_create(spark, root, out, name) for name in ("exam_papers", "questions")]
+
+
+def load_tables(spark: SparkSession, files: DataFrame, papers_in: DataFrame, questions_in: DataFrame, out: str) -> DataFrame:
+    """Commit papers, questions and the summary of a load on the given bank in turn; returns the questions."""
     papers = committed_or_build(spark, out, "exam_papers",
                                 lambda: loading.register_papers(files, papers_in).papers)
     questions = committed_or_build(spark, out, "questions",
@@ -77,7 +80,7 @@ def load_tree(spark: SparkSession, tree: str, root: str, out: str | None = None)
     tables come from ``root`` (absent tables start empty).
     """
     out = out or new_output_folder(spark, "load_tree")
-    return _load_bank(spark, scan_tree(spark, tree, LOAD_GLOB), root, out)
+    return load_tables(spark, scan_tree(spark, tree, LOAD_GLOB), *_bank_tables(spark, root, out), out)
 
 
 def load_compiled_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -112,7 +115,7 @@ def refresh_exam_bank(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or new_output_folder(spark, "refresh_exam_bank")
 
     def build() -> DataFrame:
-        result = refresh.refresh_questions(_files(spark, root), read_table(spark, root, "exam_papers"),
+        result = refresh.refresh_questions(slim_files(spark, root), read_table(spark, root, "exam_papers"),
                                            read_table(spark, root, "questions"))
         committed_or_build(spark, out, "refresh_rejects", lambda: result.rejects)
         return result.questions
@@ -137,7 +140,7 @@ def import_question_entries(spark: SparkSession, root: str, out: str | None = No
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Markdown document: whether and how its questions load against the given tables."""
-    files = _files(spark, root)
+    files = slim_files(spark, root)
     papers = read_table(spark, root, "exam_papers")
     accepted, _ = loading.screen_questions(files, papers, read_table(spark, root, "questions"))
     return loading.load_summary(files, papers, accepted)
@@ -196,6 +199,12 @@ def answer_key_coverage(spark: SparkSession, root: str) -> DataFrame:
                                       read_table(spark, root, "questions"))
 
 
+def best_fitting_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per paper, the answer keys of its year that fit the model's answers best, to find keys under a wrong code."""
+    return audits.best_fitting_keys(loading.tree_keys(read_table(spark, root, "exam_files")), read_table(spark, root, "exam_papers"),
+                                    read_table(spark, root, "questions"))
+
+
 def retire_missing_papers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete papers whose Markdown file is gone, cascading to their questions.
 

@@ -132,3 +132,8 @@ def export_bank_by_year(spark: SparkSession, root: str, out: str | None = None)
 def paper_column_violations(spark: SparkSession, root: str) -> DataFrame:
     """Registered papers that break the paper table's column or key rules."""
     return integrity.paper_column_violations(read_table(spark, root, "exam_papers"))
+
+
+def question_families(spark: SparkSession, root: str) -> DataFrame:
+    """Questions that differ only in their numbers, as groups with the model's accuracy."""
+    return report.question_families(read_table(spark, root, "questions"))

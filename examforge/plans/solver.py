@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from examforge.functions.prompt import build_prompt
 from examforge.functions.retry import is_retryable
-from examforge.operators import assets, replies, solve
+from examforge.operators import assets, replies, solve, trends
 from examforge.operators import bank as bank_ops
 from examforge.session import new_output_folder
 from examforge.sources.sinks import committed_or_build, committed_table, materialize
@@ -242,3 +242,18 @@ def drain_backlog(spark: SparkSession, root: str, make_client, settings, out: st
 def solver_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     """Calls, errors, retry waits and questions per model and day, to budget the model quota."""
     return replies.solver_daily_usage(_replies(spark, root))
+
+
+def answer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each question's model answer and labels, with the time it held."""
+    return trends.answer_versions(_parsed(spark, root, explanations=False), read_table(spark, root, "questions"))
+
+
+def accuracy_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """The model's accuracy at the end of each day, as answers arrived and replaced earlier ones."""
+    return trends.accuracy_over_time(_parsed_with_copies(spark, root, explanations=False), read_table(spark, root, "questions"))
+
+
+def quota_errors_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """How often calls met the quota at each number of calls a minute, to choose the solver's pace."""
+    return trends.quota_errors_by_load(_replies(spark, root))
