@@ -94,6 +94,19 @@ class Vocabulary:
         return keys, ids, int(lengths.max())
 
 
+    @cached_property
+    def short(self) -> tuple[np.ndarray, np.ndarray]:
+        """What ``prefixes`` says of each byte and each two bytes: the id or -1, and -2 where no piece begins with them."""
+        keys, ids, _ = self.prefixes
+        tables = []
+        for length in (1, 2):
+            texts = np.arange(256 ** length, dtype=f">u{length}").view(np.uint8)
+            starts = np.arange(0, len(texts), length)
+            found, key = keys.find(Ranges(texts)(starts, starts + length))
+            tables.append(np.full(256 ** length, -2))
+            tables[-1][found] = ids[key]
+        return tables[0], tables[1]
+
     def matches(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """All pieces in words that end at ``ends``: start, length and id packed into a number each."""
         keys, ids, longest = self.prefixes
@@ -102,8 +115,13 @@ class Vocabulary:
             at = at[at + length <= ends[at]]
             if not len(at):
                 break
-            begun, key = keys.find(ranges(at, at + length))
-            at, piece = at[begun], ids[key]
+            if length > 2:
+                begun, key = keys.find(ranges(at, at + length))
+                at, piece = at[begun], ids[key]
+            else:
+                piece = self.short[0][data[at]] if length == 1 else self.short[1][data[at].astype(np.int32) << 8 | data[at + 1]]
+                begun = piece > -2
+                at, piece = at[begun], piece[begun]
             whole = piece >= 0
             found.append(at[whole] << 32 | length << 24 | piece[whole])
         return np.concatenate(found)
@@ -125,20 +143,19 @@ class Lattice:
         counts = np.bincount(self.start, minlength=len(data))
         self.first = np.concatenate([[0], np.cumsum(counts)])
         left = ends[self.start] - self.start
-        self.done = self.end == ends[self.start]
+        self.done = self.end - self.start == left
         # The probability of all ways from a position to its word's end, as a logarithm, from the ends back.
-        weights, total = scores[self.piece], np.zeros(len(data) + 1)
-        most = int(left.max(initial=0))
+        total, most = np.zeros(len(data) + 1), int(left.max(initial=0))
         order = np.argsort(left.astype(np.min_scalar_type(most)), kind="stable")
+        start, target = self.start[order], np.where(self.done, np.int32(len(data)), self.end)[order]
+        mass, heads = scores[self.piece[order]], np.flatnonzero(np.diff(start, prepend=-1))
         borders = np.concatenate([[0], np.cumsum(np.bincount(left, minlength=most + 1))])
-        for a, b in zip(borders[1:], borders[2:]):
+        for a, b, c, d in zip(borders[1:], borders[2:], *(np.searchsorted(heads, own) for own in (borders[1:], borders[2:]))):
             if a < b:
-                own = order[a:b]
-                start = self.start[own]
-                mass = weights[own] + np.where(self.done[own], 0.0, total[self.end[own]])
-                new = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
-                total[start[new]] = np.logaddexp.reduceat(mass, new)
-        self.share = np.exp(weights + np.where(self.done, 0.0, total[self.end]) - total[self.start])
+                mass[a:b] += total[target[a:b]]
+                total[start[heads[c:d]]] = np.logaddexp.reduceat(mass[a:b], heads[c:d] - a)
+        self.share = np.empty(len(order))
+        self.share[order] = np.exp(mass - total[start])
         self.share[self.first[:-1][counts == 1]] = 1.0
         self.running = np.cumsum(self.share)
 
