@@ -148,12 +148,15 @@ class Lattice:
         total, most = np.zeros(len(data) + 1), int(left.max(initial=0))
         order = np.argsort(left.astype(np.min_scalar_type(most)), kind="stable")
         start, target = self.start[order], np.where(self.done, np.int32(len(data)), self.end)[order]
-        mass, heads = scores[self.piece[order]], np.flatnonzero(np.diff(start, prepend=-1))
+        mass, heads = scores[self.piece[order]], np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
         borders = np.concatenate([[0], np.cumsum(np.bincount(left, minlength=most + 1))])
         for a, b, c, d in zip(borders[1:], borders[2:], *(np.searchsorted(heads, own) for own in (borders[1:], borders[2:]))):
             if a < b:
                 mass[a:b] += total[target[a:b]]
-                total[start[heads[c:d]]] = np.logaddexp.reduceat(mass[a:b], heads[c:d] - a)
+                first = heads[c:d] - a
+                best = np.maximum.reduceat(mass[a:b], first)
+                parts = np.exp(mass[a:b] - np.repeat(best, np.diff(first, append=b - a)))
+                total[start[heads[c:d]]] = best + np.log(np.add.reduceat(parts, first))
         self.share = np.empty(len(order))
         self.share[order] = np.exp(mass - total[start])
         self.share[self.first[:-1][counts == 1]] = 1.0
@@ -221,7 +224,12 @@ class _Texts:
         if long.any():
             starts = np.union1d(starts, _joints(vocabulary, padded, starts[long], lengths[long]))
             lengths = np.diff(np.append(starts, len(padded)))
-        _, chosen, self.word = np.unique(Ranges(padded)(starts, starts + lengths), return_index=True, return_inverse=True)
+        hashes = Ranges(padded)(starts, starts + lengths)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        chosen, self.word = order[new], np.empty(len(starts), np.int64)
+        self.word[order] = np.cumsum(new) - 1
         text = padded[ragged(starts[chosen], lengths[chosen])]
         ends = np.cumsum(lengths[chosen])
         self.node = ends - lengths[chosen]
@@ -290,15 +298,15 @@ class _Search:
         self.used: dict[tuple[int, int], list[int]] = {}
         self.add(edges, logs, others, word_ends, float(-np.log(-np.log(_uniform(mixed(np.array([key], np.uint64)))[0]))))
 
-    def seeds(self, count: int) -> np.ndarray:
+    def seeds(self, count: int, start: int = 0) -> np.ndarray:
         salt = (self.key + 0x632BE59BD9B4E019 * (len(self.paths) + 1)) & 0xFFFFFFFFFFFFFFFF
-        return mixed(np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt))
+        return mixed(np.arange(start, count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt))
 
     def add(self, edges: np.ndarray, logs: np.ndarray, others: np.ndarray, word_ends: np.ndarray, score: float) -> None:
         """A path with its perturbed score; at its last steps, those of ``others``, the other children begin to wait."""
         start = len(edges) - len(others)
         waiting = np.full(len(edges), -np.inf)
-        waiting[start:] = _below((np.cumsum(logs) - logs)[start:] + others, np.float64(score), self.seeds(len(edges))[start:])
+        waiting[start:] = _below((np.cumsum(logs) - logs)[start:] + others, np.float64(score), self.seeds(len(edges), start))
         self.waiting.append(waiting)
         self.paths.append((edges, logs, word_ends))
 
