@@ -25,8 +25,9 @@ from examforge.llm.words import bounded, ragged
 
 # How these vocabularies split texts: contractions, words, numbers and other signs with a space before them, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_MOST_KNOWN = 600_000
-_AT_ONCE = 16 << 20
+_MOST_KNOWN = 300_000
+_AT_ONCE = 1 << 16
+_BATCH_BYTES = 2 << 20
 _LONG = 1 << 20
 
 
@@ -51,16 +52,17 @@ def _stand_ins() -> dict[int, str]:
 
     The two libraries know different versions of Unicode.
     """
-    every = "".join(map(chr, [*range(128, 0xD800), *range(0xE000, 0x110000)]))
+    every = np.concatenate([np.arange(128, 0xD800), np.arange(0xE000, 0x110000)]).astype("<u4")
     single = {bytes([byte]): byte for byte in range(256)}
+    kinds = [(kind, tiktoken.Encoding("class", pat_str=kind + "+", mergeable_ranks=single, special_tokens={}))
+             for kind in (r"\p{L}", r"\p{N}")]
     table = {}
-    kinds = []
-    for kind in (r"\p{L}", r"\p{N}"):
-        theirs = tiktoken.Encoding("class", pat_str=kind + "+", mergeable_ranks=single, special_tokens={})
-        kinds.append((set(theirs.decode(theirs.encode_ordinary(every))), set(regex.findall(kind, every))))
-    (letters, own_letters), (digits, own_digits) = kinds
-    for character in letters ^ own_letters | digits ^ own_digits:
-        table[ord(character)] = "é" if character in letters else "²" if character in digits else "¤"
+    for start in range(0, len(every), _AT_ONCE):
+        part = every[start:start + _AT_ONCE].tobytes().decode("utf-32-le")
+        (letters, own_letters), (digits, own_digits) = (
+            (set(theirs.decode(theirs.encode_ordinary(part))), set(regex.findall(kind, part))) for kind, theirs in kinds)
+        for character in letters ^ own_letters | digits ^ own_digits:
+            table[ord(character)] = "é" if character in letters else "²" if character in digits else "¤"
     return table
 
 
@@ -105,7 +107,11 @@ class _Numbers(dict):
 
 
 class Matches:
-    """Encodes texts piece by piece, and remembers the pieces that it has seen."""
+    """Encodes texts piece by piece, and remembers the pieces that it has seen.
+
+    New pieces are encoded, and known ones looked up, a bounded number at a time, since both take many times the memory of
+    the text.
+    """
 
     def __init__(self):
         self.forget()
@@ -127,15 +133,19 @@ class Matches:
             self.forget()
         known = len(self.numbers)
         own = [np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts]
-        new = list(islice(self.numbers, known, None))
-        if new:
-            ids, counts = self.encode_new(new)
+        new = islice(self.numbers, known, None)
+        while part := list(islice(new, _AT_ONCE)):
+            ids, counts = self.encode_new(part)
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
             self.ids = np.concatenate([self.ids, ids])
         matches = np.concatenate([np.zeros(0, np.int32), *own])
         counts = np.diff(self.first)[matches]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        return self.ids[ragged(self.first[matches], counts)], ends[np.cumsum([0, *map(len, own)])]
+        found = np.empty(ends[-1], np.uint32)
+        for start in range(0, len(matches), _AT_ONCE):
+            stop = min(start + _AT_ONCE, len(matches))
+            found[ends[start]:ends[stop]] = self.ids[ragged(self.first[matches[start:stop]], counts[start:stop])]
+        return found, ends[np.cumsum([0, *map(len, own)])]
 
 
 class BytePairs(Matches):
@@ -211,7 +221,7 @@ class BytePairs(Matches):
 def _encode(shared, pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(shared.value, pattern)
-        for batch in bounded(batches, "text", _AT_ONCE):
+        for batch in bounded(batches, "text", _BATCH_BYTES):
             ids, first = pairs.encode([text or "" for text in batch.column("text").to_pylist()])
             packed = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(4 * first), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), packed.cast(pa.binary())],
@@ -235,7 +245,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
 def _decode(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in bounded(batches, "ids", 16 << 20):
+        for batch in bounded(batches, "ids", _BATCH_BYTES):
             contents = []
             for ids in batch.column("ids"):
                 own = memoryview(ids.as_py() or b"")

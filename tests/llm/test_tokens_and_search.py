@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,27 @@ def test_byte_pairs(spark, texts, documents):
     assert byte_pairs.encode_texts(documents.limit(0), ranks).count() == 0
 
 
+def traced(action) -> tuple:
+    """What an action returns, and the most megabytes that it took at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_new_words_are_encoded_in_bounded_memory():
+    draw = random.Random(7)
+    text = " ".join("".join(draw.choices("abcdeinrst", k=9)) for _ in range(200_000))  # made-up words, nearly all different
+    ranks = byte_pairs.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pairs = byte_pairs.BytePairs(ranks)
+    (ids, first), most = traced(lambda: pairs.encode([text, "", text[:99]]))
+    want = [library.encode_ordinary(own) for own in (text, "", text[:99])]
+    assert ids.tolist() == sum(want, []) and np.diff(first).tolist() == list(map(len, want))
+    assert most < 100
+
+
 def plain_links(texts, ranks, model) -> list[tuple]:
     """Walk over the ends of both libraries' tokens, text by text."""
     tokens = {rank: token for token, rank in ranks.items()}
