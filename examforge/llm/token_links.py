@@ -37,7 +37,7 @@ _ID_BITS = 20
 _PART_BITS = 6
 _RUNS_AT_ONCE = 64
 _BLOCKS_PER_REPLY = 4096
-_BLOCK_BYTES = 5 << 20
+_BLOCK_BYTES = 2 << 20
 # A word with the spaces before it, and with those that end the text.
 _SPACED = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 

@@ -8,8 +8,10 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -78,6 +80,20 @@ def test_new_words_are_encoded_in_bounded_memory():
     assert most < 100
 
 
+def test_blocks_are_aligned_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(token_links, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdeinrst", k=5)) for _ in range(500)]  # made up
+    texts = [" ".join(draw.choices(words, k=2000)) for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    with (open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as first,
+          open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as second):
+        encode = token_links._encode(SimpleNamespace(value=(byte_pairs.byte_level_ranks(first.read()), second.read())))
+    rows, most = traced(lambda: sum(len(block.column("doc_id")[0]) for block in encode(iter([batch]))))
+    assert rows == len(texts)
+    assert most < 80
+
+
 def plain_links(texts, ranks, model) -> list[tuple]:
     """Walk over the ends of both libraries' tokens, text by text."""
     tokens = {rank: token for token, rank in ranks.items()}
