@@ -258,5 +258,5 @@ def test_a_load_reads_file_contents_once_and_creates_absent_tables(spark, tmp_pa
     questions = jobs.load_exam_bank(spark, str(tmp_path), out)
     assert read_table(spark, out, "exam_papers").count() == read_table(spark, out, "questions").count() == 0
     assert questions.count() > 0
-    files = loading.markdown_documents(jobs._files(spark, root))
+    files = loading.markdown_documents(jobs.slim_files(spark, root))
     assert "exam_files.parquet" not in "".join(files.inputFiles())
